@@ -51,8 +51,10 @@ def _norm_value(v):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
+    if isinstance(v, np.datetime64):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, np.generic):
-        return v.item()
+        return _norm_value(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     return v
