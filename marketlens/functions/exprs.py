@@ -122,7 +122,7 @@ def norm(a: str | Column) -> Column:
 
 def cosine(a: str | Column, b: str | Column, norm_a: str | Column | None = None,
            norm_b: str | Column | None = None) -> Column:
-    """Cosine of two vectors; 0 when either has zero length; never clipped."""
+    """Cosine of two vectors; 0 when either has zero length; never clipped; 12 decimals."""
     na = norm(a) if norm_a is None else col(norm_a)
     nb = norm(b) if norm_b is None else col(norm_b)
-    return F.when((na > 0) & (nb > 0), dot(a, b) / (na * nb)).otherwise(F.lit(0.0))
+    return F.round(F.when((na > 0) & (nb > 0), dot(a, b) / (na * nb)).otherwise(F.lit(0.0)), 12)

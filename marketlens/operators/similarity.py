@@ -9,7 +9,8 @@ only what an operator asks for leaves it: pairs above a threshold, the best
 pairs, each item's best partners, or histogram counts. Tiles are equal in size
 by construction, so no key is hot.
 
-Cosine is ``dot / (|a| |b|)``, 0 when either vector is all zeros, never clipped.
+Cosine is ``dot / (|a| |b|)``, 0 when either vector is all zeros, never clipped, and
+rounded to 12 decimals.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ DEFAULT_BLOCK = 2000
 HIST_BINS = 1 << 16
 HIST_LO, HIST_HI = -1.0000001, 1.0000001
 CHUNK = 512
+# Cosines are rounded to this many decimals, so that mathematically equal scores
+# (copies of one vector) tie exactly whatever the summation order, and ties are
+# then broken by item id.
+SCORE_DECIMALS = 12
 
 
 def unit_vectors(vectors: DataFrame, model: str | None = None) -> DataFrame:
@@ -63,7 +68,7 @@ def _cosine(lm: np.ndarray, ln: np.ndarray, rm: np.ndarray, rn: np.ndarray) -> n
     with np.errstate(divide="ignore", invalid="ignore"):
         s = (lm @ rm.T) / den
     s[den == 0] = 0.0
-    return s
+    return np.round(s, SCORE_DECIMALS)
 
 
 def _tile_blocks(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Only used when this process starts the JVM itself (local runs and tests).
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "marketlens", extra: dict | None = None) -> SparkSession:
@@ -31,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf.setdefault("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
