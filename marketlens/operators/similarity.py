@@ -485,3 +485,51 @@ def ranking_consistency(vectors: DataFrame, model_a: str, model_b: str, queries:
     rho = rho.select("item_id", F.when(F.col("n") > 1, 1 - 6 * F.col("d2") / (F.col("n") * (F.col("n") ** 2 - 1)))
                      .alias("spearman"))
     return overlap.join(rho, "item_id", "outer").select("item_id", "overlap_at_k", "spearman")
+
+
+def euclidean_neighbors(rows: DataFrame, k: int, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The k nearest other rows by Euclidean distance: (row_id, rank, neighbor_id, dist).
+
+    ``rows`` holds a ``row_id`` of any type and a vector ``x`` (array<double>).
+    Rows get dense numeric ids, then the same tiles as the cosine join are
+    scored with ``-|a - b|^2``; ties go to the smaller numeric id.
+    """
+    from marketlens.operators.sampling import dense_index
+
+    indexed = dense_index(rows.select("row_id", "x"), "row_id").cache()
+    unit = indexed.select(F.col("idx").alias("item_id"), F.col("x").alias("v"), norm("x").alias("nrm"))
+    n = indexed.count()
+    tiles = _tiles(unit, block_count(n, block_size))
+
+    def neg_sq(lm, ln, rm, rn):
+        return 2.0 * (lm @ rm.T) - (ln ** 2)[:, None] - (rn ** 2)[None, :]
+
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        diag = int(pdf["ti"].iloc[0]) == int(pdf["tj"].iloc[0])
+        left = pdf[pdf["side"] == 0]
+        right = left if diag else pdf[pdf["side"] == 1]
+        lid, lm, ln = _matrix(left)
+        rid, rm, rn = _matrix(right)
+        items, nbrs, scores = [], [], []
+        if len(lid) and len(rid):
+            for start in range(0, len(lid), CHUNK):
+                s = neg_sq(lm[start:start + CHUNK], ln[start:start + CHUNK], rm, rn)
+                i, nn, v = _row_topk(s, lid[start:start + CHUNK], rid, k, diag)
+                items, nbrs, scores = items + i, nbrs + nn, scores + v
+            if not diag:
+                for start in range(0, len(rid), CHUNK):
+                    s = neg_sq(rm[start:start + CHUNK], rn[start:start + CHUNK], lm, ln)
+                    i, nn, v = _row_topk(s, rid[start:start + CHUNK], lid, k, False)
+                    items, nbrs, scores = items + i, nbrs + nn, scores + v
+        if not items:
+            return pd.DataFrame({"a": [], "b": [], "s": []})
+        return pd.DataFrame({"a": np.concatenate(items), "b": np.concatenate(nbrs), "s": np.concatenate(scores)})
+
+    cand = tiles.groupBy("ti", "tj").applyInPandas(emit, "a long, b long, s double")
+    w = Window.partitionBy("a").orderBy(F.desc("s"), F.asc("b"))
+    top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ids_a = indexed.select(F.col("idx").alias("a"), F.col("row_id"))
+    ids_b = indexed.select(F.col("idx").alias("b"), F.col("row_id").alias("neighbor_id"))
+    return top.join(ids_a, "a").join(ids_b, "b").select(
+        "row_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
+        F.sqrt(F.greatest(-F.col("s"), F.lit(0.0))).alias("dist"))
