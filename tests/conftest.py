@@ -29,9 +29,13 @@ def spark():
     return build_session("local[8]", shuffle_partitions=8)
 
 
-@pytest.fixture(scope="session")
-def data_dir() -> str:
-    return sf_dir("0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_dir(request) -> str:
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys when it is present."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} not present")
+    return path
 
 
 @pytest.fixture(scope="session")
