@@ -323,3 +323,65 @@ def cost_scenarios(labelled: DataFrame, label: str = "failure", cm: float = COST
 def grid_hundredths(start: float, stop: float, step: float) -> list[int]:
     """A threshold grid as integer hundredths, e.g. (0.05, 0.95, 0.05) -> [5, 10, ..., 95]."""
     return [round(g * 100) for g in grid(round(start * 100), round(stop * 100), round(step * 100))]
+
+
+def classification_report(labelled: DataFrame, label: str = "failure", alert: str = "alert",
+                          cf: float = COST_FAILURE, cm: float = COST_MAINTENANCE) -> DataFrame:
+    """Precision, recall, F1 and support per class, macro and weighted averages, accuracy and savings."""
+    c = confusion_cost(labelled, label, alert, cm, cf)
+    tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
+    p1, r1 = _ratio0(tp, tp + fp), _ratio0(tp, tp + fn)
+    p0, r0 = _ratio0(tn, tn + fn), _ratio0(tn, tn + fp)
+    f1_1, f1_0 = _ratio0(2 * p1 * r1, p1 + r1), _ratio0(2 * p0 * r0, p0 + r0)
+    s1, s0 = tp + fn, tn + fp
+    n = s1 + s0
+
+    def row(name, p, r, f, s):
+        return F.struct(F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        s.cast("double").alias("support"))
+
+    rows = F.array(
+        row("0", p0, r0, f1_0, s0), row("1", p1, r1, f1_1, s1),
+        row("macro", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
+        row("weighted", _ratio0(p0 * s0 + p1 * s1, n), _ratio0(r0 * s0 + r1 * s1, n),
+            _ratio0(f1_0 * s0 + f1_1 * s1, n), n))
+    return c.select(F.inline(rows), "accuracy", "savings", "savings_pct")
+
+
+def class_separation(scored: DataFrame, by: str | None = None) -> DataFrame:
+    """Mean and population std of scores per class (and split)."""
+    keys = ([by] if by else []) + ["failure"]
+    return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"),
+                                     F.stddev_pop("score").alias("std"), F.min("score").alias("min"),
+                                     F.max("score").alias("max"))
+
+
+def generalization_gap(scored: DataFrame, threshold: float, split: str = "split") -> DataFrame:
+    """Train minus test AUC, precision, recall, F1 and savings share, each gap graded."""
+    def metrics(name):
+        part = scored.filter(F.col(split) == name).withColumn("alert", F.col("score") >= F.lit(threshold))
+        c = confusion_cost(part)
+        auc = roc_curve(part.select("failure", "score")).agg(F.max("auc").alias("auc"))
+        return c.crossJoin(auc).select(*[F.col(m).alias(f"{name}_{m}") for m in
+                                         ("auc", "precision", "recall", "f1", "savings_pct")])
+    both = metrics("train").crossJoin(metrics("test"))
+    names = ["auc", "precision", "recall", "f1", "savings_pct"]
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"train_{m}").alias("train"),
+                              F.col(f"test_{m}").alias("test")) for m in names])
+    out = both.select(F.inline(rows)).withColumn("gap", F.col("train") - F.col("test"))
+    g = F.abs(F.col("gap"))
+    savings = F.col("metric") == "savings_pct"
+    grade = (F.when(savings, F.when(g <= 0.05, "good").otherwise("large"))
+             .otherwise(F.when(g <= 0.02, "good").when(g <= 0.05, "moderate").otherwise("large")))
+    return out.withColumn("grade", grade)
+
+
+def cost_by_threshold(scored: DataFrame, thresholds: Sequence[float] = (0.85, 0.90),
+                      cm: float = COST_MAINTENANCE, cf: float = COST_FAILURE) -> DataFrame:
+    """Running cost by date at several thresholds, missed failures included, beside doing nothing."""
+    out = None
+    for h in thresholds:
+        part = cumulative_cost(scored, h, cm, cf).select("date", F.lit(float(h)).alias("threshold"),
+                                                        "model", "do_nothing")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -15,6 +15,7 @@ not with the number of devices, so the optimizer broadcasts it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -264,3 +265,53 @@ def rows_since_peak(readings: DataFrame, attribute: str) -> DataFrame:
     step = step.withColumn("_peak", F.when(F.col(attribute) >= F.col("_max"), F.col("_rn")))
     return step.select("device", "date", F.coalesce(F.col("_rn") - F.max("_peak").over(past()), F.lit(0))
                        .alias(f"{attribute}_rows_since_peak"))
+
+
+def features_base(readings: DataFrame, windows: Sequence[int] = (3, 7, 14),
+                  attributes: Sequence[str] = ATTRIBUTES, prefixes: Sequence[str] | None = None) -> DataFrame:
+    """The base feature preset: calendar, rolling, change, anomaly, expanding, age, history,
+    hardware-family flags and cross-counter aggregates (138 columns plus one flag per family).
+
+    Missing values stay missing. ``prefixes`` is the fitted, sorted family
+    vocabulary; when omitted it is read from the data (a distinct over a
+    3-character key, a handful of rows).
+    """
+    w = _w()
+    wd = F.weekday("date")
+    angle = F.lit(2 * math.pi) * wd / 7
+    cols = [wd.alias("day_of_week"), F.dayofmonth("date").alias("day_of_month"), F.weekofyear("date").alias("week"),
+            (wd >= 5).cast("int").alias("is_weekend"), F.sin(angle).alias("dow_sin"), F.cos(angle).alias("dow_cos")]
+    for a in attributes:
+        x = F.col(a)
+        for n in windows:
+            cols += [F.avg(x).over(trailing(n)).alias(f"{a}_roll_mean_{n}"),
+                     F.max(x).over(trailing(n)).alias(f"{a}_roll_max_{n}")]
+        prev = F.lag(x, 1).over(w)
+        cols += [(x - prev).alias(f"{a}_diff"), ((x - prev) / (F.abs(prev) + 1)).alias(f"{a}_pct_change")]
+        m7, s7 = F.avg(x).over(trailing(7)), F.stddev_samp(x).over(trailing(7))
+        cols.append(((x - m7) / (s7 + F.lit(1e-8))).alias(f"{a}_zscore_7"))
+        cols += [F.avg(x).over(past()).alias(f"{a}_exp_mean"), F.stddev_samp(x).over(past()).alias(f"{a}_exp_std"),
+                 F.max(x).over(past()).alias(f"{a}_exp_max"), F.min(x).over(past()).alias(f"{a}_exp_min")]
+    prior_rows = F.row_number().over(w) - 1
+    prior_failures = F.coalesce(F.sum("failure").over(past()), F.lit(0))
+    cols += [F.datediff("date", F.min("date").over(whole_device())).alias("device_age_days"),
+             prior_failures.alias("prior_failures"), prior_rows.alias("prior_rows"),
+             (prior_failures / (prior_rows + 1)).alias("failure_rate"),
+             (prior_failures > 0).cast("int").alias("failed_before")]
+    vocab = sorted(prefixes) if prefixes is not None else sorted(
+        r.p for r in readings.select(F.substring("device", 1, 3).alias("p")).distinct().collect() if r.p)
+    cols += [(F.substring("device", 1, 3) == F.lit(p)).cast("int").alias(f"prefix_{p}") for p in vocab]
+    arr = F.array(*[F.col(a).cast("double") for a in attributes])
+    present = F.filter(arr, lambda v: v.isNotNull())
+    n = F.size(present)
+    total = F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v)
+    mean = F.when(n > 0, total / n)
+    var = F.when(n > 1, F.aggregate(present, F.lit(0.0), lambda acc, v: acc + (v - total / n) * (v - total / n)) / (n - 1))
+    cols += [total.alias("attr_sum"), mean.alias("attr_mean"), F.sqrt(var).alias("attr_std"),
+             F.array_max(present).alias("attr_max"), F.array_min(present).alias("attr_min"),
+             (F.array_max(present) - F.array_min(present)).alias("attr_range"),
+             F.size(F.filter(present, lambda v: v > 0)).alias("attr_nonzero"),
+             F.coalesce(F.col("attribute7") == F.col("attribute8"), F.lit(False)).cast("int").alias("a7_equals_a8"),
+             F.coalesce(F.col("attribute7") > 0, F.lit(False)).cast("int").alias("a7_positive"),
+             F.coalesce(F.col("attribute8") > 0, F.lit(False)).cast("int").alias("a8_positive")]
+    return readings.select("device", "date", "failure", *attributes, *cols)

@@ -165,3 +165,51 @@ def warning_coverage(readings: DataFrame, n: int = 30) -> DataFrame:
     pos = labelled.join(failed, "device", "left_semi").groupBy("device").agg(
         F.sum("label").alias("warning_rows"))
     return pos
+
+
+def warning_summary(readings: DataFrame, n: int = 30) -> DataFrame:
+    """For i = 1..n, how many failed devices have at least i positive-label readings."""
+    per = warning_coverage(readings, n)
+    counts = per.select(F.explode(F.sequence(F.lit(1), F.lit(n))).alias("at_least"), "warning_rows")
+    return counts.groupBy("at_least").agg(F.count_if(F.col("warning_rows") >= F.col("at_least")).alias("devices"),
+                                          F.count(F.lit(1)).alias("failed_devices"))
+
+
+def first_failure_trend(readings: DataFrame, before: int = 7, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Mean of each counter at reading offsets -before..0 from each device's first failure."""
+    w = device_window()
+    rn = F.row_number().over(w)
+    step = readings.select("*", rn.alias("_rn"))
+    first = F.min(F.when(F.col("failure") == 1, F.col("_rn"))).over(Window.partitionBy("device"))
+    off = step.select("*", (F.col("_rn") - first).alias("offset")).filter(
+        F.col("offset").between(-before, 0))
+    long = off.select("offset", *[F.col(a).cast("double").alias(a) for a in attributes]).unpivot(
+        ["offset"], list(attributes), "attribute", "value")
+    return long.groupBy("attribute", "offset").agg(F.avg("value").alias("mean"), F.count("value").alias("n"))
+
+
+def split_by_date(readings: DataFrame, ratio: float = 0.8) -> DataFrame:
+    """Cut at the row-weighted date quantile: train before the cut date, test from it on."""
+    cut = readings.agg(F.percentile(F.unix_date("date").cast("double"), ratio).alias("q")).select(
+        F.date_from_unix_date(F.ceil("q").cast("int")).alias("cut_date"))
+    joined = readings.crossJoin(F.broadcast(cut))  # one row
+    return joined.select(*readings.columns, F.when(F.col("date") < F.col("cut_date"), "train").otherwise("test")
+                         .alias("split"))
+
+
+def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_share: float = 0.15,
+                     seed: int = 42) -> DataFrame:
+    """Seeded hold-out keeping each class's share: per class, the rows whose seeded rank falls in
+    the last ``test_share`` of that class go to the hold-out."""
+    from marketlens.operators.sampling import dense_index
+    keyed = df.withColumn("_key", F.concat_ws("|", *[F.col(k).cast("string") for k in key]))
+    parts = []
+    for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect():
+        ranked = dense_index(keyed.filter(F.col(label) == r[label]), "_key", seed)
+        cut = r["c"] - round(r["c"] * test_share)
+        parts.append(ranked.withColumn("split", F.when(F.col("idx") < cut, "train").otherwise("holdout"))
+                     .drop("idx"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.drop("_key")

@@ -513,3 +513,78 @@ def load_classifier(path: str, kind: str):
 
 def bundle_path(base: str, name: str = "failure_model") -> str:
     return os.path.join(base, name)
+
+
+def standard_scale(train: DataFrame, df: DataFrame, features: list[str]) -> DataFrame:
+    """(x - mean) / population std fitted on ``train``; a zero std counts as 1."""
+    row = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
+                    *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
+    cols = []
+    for c in features:
+        s = row[f"s_{c}"] or 0.0
+        cols.append(((F.col(c) - F.lit(row[f"m_{c}"] or 0.0)) / F.lit(s if s else 1.0)).alias(c))
+    return df.select(*[c for c in df.columns if c not in features], *cols)
+
+
+def variance_filter(df: DataFrame, features: list[str], threshold: float = 0.01, standardize: bool = True) -> list[str]:
+    """Inputs whose population variance exceeds ``threshold``.
+
+    With ``standardize`` the variance is taken after scaling to unit variance,
+    which leaves only constant inputs below any threshold under 1.
+    """
+    row = df.agg(*[F.var_pop(c).alias(c) for c in features]).first()
+    keep = []
+    for c in features:
+        v = row[c] or 0.0
+        scaled = (1.0 if v > 0 else 0.0) if standardize else v
+        if scaled > threshold:
+            keep.append(c)
+    return keep
+
+
+def complete_rows(df: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows with every feature present, and a one-row count of the rows dropped."""
+    cond = None
+    for c in features:
+        term = F.col(c).isNull()
+        cond = term if cond is None else (cond | term)
+    counts = df.agg(F.count_if(cond).alias("dropped"), F.count(F.lit(1)).alias("rows"))
+    return df.dropna(subset=features), counts
+
+
+def importance_filter(prepared: DataFrame, features: list[str], threshold: float = 0.001, top_k: int | None = None,
+                      seed: int = 42) -> DataFrame:
+    """Forest importances of the inputs (100 trees, depth 10) and whether each is kept."""
+    train = class_weights(prepared.filter(F.col("split") == "train"))
+    rf = RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, weightCol="weight", numTrees=100, maxDepth=10,
+                                seed=seed).fit(train)
+    imp = rf.featureImportances.toArray()
+    order = np.argsort(-imp, kind="stable")
+    rank = {int(i): r + 1 for r, i in enumerate(order)}
+    rows = [(f, float(imp[i]), rank[i], bool(rank[i] <= top_k) if top_k else bool(imp[i] >= threshold))
+            for i, f in enumerate(features)]
+    return prepared.sparkSession.createDataFrame(rows, "feature string, importance double, rank int, kept boolean")
+
+
+def easy_ensemble(train: DataFrame, subsets: int = 24, rounds: int = 52, step: float = 0.056,
+                  seed: int = 42) -> list:
+    """Boosted stumps on ``subsets`` balanced draws (all positives, fresh negatives each)."""
+    sets = balanced_bags(train, subsets, seed)
+
+    def fitter(i):
+        est = GBTClassifier(labelCol=LABEL, featuresCol=FEATURES, maxIter=rounds, maxDepth=1, stepSize=step,
+                            seed=seed + i)
+        return lambda: est.fit(sets[i])
+
+    return _fit_all([fitter(i) for i in range(subsets)])
+
+
+def average_probability(models: list, df: DataFrame, out: str = "score") -> DataFrame:
+    """Mean positive-class probability of several fitted classifiers."""
+    cur, cols = df, []
+    for i, m in enumerate(models):
+        m = m.copy()
+        m.setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_y{i}")
+        cur = m.transform(cur).drop(f"_r{i}", f"_y{i}")
+        cols.append(f"_p{i}")
+    return cur.select(*df.columns, (sum(positive_share(c) for c in cols) / F.lit(float(len(cols)))).alias(out))

@@ -665,3 +665,95 @@ def productivity(offers: DataFrame, approx: bool = False) -> DataFrame:
     level = F.when(uplift > 50, "high").when(uplift > 20, "moderate").otherwise("low")
     return a.select("sold_gmv", "mean_gmv", "median_gmv", potential.alias("potential"),
                     uplift.alias("uplift_pct"), level.alias("level"))
+
+
+# ---------------------------------------------------------------------------
+# Summaries over grouped tables and single-row digests
+# ---------------------------------------------------------------------------
+
+def segment_extremes(grouped: DataFrame, key: str, value: str, volume: str = "n") -> DataFrame:
+    """Best, worst, busiest and quietest group of a grouped table, the unweighted mean of ``value``
+    and the groups above it. Ties go to the smallest key."""
+    k = F.col(key)
+    v = F.col(value)
+    scored = grouped.filter(v.isNotNull())
+    a = scored.agg(
+        F.min_by(k, F.struct(-v, k)).alias("best"), F.max(v).alias("best_value"),
+        F.min_by(k, F.struct(v, k)).alias("worst"), F.min(v).alias("worst_value"),
+        F.min_by(k, F.struct(-F.col(volume), k)).alias("busiest"),
+        F.min_by(k, F.struct(F.col(volume), k)).alias("quietest"),
+        F.avg(v).alias("mean"),
+    )
+    # The grouped table holds one row per group; the mean is one row.
+    above = scored.crossJoin(F.broadcast(a.select("mean"))).filter(v > F.col("mean")) \
+        .agg(F.sort_array(F.collect_list(k)).alias("above_mean"))
+    return a.crossJoin(above)
+
+
+def zombie_summary(offers: DataFrame) -> DataFrame:
+    """Zombie count and share, and the stock and slot hours they hold."""
+    z = ~F.col("has_sales")
+    hours = F.when(F.col("duration_h") > 0, F.col("duration_h")).otherwise(F.lit(0.0))
+    a = offers.agg(F.count(F.lit(1)).alias("total"), F.count_if(z).alias("zombies"),
+                   sum0(F.when(z, F.col("stock"))).alias("zombie_stock"),
+                   sum0_double(F.when(z, hours)).alias("zombie_hours"))
+    return a.select("zombies", (F.lit(100.0) * safe_div(F.col("zombies"), F.col("total"))).alias("zombie_pct"),
+                    "zombie_stock", "zombie_hours")
+
+
+def origin_distribution(offers: DataFrame) -> DataFrame:
+    """Counts of each origin value with null as its own row, shares, and the number of distinct values."""
+    per = offers.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
+    everything = Window.partitionBy()  # one row per origin value
+    return per.select("origin", "n", (F.lit(100.0) * F.col("n") / F.sum("n").over(everything)).alias("pct"),
+                      F.count("origin").over(everything).alias("distinct_values"))
+
+
+def shipping_effect_summary(gaps: DataFrame, key: str, gap: str = "gap_pp", k: int = 10) -> DataFrame:
+    """Over per-group shipping gaps: groups helped and hurt, share hurt, mean gap, top and bottom k."""
+    g = F.col(gap)
+    a = gaps.agg(F.count_if(g > 0).alias("helped"), F.count_if(g < 0).alias("hurt"),
+                 F.count(g).alias("groups"), F.avg(g).alias("mean_gap"),
+                 F.slice(F.sort_array(F.collect_list(F.struct((-g).alias("o"), F.col(key).alias("k")))), 1, k)
+                 .alias("_top"),
+                 F.slice(F.sort_array(F.collect_list(F.struct(g.alias("o"), F.col(key).alias("k")))), 1, k)
+                 .alias("_bottom"))
+    return a.select("helped", "hurt", (F.lit(100.0) * safe_div(F.col("hurt"), F.col("groups"))).alias("hurt_pct"),
+                    "mean_gap", F.col("_top.k").alias("top"), F.col("_bottom.k").alias("bottom"))
+
+
+def sellout_vs_gmv(offers: DataFrame) -> DataFrame:
+    return performance_by(offers, ["category"], ["sellout", "gmv", "gmv_avg", "conv"])
+
+
+def ticket_split(offers: DataFrame) -> DataFrame:
+    """Sold-offer ticket statistics and zombie counts per vertical, plus an all-verticals row (null key)."""
+    t = _sold_ticket()
+    return (offers.filter(F.col("vertical").isNotNull()).rollup("vertical")
+            .agg(F.avg(t).alias("ticket_mean"), F.median(t).alias("ticket_median"),
+                 F.stddev_samp(t).alias("ticket_std"), F.count(t).alias("ticket_count"),
+                 F.count_if(~F.col("has_sales")).alias("zombies")))
+
+
+def time_to_sellout(offers: DataFrame) -> DataFrame:
+    """Summary statistics of duration, amount, quantity and GMV per hour of sold-out offers."""
+    from marketlens.operators.profile import describe_columns
+    sold_out = offers.filter(F.col("is_sold_out")).select("duration_h", "amount", "quantity", "gmv_per_hour")
+    return describe_columns(sold_out, "sold_out_offers").drop("table_name")
+
+
+def target_correlation(offers: DataFrame) -> DataFrame:
+    """Correlation of stock, start hour, weekday, free shipping and duration with having sales."""
+    y = F.col("has_sales").cast("double")
+    feats = {"stock": F.col("stock"), "start_hour": F.col("start_hour"), "weekday": F.col("weekday"),
+             "free_shipping": F.col("free_shipping").cast("double"), "duration_h": F.col("duration_h")}
+    df = offers.select(y.alias("y"), *[v.cast("double").alias(k) for k, v in feats.items()])
+    a = df.agg(*[safe_corr(k, "y").alias(k) for k in feats])
+    return a.unpivot([], list(feats), "feature", "corr").orderBy(F.desc_nulls_last("corr"), "feature")
+
+
+def competition_trend(offers: DataFrame) -> DataFrame:
+    """Least-squares line of cell conversion on same-day offer count."""
+    cells = concurrent_cells(offers)
+    return cells.agg(F.regr_slope("conv", "k").alias("slope"), F.regr_intercept("conv", "k").alias("intercept"),
+                     F.regr_r2("conv", "k").alias("r2"), F.regr_count("conv", "k").alias("cells"))

@@ -142,3 +142,61 @@ def dataset_overview(df: DataFrame, date_col: str = "date", key_col: str = "devi
                   F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
                   (F.datediff(F.max(date_col), F.min(date_col)) + 1).alias("span_days"),
                   F.count_distinct(key_col).alias("distinct_keys"))
+
+
+def class_balance(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
+    """Count and share of each class, optionally per split, and floor(negatives / positives)."""
+    keys = [by] if by else []
+    per = df.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("n"))
+    from pyspark.sql import Window
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()  # one row per class (and split)
+    pos = F.sum(F.when(F.col(label) == 1, F.col("n"))).over(w)
+    neg = F.sum(F.when(F.col(label) == 0, F.col("n"))).over(w)
+    return per.select(*keys, label, "n", (F.lit(100.0) * F.col("n") / F.sum("n").over(w)).alias("pct"),
+                      F.when(pos > 0, F.floor(neg / pos)).cast("bigint").alias("imbalance"))
+
+
+def density_curve(df: DataFrame, column: str, points: int = 200, by: str | None = None) -> DataFrame:
+    """Gaussian kernel density on an even grid between the column's min and max.
+
+    Bandwidth is std * n^(-1/5) per group. Each row adds its kernel values at
+    all grid points as one vector, summed by MLlib's ``Summarizer`` in a single
+    aggregation, so the work is one pass with a fixed-size accumulator.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    x = F.col(column).cast("double")
+    g = F.col(by) if by else F.lit(0)
+    vals = df.select(g.alias("_g"), x.alias("_x")).filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    bounds = vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
+    stats = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_x").alias("sd"))
+    stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
+                       lambda i: F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
+    rows = vals.join(stats, "_g").crossJoin(F.broadcast(bounds)).filter(F.col("h") > 0)
+    kern = F.transform(grid, lambda p: F.exp(-0.5 * F.pow((p - F.col("_x")) / F.col("h"), 2)))
+    summed = rows.select("_g", "n", "h", "lo", "hi", array_to_vector(kern).alias("k")).groupBy("_g", "n", "h", "lo", "hi") \
+        .agg(Summarizer.sum(F.col("k")).alias("s"))
+    out = summed.select("_g", "n", "h", "lo", "hi", F.posexplode(vector_to_array("s")).alias("i", "s"))
+    return out.select(F.col("_g").alias(by or "group"), F.col("i").alias("point"),
+                      (F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("x"),
+                      (F.col("s") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5))).alias("density"))
+
+
+def box_stats(df: DataFrame, column: str, by: str, approx: bool = False) -> DataFrame:
+    """Quartiles and 1.5 IQR whiskers per group: whiskers are the most extreme values inside the fences."""
+    x = F.col(column).cast("double")
+    vals = df.select(F.col(by).alias("_g"), x.alias("_x")).filter(F.col("_x").isNotNull() & F.col("_g").isNotNull())
+    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    q = F.percentile_approx("_x", qs, 10000) if approx else F.percentile("_x", qs)
+    stats = vals.groupBy("_g").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).select(
+        "_g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    stats = stats.withColumn("iqr", F.col("q3") - F.col("q1"))
+    # One stats row per group is joined back; the optimizer broadcasts it while it is small.
+    fenced = vals.join(stats.select("_g", "q1", "q3", "iqr"), "_g")
+    lo_f, hi_f = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
+    whiskers = fenced.groupBy("_g").agg(F.min(F.when(F.col("_x") >= lo_f, F.col("_x"))).alias("whisker_lo"),
+                                        F.max(F.when(F.col("_x") <= hi_f, F.col("_x"))).alias("whisker_hi"),
+                                        F.count_if((F.col("_x") < lo_f) | (F.col("_x") > hi_f)).alias("outliers"))
+    return stats.join(whiskers, "_g").withColumnRenamed("_g", by)

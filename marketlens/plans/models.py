@@ -149,3 +149,41 @@ def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 4) -> Da
     rows = baseline.withColumn("stage", F.lit("baseline")).unionByName(tuned_row.withColumn("stage", F.lit("tuned")))
     return rows.select("model", "stage", "threshold", "savings", "auc", "precision", "recall", "f1", "cost") \
         .orderBy(F.desc("savings"), "model")
+
+
+def easy_ensemble_model(spark: SparkSession, data_dir: str, subsets: int = 8, rounds: int = 20) -> DataFrame:
+    """Boosted stumps over balanced subsets, probabilities averaged; test metrics."""
+    _, prepared, _ = _prepared(spark, data_dir)
+    members = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds)
+    valid = ml.average_probability(members, prepared.filter("split = 'valid'"))
+    threshold = ml.choose_threshold(valid)
+    test = ml.average_probability(members, prepared.filter("split = 'test'"))
+    return ml.evaluate(test, threshold, "easy_ensemble")
+
+
+def importance_filter(spark: SparkSession, data_dir: str, threshold: float = 0.001) -> DataFrame:
+    _, prepared, features = _prepared(spark, data_dir)
+    return ml.importance_filter(prepared, features, threshold)
+
+
+def variance_filter(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """Model inputs and whether each survives the near-constant filter (scaled and unscaled)."""
+    frame = _frame(spark, data_dir)
+    features = final_feature_columns(frame.drop(ml.LABEL))
+    train = frame.filter("split = 'train'")
+    kept_scaled = set(ml.variance_filter(train, features, threshold, True))
+    kept_raw = set(ml.variance_filter(train, features, threshold, False))
+    return spark.createDataFrame([(f, f in kept_scaled, f in kept_raw) for f in features],
+                                 "feature string, kept_standardized boolean, kept_raw boolean")
+
+
+def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw counters, standard scaling fitted on train, then logistic, forest and boosting; best by F1 first."""
+    from marketlens.sources.schemas import ATTRIBUTES
+    frame = _frame(spark, data_dir).select("device", "date", ml.LABEL, "split", *ATTRIBUTES)
+    complete, _ = ml.complete_rows(frame, ATTRIBUTES)
+    scaled = ml.standard_scale(complete.filter("split = 'train'"), complete, ATTRIBUTES)
+    prepared = ml.VectorAssembler(inputCols=ATTRIBUTES, outputCol=ml.FEATURES).transform(scaled) \
+        .select(*KEEP, ml.FEATURES).checkpoint(eager=True)
+    _, metrics = ml.compare_classifiers(prepared)
+    return metrics.orderBy(F.desc("f1"), "model")

@@ -229,3 +229,52 @@ def offer_report(spark: SparkSession, data_dir: str, cohort: str = "health_emerg
         part = _long(name, df, keys)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and worst start hour by conversion, busiest and quietest by volume, and hours above the mean."""
+    hourly = ops.hourly_performance(offers_from_dir(spark, data_dir))
+    return ops.segment_extremes(hourly, "start_hour", "conv", "n")
+
+
+def zombie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.zombie_summary(offers_from_dir(spark, data_dir))
+
+
+def origin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.origin_distribution(offers_from_dir(spark, data_dir))
+
+
+def shipping_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verticals helped and hurt by free shipping, from the per-vertical conversion gaps."""
+    gaps = ops.shipping_gap_by_vertical(offers_from_dir(spark, data_dir))
+    return ops.shipping_effect_summary(gaps, "vertical", "gap_pp")
+
+
+def sellout_vs_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.sellout_vs_gmv(offers_from_dir(spark, data_dir))
+
+
+def ticket_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.ticket_split(offers_from_dir(spark, data_dir))
+
+
+def time_to_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.time_to_sellout(offers_from_dir(spark, data_dir))
+
+
+def offer_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.target_correlation(offers_from_dir(spark, data_dir))
+
+
+def competition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.competition_trend(offers_from_dir(spark, data_dir))
+
+
+def ticket_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and whiskers of the average ticket of sold offers per vertical, trimmed at the 99th percentile."""
+    from marketlens.operators.profile import box_stats
+    clean = offers_from_dir(spark, data_dir).filter(F.col("has_sales") & F.col("avg_ticket").isNotNull())
+    p99 = clean.agg(F.percentile("avg_ticket", 0.99).alias("p99"))
+    trimmed = clean.crossJoin(F.broadcast(p99)).filter(F.col("avg_ticket") <= F.col("p99"))
+    return box_stats(trimmed, "avg_ticket", "vertical")

@@ -407,3 +407,48 @@ SELECT sold_gmv, mean_gmv, median_gmv, zombies * mean_gmv AS potential,
             WHEN 100.0 * zombies * mean_gmv / NULLIF(sold_gmv, 0) > 20 THEN 'moderate' ELSE 'low' END AS level
 FROM a
 """
+
+ZOMBIE_SUMMARY_SQL = CLEAN_OFFERS_CTE + """
+SELECT count_if(NOT has_sales) AS zombies, 100.0 * count_if(NOT has_sales) / NULLIF(count(*), 0) AS zombie_pct,
+       coalesce(sum(stock) FILTER (WHERE NOT has_sales), 0) AS zombie_stock,
+       coalesce(sum(CASE WHEN duration_h > 0 THEN duration_h ELSE 0 END) FILTER (WHERE NOT has_sales), 0) AS zombie_hours
+FROM o
+"""
+
+ORIGIN_DISTRIBUTION_SQL = CLEAN_OFFERS_CTE + """
+SELECT origin, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM o) AS pct,
+       (SELECT count(DISTINCT origin) FROM o) AS distinct_values
+FROM o GROUP BY origin
+"""
+
+SELLOUT_VS_GMV_SQL = CLEAN_OFFERS_CTE + """
+SELECT category, avg(is_sold_out::INT) AS sellout, coalesce(sum(amount), 0) AS gmv, avg(amount) AS gmv_avg,
+       avg(has_sales::INT) AS conv
+FROM o WHERE category IS NOT NULL GROUP BY category
+"""
+
+TICKET_SPLIT_SQL = CLEAN_OFFERS_CTE + """
+SELECT vertical, avg(avg_ticket) FILTER (WHERE has_sales) AS ticket_mean,
+       quantile_cont(avg_ticket, 0.5) FILTER (WHERE has_sales AND avg_ticket IS NOT NULL) AS ticket_median,
+       stddev_samp(avg_ticket) FILTER (WHERE has_sales) AS ticket_std,
+       count(avg_ticket) FILTER (WHERE has_sales) AS ticket_count, count_if(NOT has_sales) AS zombies
+FROM o WHERE vertical IS NOT NULL GROUP BY ROLLUP (vertical)
+"""
+
+COMPETITION_TREND_SQL = CLEAN_OFFERS_CTE + _CELLS + """
+SELECT regr_slope(conv, k) AS slope, regr_intercept(conv, k) AS intercept, regr_r2(conv, k) AS r2,
+       regr_count(conv, k) AS cells FROM cells
+"""
+
+SEGMENT_EXTREMES_SQL = CLEAN_OFFERS_CTE + """
+, h AS (SELECT start_hour, count(*) AS n, avg(has_sales::INT) AS conv FROM o GROUP BY start_hour),
+m AS (SELECT avg(conv) AS mean FROM h)
+SELECT (SELECT start_hour FROM h ORDER BY conv DESC, start_hour LIMIT 1) AS best,
+       (SELECT max(conv) FROM h) AS best_value,
+       (SELECT start_hour FROM h ORDER BY conv, start_hour LIMIT 1) AS worst,
+       (SELECT min(conv) FROM h) AS worst_value,
+       (SELECT start_hour FROM h ORDER BY n DESC, start_hour LIMIT 1) AS busiest,
+       (SELECT start_hour FROM h ORDER BY n, start_hour LIMIT 1) AS quietest,
+       m.mean, (SELECT list(start_hour ORDER BY start_hour) FROM h WHERE conv > m.mean) AS above_mean
+FROM m
+"""

@@ -8,6 +8,7 @@ merged device-day readings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import evaluation as ev
 from marketlens.operators import features as feat
@@ -182,3 +183,59 @@ def alert_lead_time(spark: SparkSession, data_dir: str, h: float = 0.85, n: int
 
 def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.cost_scenarios(_readings(spark, data_dir))
+
+
+def features_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.features_base(_readings(spark, data_dir))
+
+
+def pre_failure_evolution(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
+    """Mean and spread of each counter by days before a failure, over the last week."""
+    return lab.pre_failure_profile(_readings(spark, data_dir), n)
+
+
+def first_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab.first_failure_trend(_readings(spark, data_dir))
+
+
+def warning_coverage(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    return lab.warning_summary(_readings(spark, data_dir), n)
+
+
+def split_by_date(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
+    return lab.split_by_date(_readings(spark, data_dir), ratio).select("device", "date", "split")
+
+
+def stratified_split(spark: SparkSession, data_dir: str, share: float = 0.15) -> DataFrame:
+    return lab.stratified_split(_readings(spark, data_dir), "failure", ["device", "date"], share).select(
+        "device", "date", "failure", "split")
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure class counts and shares in the train and test periods."""
+    return prof.class_balance(lab.temporal_split(_readings(spark, data_dir)), "failure", by="split")
+
+
+def density_curve(spark: SparkSession, data_dir: str, column: str = "attribute4") -> DataFrame:
+    return prof.density_curve(_readings(spark, data_dir), column, by="failure")
+
+
+def classification_report(spark: SparkSession, data_dir: str, h: float = 0.85) -> DataFrame:
+    scored = scored_from_dir(spark, data_dir).withColumn("alert", F.col("score") >= F.lit(h))
+    return ev.classification_report(scored)
+
+
+def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = scored_from_dir(spark, data_dir)
+    split = lab.temporal_split(_readings(spark, data_dir)).select("device", "date", "split")
+    return ev.class_separation(scored.join(split, ["device", "date"]), by="split")
+
+
+def generalization_gap(spark: SparkSession, data_dir: str, h: float = 0.85) -> DataFrame:
+    scored = scored_from_dir(spark, data_dir)
+    split = lab.temporal_split(_readings(spark, data_dir)).select("device", "date", "split")
+    return ev.generalization_gap(scored.join(split, ["device", "date"]), h)
+
+
+def cost_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.cost_by_threshold(scored_from_dir(spark, data_dir))

@@ -356,3 +356,63 @@ SELECT device, failure_date, count(adate) AS alerts, count(adate) > 0 AS detecte
        date_diff('day', min(adate), failure_date)::INT AS lead_days, arg_min(ascore, adate) AS first_score
 FROM j GROUP BY device, failure_date
 """
+
+SPLIT_BY_DATE_SQL = READINGS_CTE + """
+, c AS (SELECT (DATE '1970-01-01' + ceil(quantile_cont(date_diff('day', DATE '1970-01-01', date), 0.8))::INT) AS cut FROM r)
+SELECT device, date, CASE WHEN date < cut THEN 'train' ELSE 'test' END AS split FROM r, c
+"""
+
+CLASS_BALANCE_SQL = READINGS_CTE + _SPLIT_CTE + """
+, g AS (SELECT split, failure, count(*) AS n FROM sp GROUP BY split, failure)
+SELECT split, failure, n, 100.0 * n / sum(n) OVER (PARTITION BY split) AS pct,
+       CASE WHEN sum(n) FILTER (WHERE failure = 1) OVER (PARTITION BY split) > 0 THEN
+         floor(sum(n) FILTER (WHERE failure = 0) OVER (PARTITION BY split)
+               / sum(n) FILTER (WHERE failure = 1) OVER (PARTITION BY split))::BIGINT END AS imbalance
+FROM g
+"""
+
+PRE_FAILURE_EVOLUTION_SQL = PRE_FAILURE_PROFILE_SQL.replace("INTERVAL 30 DAY", "INTERVAL 7 DAY")
+
+FIRST_FAILURE_TREND_SQL = READINGS_CTE + f"""
+, n AS (SELECT *, row_number() OVER ({_W}) AS rn FROM r),
+f AS (SELECT *, rn - min(CASE WHEN failure = 1 THEN rn END) OVER (PARTITION BY device) AS "offset" FROM n),
+w AS (SELECT "offset", {", ".join(f"{a}::DOUBLE AS {a}" for a in ATTRS)} FROM f WHERE "offset" BETWEEN -7 AND 0),
+u AS (UNPIVOT w ON {", ".join(ATTRS)} INTO NAME attribute VALUE value)
+SELECT attribute, "offset"::INT AS "offset", avg(value) AS mean, count(value) AS n FROM u GROUP BY attribute, "offset"
+"""
+
+WARNING_COVERAGE_SQL = READINGS_CTE + f"""
+, lb AS (SELECT device, max(failure) OVER ({_W} ROWS BETWEEN CURRENT ROW AND 29 FOLLOWING) AS label FROM r),
+fd AS (SELECT device, sum(label) AS w FROM lb WHERE device IN (SELECT device FROM r WHERE failure = 1) GROUP BY device),
+i AS (SELECT range::INT AS at_least FROM range(1, 31))
+SELECT at_least, count_if(w >= at_least) AS devices, count(*) AS failed_devices FROM i, fd GROUP BY at_least
+"""
+
+CLASSIFICATION_REPORT_SQL = SCORED_CTE + """
+, c AS (SELECT count_if(failure = 1 AND score >= 0.85)::DOUBLE AS tp, count_if(failure <> 1 AND score >= 0.85)::DOUBLE AS fp,
+               count_if(failure = 1 AND score < 0.85)::DOUBLE AS fn, count_if(failure <> 1 AND score < 0.85)::DOUBLE AS tn FROM s),
+m AS (SELECT *, coalesce(tp / NULLIF(tp + fp, 0), 0) AS p1, coalesce(tp / NULLIF(tp + fn, 0), 0) AS r1,
+             coalesce(tn / NULLIF(tn + fn, 0), 0) AS p0, coalesce(tn / NULLIF(tn + fp, 0), 0) AS r0 FROM c),
+f AS (SELECT *, coalesce(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1_1, coalesce(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0) AS f1_0,
+             tp + fn AS s1, tn + fp AS s0, (tp + tn) / NULLIF(tp + fp + fn + tn, 0) AS accuracy,
+             (tp + fn) * 5 - ((tp + fp) * 1 + fn * 5) AS savings FROM m)
+SELECT '0' AS class, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support, accuracy, savings,
+       coalesce(savings / NULLIF((tp + fn) * 5, 0), 0) AS savings_pct FROM f
+UNION ALL SELECT '1', p1, r1, f1_1, s1, accuracy, savings, coalesce(savings / NULLIF((tp + fn) * 5, 0), 0) FROM f
+UNION ALL SELECT 'macro', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, s0 + s1, accuracy, savings,
+       coalesce(savings / NULLIF((tp + fn) * 5, 0), 0) FROM f
+UNION ALL SELECT 'weighted', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
+       (f1_0 * s0 + f1_1 * s1) / (s0 + s1), s0 + s1, accuracy, savings,
+       coalesce(savings / NULLIF((tp + fn) * 5, 0), 0) FROM f
+"""
+
+COST_BY_THRESHOLD_SQL = SCORED_CTE + """
+, t AS (SELECT * FROM (VALUES (0.85), (0.90)) v(h)),
+dd AS (SELECT t.h, s.date, count_if(s.failure = 1) AS failures, count_if(s.score >= t.h AND s.failure = 1) AS tp,
+              count_if(s.score >= t.h AND s.failure <> 1) AS fp, count_if(s.score < t.h AND s.failure = 1) AS fn
+       FROM s, t GROUP BY t.h, s.date)
+SELECT date, h::DOUBLE AS threshold,
+       sum((tp + fp) * 1 + fn * 5) OVER (PARTITION BY h ORDER BY date)::DOUBLE AS model,
+       sum(failures * 5) OVER (PARTITION BY h ORDER BY date)::DOUBLE AS do_nothing
+FROM dd
+"""

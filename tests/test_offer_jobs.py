@@ -61,3 +61,18 @@ def test_offers_ingest_writes_clean_table(spark, duck, data_dir, tmp_path):
     spark_vs_sql(df, duck, sql.OFFERS_INGEST_SQL, ["offer_id"])
     quarantine = spark.read.parquet(str(tmp_path / "out" / "offers_quarantine"))
     assert quarantine.filter("reason IS NULL").count() == 0
+
+
+MORE = [
+    ("zombie_summary", sql.ZOMBIE_SUMMARY_SQL, None),
+    ("origin_distribution", sql.ORIGIN_DISTRIBUTION_SQL, ["origin"]),
+    ("sellout_vs_gmv", sql.SELLOUT_VS_GMV_SQL, ["category"]),
+    ("ticket_split", sql.TICKET_SPLIT_SQL, ["vertical"]),
+    ("competition_trend", sql.COMPETITION_TREND_SQL, None),
+    ("segment_extremes", sql.SEGMENT_EXTREMES_SQL, None),
+]
+
+
+@pytest.mark.parametrize("name,query,key", MORE, ids=[c[0] for c in MORE])
+def test_offer_summary_matches_sql(spark, duck, data_dir, name, query, key):
+    spark_vs_sql(getattr(jobs, name)(spark, data_dir), duck, query, key)

@@ -57,3 +57,19 @@ def test_telemetry_ingest_writes_device_day_table(spark, duck, data_dir, tmp_pat
 def test_risk_scores_current_keeps_latest(spark, duck, data_dir, tmp_path):
     df = jobs.risk_scores_current(spark, data_dir, str(tmp_path / "out"))
     spark_vs_sql(df, duck, sql.RISK_SCORES_CURRENT_SQL, DEVICE_DAY)
+
+
+MORE = [
+    ("split_by_date", sql.SPLIT_BY_DATE_SQL, DEVICE_DAY),
+    ("class_balance", sql.CLASS_BALANCE_SQL, ["split", "failure"]),
+    ("pre_failure_evolution", sql.PRE_FAILURE_EVOLUTION_SQL, ["attribute", "days_to_failure"]),
+    ("first_failure_trend", sql.FIRST_FAILURE_TREND_SQL, ["attribute", "offset"]),
+    ("warning_coverage", sql.WARNING_COVERAGE_SQL, ["at_least"]),
+    ("classification_report", sql.CLASSIFICATION_REPORT_SQL, ["class"]),
+    ("cost_by_threshold", sql.COST_BY_THRESHOLD_SQL, ["date", "threshold"]),
+]
+
+
+@pytest.mark.parametrize("name,query,key", MORE, ids=[c[0] for c in MORE])
+def test_more_telemetry_jobs_match_sql(spark, duck, data_dir, name, query, key):
+    spark_vs_sql(getattr(jobs, name)(spark, data_dir), duck, query, key, rel=1e-6)
