@@ -119,8 +119,15 @@ def prefix_sums_desc(df: DataFrame, value: str, cols: Sequence[str], buckets: in
 
 
 def _score_counts(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("score").agg(F.count_if(F.col("failure") == 1).alias("pos"),
-                                       F.count_if(F.col("failure") != 1).alias("neg"))
+    """Positive and negative readings per distinct score, checkpointed once.
+
+    The curve plans read these counts in several branches (bounds, bucket
+    totals, running sums, totals); the checkpoint keeps the scan, merge and
+    join of the scored readings from running once per branch.
+    """
+    counts = scored.groupBy("score").agg(F.count_if(F.col("failure") == 1).alias("pos"),
+                                         F.count_if(F.col("failure") != 1).alias("neg"))
+    return counts.checkpoint(eager=True)
 
 
 def roc_curve(scored: DataFrame) -> DataFrame:
@@ -253,15 +260,16 @@ def window_threshold_sweep(readings_scores: DataFrame, thresholds_hundredths: Se
     spark = readings_scores.sparkSession
     marks = window_marks(readings_scores, n)
     fail = F.col("failure") == 1
+    # One device pass; the three aggregates below read its checkpoint.
     keyed = marks.select(
         F.when(fail & F.col("window_max_score").isNotNull(), hundredth_index("window_max_score")).alias("kf"),
         fail.alias("is_failure"),
         F.when((F.coalesce(F.col("covered"), F.lit(0)) == 0) & F.col("score").isNotNull(),
                hundredth_index("score")).alias("ka"),
-    )
+    ).checkpoint(eager=True)
     fails = keyed.filter("is_failure").groupBy("kf").agg(F.count(F.lit(1)).alias("c"))
     alerts = keyed.filter(F.col("ka").isNotNull()).groupBy("ka").agg(F.count(F.lit(1)).alias("c"))
-    total = marks.agg(F.count(F.lit(1)).alias("readings"), F.count_if(fail).alias("failures"))
+    total = keyed.agg(F.count(F.lit(1)).alias("readings"), F.count_if(F.col("is_failure")).alias("failures"))
     ks = spark.createDataFrame([(int(k),) for k in hs], "h int")
     tp = ks.crossJoin(F.broadcast(fails)).groupBy("h").agg(
         F.sum(F.when(F.col("kf").isNotNull() & (F.col("kf") >= F.col("h")), F.col("c")).otherwise(0)).alias("tp"))

@@ -95,8 +95,10 @@ def fleet_stats(readings: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def _with_fleet_z(df: DataFrame, attributes: Sequence[str], eps: float, suffix: str = "_fleet_z",
-                  std_null_as_zero: bool = True) -> DataFrame:
-    stats = fleet_stats(df, attributes)
+                  std_null_as_zero: bool = True, source: DataFrame | None = None) -> DataFrame:
+    """Add same-day fleet z-scores; statistics come from ``source`` (the readings) when given,
+    so the per-date aggregate shares the readings' exchange instead of re-running windows."""
+    stats = fleet_stats(df if source is None else source, attributes)
     joined = df.join(stats, "date", "left")
     out = []
     for a in attributes:
@@ -125,7 +127,7 @@ def device_history_features(readings: DataFrame, attribute: str = "attribute7")
     )
     base = base.withColumn("failure_rate", F.col("prior_failures") / (F.col("prior_rows") + 1)) \
                .withColumn("failed_before", F.col("prior_failures") > 0)
-    with_fleet = _with_fleet_z(base, [attribute], 1e-8, suffix="_fz")
+    with_fleet = _with_fleet_z(base, [attribute], 1e-8, suffix="_fz", source=readings)
     return with_fleet.select("device", "date", "age_days", "prior_rows", "prior_failures", "failure_rate",
                              "failed_before", "z7", F.col(f"{attribute}_fz").alias("fleet_z7"))
 
@@ -193,7 +195,8 @@ def failure_features_final(readings: DataFrame, key_attributes: Sequence[str] =
             layer2.append((F.col(a) / (F.col(f"{a}_roll_mean_{n}d") + 1)).alias(f"{a}_spike_{n}d"))
         layer2.append((F.col(f"{a}_diff") - F.lag(f"{a}_diff", 1).over(w)).alias(f"{a}_accel"))
     base = base.select("*", *layer2)
-    base = _with_fleet_z(base, key_attributes, eps, suffix="_fleet_zscore", std_null_as_zero=False)
+    base = _with_fleet_z(base, key_attributes, eps, suffix="_fleet_zscore", std_null_as_zero=False,
+                         source=readings)
     spikes = [F.col(f"{a}_spike_7d") for a in key_attributes]
     zs = [F.col(f"{a}_zscore") for a in key_attributes]
     fzs = [F.col(f"{a}_fleet_zscore") for a in key_attributes]

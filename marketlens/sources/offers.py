@@ -82,10 +82,20 @@ def with_offer_fields(valid: DataFrame) -> DataFrame:
     )
 
 
+def valid_condition() -> F.Column:
+    """Rows that can be analysed: both times present, end not before start, stock not negative."""
+    return (F.col("start_ts").isNotNull() & F.col("finish_ts").isNotNull()
+            & (F.col("finish_ts") >= F.col("start_ts")) & (F.col("stock") >= 0))
+
+
 def clean_offers(raw: DataFrame) -> DataFrame:
-    """One typed row per valid offer with its derived fields (lazy)."""
-    deduped = _dedupe(raw)
-    return with_offer_fields(deduped.filter(invalid_reason().isNull()))
+    """One typed row per valid offer with its derived fields (lazy).
+
+    Re-sent rows are exact copies, so validity is decided before the
+    de-duplication: the filters reach the Parquet scan and invalid rows never
+    enter the shuffle.
+    """
+    return with_offer_fields(_dedupe(raw.filter(valid_condition())))
 
 
 def quarantined_offers(raw: DataFrame) -> DataFrame:
