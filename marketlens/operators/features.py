@@ -318,3 +318,68 @@ def features_base(readings: DataFrame, windows: Sequence[int] = (3, 7, 14),
              F.coalesce(F.col("attribute7") > 0, F.lit(False)).cast("int").alias("a7_positive"),
              F.coalesce(F.col("attribute8") > 0, F.lit(False)).cast("int").alias("a8_positive")]
     return readings.select("device", "date", "failure", *attributes, *cols)
+
+
+V5_KEY_ATTRIBUTES = ["attribute7", "attribute4", "attribute2"]
+
+
+def features_v5(readings: DataFrame, key_attributes: Sequence[str] = V5_KEY_ATTRIBUTES,
+                eps: float = EPS) -> DataFrame:
+    """The v5 preset on counters 7, 4 and 2, in named groups; missing and infinite values become 0 last.
+
+    Per counter: lagged means (2, 3, 5, 7, 10, 14 readings) and sample stds (3,
+    7, 14); change and acceleration; spikes x / (lagged mean + eps) over 3, 5,
+    7, 14; ratios to the earlier max and min and the position between them;
+    z-score against all earlier readings; percentile rank within the device
+    (it sees later readings); readings since the last running peak; momentum
+    against 3, 7 and 14 readings back; Bollinger bands over the 14 earlier
+    readings with the position inside them and a breakout flag. Across
+    counters: the 7 x 4 product, products of their spikes and z-scores, sum and
+    max of the z-scores and the number of bands exceeded; device age.
+    """
+    w = _w()
+    cols = []
+    for a in key_attributes:
+        x = F.col(a).cast("double")
+        for n in (2, 3, 5, 7, 10, 14):
+            cols.append(F.avg(x).over(lagged(n)).alias(f"{a}_lag_mean_{n}"))
+        for n in (3, 7, 14):
+            cols.append(F.stddev_samp(x).over(lagged(n)).alias(f"{a}_lag_std_{n}"))
+        cols.append((x - F.lag(x, 1).over(w)).alias(f"{a}_diff"))
+        cols.append((x - 2 * F.lag(x, 1).over(w) + F.lag(x, 2).over(w)).alias(f"{a}_accel"))
+        for n in (3, 5, 7, 14):
+            cols.append((x / (F.avg(x).over(lagged(n)) + F.lit(eps))).alias(f"{a}_spike_{n}"))
+        mx, mn = F.max(x).over(past()), F.min(x).over(past())
+        cols += [(x / (mx + F.lit(eps))).alias(f"{a}_ratio_max"), (x / (mn + F.lit(eps))).alias(f"{a}_ratio_min"),
+                 ((x - mn) / (mx - mn + F.lit(eps))).alias(f"{a}_range_pos")]
+        cols.append(((x - F.avg(x).over(past())) / (F.stddev_samp(x).over(past()) + F.lit(eps))).alias(f"{a}_exp_z"))
+        for n in (3, 7, 14):
+            back = F.lag(x, n).over(w)
+            cols.append(((x - back) / (back + F.lit(eps))).alias(f"{a}_momentum_{n}"))
+        m14, s14 = F.avg(x).over(lagged(14)), F.stddev_samp(x).over(lagged(14))
+        hi, lo = m14 + 2 * s14, m14 - 2 * s14
+        cols += [hi.alias(f"{a}_band_hi"), lo.alias(f"{a}_band_lo"),
+                 ((x - lo) / (hi - lo + F.lit(eps))).alias(f"{a}_band_pos"),
+                 F.coalesce(x > hi, F.lit(False)).cast("int").alias(f"{a}_band_out")]
+    cols.append(F.datediff("date", F.min("date").over(whole_device())).alias("device_age_days"))
+    base = readings.select("device", "date", "failure", *key_attributes, *cols)
+    ranks = None
+    for a in key_attributes:
+        pr = percentile_rank(readings, a).join(rows_since_peak(readings, a), ["device", "date"])
+        ranks = pr if ranks is None else ranks.join(pr, ["device", "date"])
+    base = base.join(ranks, ["device", "date"])
+    a7, a4 = key_attributes[0], key_attributes[1]
+    zs = [F.col(f"{a}_exp_z") for a in key_attributes]
+    combos = base.select(
+        "*", (F.col(a7) * F.col(a4)).alias("a7_x_a4"),
+        (F.col(f"{a7}_spike_7") * F.col(f"{a4}_spike_7")).alias("spike7_product"),
+        (F.col(f"{a7}_exp_z") * F.col(f"{a4}_exp_z")).alias("z_product"),
+        sum(zs).alias("z_sum"), F.greatest(*zs).alias("z_max"),
+        sum(F.col(f"{a}_band_out") for a in key_attributes).alias("bands_exceeded"))
+    feats = [c for c in combos.columns if c not in ("device", "date", "failure")]
+
+    def finite0(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v).alias(c)
+
+    return combos.select("device", "date", "failure", *[finite0(c) for c in feats])

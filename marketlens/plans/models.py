@@ -187,3 +187,21 @@ def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*KEEP, ml.FEATURES).checkpoint(eager=True)
     _, metrics = ml.compare_classifiers(prepared)
     return metrics.orderBy(F.desc("f1"), "model")
+
+
+def failure_pipeline_v5(spark: SparkSession, data_dir: str, subsets: int = 8, rounds: int = 30,
+                        threshold: float = 0.87) -> DataFrame:
+    """The v5 pipeline: v5 features, time split, robust scaling fitted on train, boosted-stump
+    ensemble over balanced subsets, alerts at a fixed threshold; test confusion, cost and report."""
+    from marketlens.operators.features import features_v5
+    from marketlens.operators.labels import temporal_split
+    readings = readings_from_dir(spark, data_dir)
+    feats = features_v5(readings)
+    split = temporal_split(readings).select("device", "date", "split")
+    frame = feats.withColumnRenamed("failure", ml.LABEL).join(split, ["device", "date"]).checkpoint(eager=True)
+    features = [c for c in frame.columns if c not in ("device", "date", ml.LABEL, "split")]
+    pre = ml.Preprocessor.fit(frame.filter("split = 'train'"), features)
+    prepared = pre.transform(frame, KEEP).checkpoint(eager=True)
+    members = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds)
+    test = ml.average_probability(members, prepared.filter("split = 'test'"))
+    return ml.evaluate(test, threshold, "easy_ensemble_v5")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import offers as ops
 from marketlens.session import table_path, work_dir
+from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.offers import ingest_offers, offers_from_dir, read_raw_offers
 from marketlens.sources.scores import cohort_domains_from_dir
 
@@ -278,3 +279,11 @@ def ticket_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     p99 = clean.agg(F.percentile("avg_ticket", 0.99).alias("p99"))
     trimmed = clean.crossJoin(F.broadcast(p99)).filter(F.col("avg_ticket") <= F.col("p99"))
     return box_stats(trimmed, "avg_ticket", "vertical")
+
+
+def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip of the offer export through CSV in a fresh folder, read back with the typed CSV reader."""
+    from marketlens.sources.offers import read_raw_offers_csv
+    out = work_dir(spark, "read_offers")
+    read_raw_offers(spark, table_path(data_dir, "offers")).write.option("header", True).options(**KEEP_BLANKS).csv(out)
+    return read_raw_offers_csv(spark, out)

@@ -15,6 +15,7 @@ from marketlens.operators import sampling
 from marketlens.operators import similarity as sim
 from marketlens.operators import vector_models as vm
 from marketlens.session import table_path, work_dir
+from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.titles import (
     clean_title, ingest_titles, read_raw_titles, titles_from_dir, vectors_from_dir,
 )
@@ -61,7 +62,7 @@ def similar_title_pairs(spark: SparkSession, data_dir: str, model: str = BASE_MO
     out = out_dir or work_dir(spark, "similar_title_pairs")
     (named.orderBy(F.desc("score"), "id_a", "id_b")
      .select("id_a", "id_b", "title_a", "title_b", F.round("score", 4).alias("score"))
-     .write.mode("errorifexists").option("header", True).csv(f"{out}/pairs"))
+     .write.mode("errorifexists").option("header", True).options(**KEEP_BLANKS).csv(f"{out}/pairs"))
     return named.orderBy(F.desc("score"), "id_a", "id_b")
 
 
@@ -160,3 +161,12 @@ def encoder_report(spark: SparkSession, data_dir: str, n_pairs: int = 10000, see
                 F.lit("pearson").alias("metric"), "value")
             out = out.unionByName(corr)
     return out
+
+
+def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip of the titles through CSV (quotes, commas and line breaks kept) and back."""
+    from marketlens.sources.titles import read_raw_titles_csv
+    out = work_dir(spark, "read_titles")
+    (read_raw_titles(spark, table_path(data_dir, "titles"))
+     .write.option("header", True).option("escape", '"').option("quoteAll", True).options(**KEEP_BLANKS).csv(out))
+    return read_raw_titles_csv(spark, out)

@@ -15,6 +15,7 @@ from marketlens.operators import features as feat
 from marketlens.operators import labels as lab
 from marketlens.operators import profile as prof
 from marketlens.session import table_path, work_dir
+from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.offers import read_raw_offers
 from marketlens.sources.schemas import ATTRIBUTES
 from marketlens.sources.scores import (
@@ -239,3 +240,25 @@ def generalization_gap(spark: SparkSession, data_dir: str, h: float = 0.85) -> D
 
 def cost_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.cost_by_threshold(scored_from_dir(spark, data_dir))
+
+
+def features_v5(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.features_v5(_readings(spark, data_dir))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.calendar_features(_readings(spark, data_dir).select("device", "date")).select(
+        "device", "date", "day_of_week", "day_of_month", "week", "is_weekend", "dow_sin", "dow_cos")
+
+
+def confusion_cost(spark: SparkSession, data_dir: str, h: float = 0.85) -> DataFrame:
+    scored = scored_from_dir(spark, data_dir).withColumn("alert", F.col("score") >= F.lit(h))
+    return ev.confusion_cost(scored)
+
+
+def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip of the readings through CSV in a fresh folder, read back with the typed CSV reader."""
+    from marketlens.sources.telemetry import read_raw_telemetry_csv
+    out = work_dir(spark, "read_telemetry")
+    read_raw_telemetry(spark, table_path(data_dir, "telemetry")).write.option("header", True).options(**KEEP_BLANKS).csv(out)
+    return read_raw_telemetry_csv(spark, out)

@@ -30,13 +30,19 @@ def read_raw_offers(spark: SparkSession, path: str) -> DataFrame:
     return schemas.validate(spark.read.parquet(path), schemas.OFFERS, "offers")
 
 
+# Leading and trailing blanks are data (a shipping code with a trailing blank is
+# not free shipping), so CSV readers and writers must keep them.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_raw_offers_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
     """Read the raw offer export from CSV with the declared schema.
 
     ``null_tokens`` lists the texts read as NULL. The text ``NA`` is a valid
     origin code in some exports, so it is not a null token unless asked for.
     """
-    reader = spark.read.schema(schemas.OFFERS).option("header", True).option("escape", '"')
+    reader = (spark.read.schema(schemas.OFFERS).option("header", True).option("escape", '"')
+              .options(**KEEP_BLANKS))
     df = reader.csv(path)
     for token in null_tokens:
         if token:

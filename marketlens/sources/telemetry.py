@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.session import table_path
 from marketlens.sources import schemas
+from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.schemas import ATTRIBUTES
 
 READING_COLUMNS = ["device", "date", "prefix", "failure"] + ATTRIBUTES
@@ -17,7 +18,7 @@ def read_raw_telemetry(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.TELEMETRY).option("header", True).csv(path)
+    return spark.read.schema(schemas.TELEMETRY).option("header", True).options(**KEEP_BLANKS).csv(path)
 
 
 def merge_readings(raw: DataFrame) -> DataFrame:

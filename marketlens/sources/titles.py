@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.session import table_path
 from marketlens.sources import schemas
+from marketlens.sources.offers import KEEP_BLANKS
 
 # Letters kept by title cleaning besides a-z, digits and white space: the
 # accented vowels and the cedilla of Spanish and Portuguese titles. The letter
@@ -37,13 +38,17 @@ def read_raw_titles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_titles_csv(spark: SparkSession, path: str, title_column: str = "title") -> DataFrame:
-    """Read titles from CSV; quoted titles may hold commas and doubled quotes.
+    """Read titles from CSV; quoted titles may hold commas, doubled quotes and line breaks.
+
+    CSV cannot tell an empty title from a missing one, so both read as NULL;
+    title cleaning treats them alike.
 
     Without an ``item_id`` column, ids are assigned once with
     ``monotonically_increasing_id`` and should be written out with the table so
     that later runs agree on them.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+          .options(**KEEP_BLANKS).csv(path))
     if title_column != "title":
         df = df.withColumnRenamed(title_column, "title")
     if "item_id" not in df.columns:

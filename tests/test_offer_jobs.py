@@ -76,3 +76,8 @@ MORE = [
 @pytest.mark.parametrize("name,query,key", MORE, ids=[c[0] for c in MORE])
 def test_offer_summary_matches_sql(spark, duck, data_dir, name, query, key):
     spark_vs_sql(getattr(jobs, name)(spark, data_dir), duck, query, key)
+
+
+def test_offers_csv_round_trip(spark, duck, data_dir):
+    spark_vs_sql(jobs.read_offers(spark, data_dir), duck, "SELECT * FROM offers",
+                 ["offer_id", "start_ts", "stock", "remaining", "amount", "quantity", "category"])

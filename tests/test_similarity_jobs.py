@@ -112,3 +112,9 @@ def test_encoders_give_one_vector_per_title(spark, data_dir):
     assert enc.count() == n and enc.select(F.size("embedding").alias("d")).distinct().first().d == 256
     w2v = jobs.word2vec_title_vectors(spark, data_dir)
     assert w2v.count() == n and w2v.select(F.size("embedding").alias("d")).distinct().first().d == 100
+
+
+def test_titles_csv_round_trip(spark, duck, data_dir):
+    # An empty title and a missing one are the same thing in CSV.
+    spark_vs_sql(jobs.read_titles(spark, data_dir), duck,
+                 "SELECT item_id, NULLIF(title, '') AS title, split FROM titles", ["item_id"])

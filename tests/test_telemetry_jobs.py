@@ -73,3 +73,17 @@ MORE = [
 @pytest.mark.parametrize("name,query,key", MORE, ids=[c[0] for c in MORE])
 def test_more_telemetry_jobs_match_sql(spark, duck, data_dir, name, query, key):
     spark_vs_sql(getattr(jobs, name)(spark, data_dir), duck, query, key, rel=1e-6)
+
+
+def test_telemetry_csv_round_trip(spark, duck, data_dir):
+    spark_vs_sql(jobs.read_telemetry(spark, data_dir), duck, "SELECT * FROM telemetry",
+                 ["date", "device", "failure", "attribute1", "attribute2", "attribute3", "attribute5"])
+
+
+def test_v5_and_base_presets_have_no_missing_values_where_promised(spark, data_dir):
+    from pyspark.sql import functions as F
+    v5 = jobs.features_v5(spark, data_dir)
+    nulls = v5.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in v5.columns if c not in ("device", "date")]).first()
+    assert all(v == 0 for v in nulls)
+    base = jobs.features_base(spark, data_dir)
+    assert len(base.columns) - 12 >= 138
