@@ -177,10 +177,16 @@ class BaggingModel:
 
 
 def balanced_bags(train: DataFrame, bags: int, seed: int) -> list[DataFrame]:
-    """One 1:1 balanced training set per bag: all positives plus a fresh draw of negatives."""
+    """One 1:1 balanced training set per bag: all positives plus a fresh draw of negatives.
+
+    When the training rows hold only one class, no balanced draw exists and
+    every bag is the whole training set.
+    """
     counts = {r[LABEL]: r["c"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("c")).collect()}
     pos, neg = counts.get(1, 0), counts.get(0, 0)
-    rate = min(1.0, pos / neg) if neg else 1.0
+    if pos == 0 or neg == 0:
+        return [train for _ in range(bags)]
+    rate = min(1.0, pos / neg)
     positives = train.filter(F.col(LABEL) == 1)
     out = []
     for b in range(bags):
