@@ -431,17 +431,23 @@ def query_neighbors(vectors: DataFrame, model: str, queries: DataFrame, k: int,
                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """The k most similar other items for each query item (ties by id), via query-by-block tiles.
 
-    Queries are replicated to every corpus block; each task scores one corpus
-    block against the queries, so the corpus is never collected or broadcast.
+    Queries and corpus are both hashed into blocks of about ``block_size``;
+    each task scores one query block against one corpus block, so neither the
+    corpus nor the query set is ever collected, broadcast or held by one task.
     """
-    unit = unit_vectors(vectors, model)
+    unit = unit_vectors(vectors, model).cache()
     n = unit.count()
     nblocks = block_count(n, block_size)
-    q = unit.join(queries.select("item_id").distinct(), "item_id", "left_semi")
-    corpus = unit.select("item_id", "v", "nrm", F.pmod(F.xxhash64("item_id"), F.lit(nblocks)).cast("int").alias("tj"),
-                         F.lit(1).alias("side"))
-    qrep = q.select("item_id", "v", "nrm", F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))).alias("tj"),
-                    F.lit(0).alias("side"))
+    q = unit.join(queries.select("item_id").distinct(), "item_id", "left_semi").cache()
+    qblocks = block_count(q.count(), block_size)
+
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    corpus = unit.select("item_id", "v", "nrm", every(qblocks).alias("qi"),
+                         F.pmod(F.xxhash64("item_id"), F.lit(nblocks)).cast("int").alias("tj"), F.lit(1).alias("side"))
+    qrep = q.select("item_id", "v", "nrm", F.pmod(F.xxhash64("item_id"), F.lit(qblocks)).cast("int").alias("qi"),
+                    every(nblocks).alias("tj"), F.lit(0).alias("side"))
     tiles = corpus.unionByName(qrep)
 
     def emit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -460,7 +466,7 @@ def query_neighbors(vectors: DataFrame, model: str, queries: DataFrame, k: int,
         return pd.DataFrame({"item_id": np.concatenate(items), "neighbor_id": np.concatenate(nbrs),
                              "score": np.concatenate(scores)})
 
-    cand = tiles.groupBy("tj").applyInPandas(emit, "item_id long, neighbor_id long, score double")
+    cand = tiles.groupBy("qi", "tj").applyInPandas(emit, "item_id long, neighbor_id long, score double")
     w = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("item_id", "rank", "neighbor_id", "score"))

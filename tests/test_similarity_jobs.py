@@ -118,3 +118,14 @@ def test_titles_csv_round_trip(spark, duck, data_dir):
     # An empty title and a missing one are the same thing in CSV.
     spark_vs_sql(jobs.read_titles(spark, data_dir), duck,
                  "SELECT item_id, NULLIF(title, '') AS title, split FROM titles", ["item_id"])
+
+
+@pytest.mark.parametrize("block", [37, 5000])
+def test_query_neighbors_match_all_item_neighbors(spark, data_dir, block):
+    vectors = vectors_from_dir(spark, data_dir)
+    queries = vectors.select("item_id").distinct().filter(F.pmod(F.xxhash64("item_id"), F.lit(7)) == 0)
+    got = sim.query_neighbors(vectors, "enc_small_v1", queries, 5, block_size=block)
+    want = sim.nearest_neighbors(vectors, "enc_small_v1", 5).join(queries, "item_id", "left_semi")
+    cols = ["item_id", "rank", "neighbor_id"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert got.count() > 0
