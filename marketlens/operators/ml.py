@@ -362,6 +362,29 @@ def random_search(prepared: DataFrame, trials: int = 8, seed: int = 42) -> DataF
 # Resampling
 # ---------------------------------------------------------------------------
 
+def _interpolate(minority: DataFrame, quotas: DataFrame, k: int, seed: int, block_size: int) -> DataFrame:
+    """``q`` synthetic rows per minority row on segments to its k nearest minority neighbours.
+
+    ``quotas`` holds (row_id, q). Copy ``j`` of a row picks neighbour rank
+    ``hash(seed, row, j) mod kk + 1`` and the point ``x + u * (neighbour - x)``
+    with ``u`` from a second seeded hash, so re-running a task gives equal rows.
+    """
+    from marketlens.operators.similarity import euclidean_neighbors
+
+    nbrs = euclidean_neighbors(minority.select("row_id", "x"), k, block_size)
+    copies = minority.join(quotas.filter(F.col("q") > 0), "row_id").select(
+        "row_id", "x", F.explode(F.sequence(F.lit(1), F.col("q"))).alias("j"))
+    kk = nbrs.groupBy("row_id").agg(F.max("rank").alias("kk"))
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.col("j")), F.col("kk")) + 1
+    u = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("row_id"), F.col("j")), F.lit(1_000_000)) / 1_000_000.0
+    chosen = copies.join(kk, "row_id").withColumn("rank", pick.cast("int")).withColumn("u", u)
+    nb = nbrs.join(minority.select(F.col("row_id").alias("neighbor_id"), F.col("x").alias("nx")), "neighbor_id")
+    return chosen.join(nb, ["row_id", "rank"]).select(
+        F.concat(F.lit("syn-"), F.col("row_id"), F.lit("-"), F.col("j")).alias("row_id"), F.lit(1).alias("label"),
+        F.zip_with("x", "nx", lambda a, b: a + F.col("u") * (b - a)).alias("x"),
+        F.lit(True).alias("synthetic"))
+
+
 def smote(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, cleaning: str | None = None,
           block_size: int = 2000) -> DataFrame:
     """Synthetic minority rows on segments to minority neighbours until minority/majority = ratio.
@@ -383,22 +406,10 @@ def smote(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, clean
     out = rows.withColumn("synthetic", F.lit(False))
     if need > 0 and n_min >= 2:
         minority = rows.filter(F.col("label") == 1)
-        nbrs = euclidean_neighbors(minority.select("row_id", "x"), k, block_size)
-        idx = dense_index(minority.select("row_id", "x"), "row_id", seed)
+        idx = dense_index(minority.select("row_id"), "row_id", seed)
         base, extra = divmod(need, n_min)
-        quota = F.lit(base) + F.when(F.col("idx") < extra, 1).otherwise(0)
-        copies = idx.withColumn("q", quota).filter(F.col("q") > 0).select(
-            "row_id", "x", F.explode(F.sequence(F.lit(1), F.col("q"))).alias("j"))
-        kk = nbrs.groupBy("row_id").agg(F.max("rank").alias("kk"))
-        pick = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.col("j")), F.col("kk")) + 1
-        u = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("row_id"), F.col("j")), F.lit(1_000_000)) / 1_000_000.0
-        chosen = copies.join(kk, "row_id").withColumn("rank", pick.cast("int")).withColumn("u", u)
-        nb = nbrs.join(minority.select(F.col("row_id").alias("neighbor_id"), F.col("x").alias("nx")), "neighbor_id")
-        synth = chosen.join(nb, ["row_id", "rank"]).select(
-            F.concat(F.lit("syn-"), F.col("row_id"), F.lit("-"), F.col("j")).alias("row_id"), F.lit(1).alias("label"),
-            F.zip_with("x", "nx", lambda a, b: a + F.col("u") * (b - a)).alias("x"),
-            F.lit(True).alias("synthetic"))
-        out = out.unionByName(synth)
+        quotas = idx.select("row_id", (F.lit(base) + F.when(F.col("idx") < extra, 1).otherwise(0)).alias("q"))
+        out = out.unionByName(_interpolate(minority, quotas, k, seed, block_size))
     if cleaning == "enn":
         nn = euclidean_neighbors(out.select("row_id", "x"), 3, block_size)
         lab = out.select(F.col("row_id").alias("neighbor_id"), F.col("label").alias("nl"))
@@ -421,6 +432,36 @@ def smote(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, clean
     return out
 
 
+def adasyn(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, block_size: int = 2000) -> DataFrame:
+    """Adaptive synthetic oversampling: more synthetic rows where the minority is hardest to learn.
+
+    Same input as ``smote``. Each minority row's difficulty ``r`` is the share
+    of majority rows among its k nearest rows of either class (a query-block
+    search, minority rows against all rows). The ``need`` new rows are shared
+    out as ``round(need * r / sum(r))`` and placed between the row and its k
+    nearest minority neighbours as in ``smote``. When no minority row has a
+    majority neighbour, nothing is hard and no rows are added.
+    """
+    from marketlens.operators.similarity import euclidean_query_neighbors
+
+    counts = {r["label"]: r["c"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("c")).collect()}
+    n_min, n_maj = counts.get(1, 0), counts.get(0, 0)
+    need = max(0, math.ceil(ratio * n_maj) - n_min)
+    out = rows.withColumn("synthetic", F.lit(False))
+    if need == 0 or n_min < 2:
+        return out
+    minority = rows.filter(F.col("label") == 1)
+    around = euclidean_query_neighbors(rows.select("row_id", "x"), minority.select("row_id"), k, block_size)
+    labels = rows.select(F.col("row_id").alias("neighbor_id"), F.col("label").alias("nl"))
+    hard = around.join(labels, "neighbor_id").groupBy("row_id").agg(
+        F.avg((F.col("nl") != 1).cast("double")).alias("r"))
+    total = hard.agg(F.sum("r").alias("rs"))
+    # One-row total attached by a broadcast cross join.
+    quotas = hard.crossJoin(F.broadcast(total)).filter(F.col("rs") > 0).select(
+        "row_id", F.rint(F.lit(float(need)) * F.col("r") / F.col("rs")).cast("int").alias("q"))
+    return out.unionByName(_interpolate(minority, quotas, k, seed, block_size))
+
+
 # ---------------------------------------------------------------------------
 # Importance and learning curve
 # ---------------------------------------------------------------------------

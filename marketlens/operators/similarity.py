@@ -539,3 +539,54 @@ def euclidean_neighbors(rows: DataFrame, k: int, block_size: int = DEFAULT_BLOCK
     return top.join(ids_a, "a").join(ids_b, "b").select(
         "row_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
         F.sqrt(F.greatest(-F.col("s"), F.lit(0.0))).alias("dist"))
+
+
+def euclidean_query_neighbors(rows: DataFrame, queries: DataFrame, k: int,
+                              block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """For each query row, its k nearest other rows among all ``rows``: (row_id, rank, neighbor_id, dist).
+
+    ``rows`` holds ``row_id`` and ``x`` (array<double>); ``queries`` names row
+    ids of ``rows``. Queries and rows are hashed into blocks of about
+    ``block_size`` and each task scores one query block against one row block,
+    so the work is (queries x rows), not (rows x rows). Ties go to the smaller
+    numeric id, as in ``euclidean_neighbors``.
+    """
+    from marketlens.operators.sampling import dense_index
+
+    indexed = dense_index(rows.select("row_id", "x"), "row_id").cache()
+    unit = indexed.select(F.col("idx").alias("item_id"), F.col("x").alias("v"), norm("x").alias("nrm"))
+    q = unit.join(indexed.join(queries.select("row_id").distinct(), "row_id", "left_semi")
+                  .select(F.col("idx").alias("item_id")), "item_id", "left_semi").cache()
+    nblocks = block_count(indexed.count(), block_size)
+    qblocks = block_count(q.count(), block_size)
+
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    corpus = unit.select("item_id", "v", "nrm", every(qblocks).alias("qi"),
+                         F.pmod(F.xxhash64("item_id"), F.lit(nblocks)).cast("int").alias("tj"), F.lit(1).alias("side"))
+    qrep = q.select("item_id", "v", "nrm", F.pmod(F.xxhash64("item_id"), F.lit(qblocks)).cast("int").alias("qi"),
+                    every(nblocks).alias("tj"), F.lit(0).alias("side"))
+
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        lid, lm, ln = _matrix(pdf[pdf["side"] == 0])
+        rid, rm, rn = _matrix(pdf[pdf["side"] == 1])
+        items, nbrs, scores = [], [], []
+        if len(lid) and len(rid):
+            for start in range(0, len(lid), CHUNK):
+                sl = slice(start, start + CHUNK)
+                s = 2.0 * (lm[sl] @ rm.T) - (ln[sl] ** 2)[:, None] - (rn ** 2)[None, :]
+                i, nn, v = _row_topk(s, lid[sl], rid, k, True)
+                items, nbrs, scores = items + i, nbrs + nn, scores + v
+        if not items:
+            return pd.DataFrame({"a": [], "b": [], "s": []})
+        return pd.DataFrame({"a": np.concatenate(items), "b": np.concatenate(nbrs), "s": np.concatenate(scores)})
+
+    cand = corpus.unionByName(qrep).groupBy("qi", "tj").applyInPandas(emit, "a long, b long, s double")
+    w = Window.partitionBy("a").orderBy(F.desc("s"), F.asc("b"))
+    top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ids_a = indexed.select(F.col("idx").alias("a"), F.col("row_id"))
+    ids_b = indexed.select(F.col("idx").alias("b"), F.col("row_id").alias("neighbor_id"))
+    return top.join(ids_a, "a").join(ids_b, "b").select(
+        "row_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
+        F.sqrt(F.greatest(-F.col("s"), F.lit(0.0))).alias("dist"))

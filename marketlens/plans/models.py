@@ -116,6 +116,15 @@ def smote_oversample(spark: SparkSession, data_dir: str, ratio: float = 0.3, cle
     return ml.smote(train, ratio=ratio, cleaning=cleaning)
 
 
+def adasyn_oversample(spark: SparkSession, data_dir: str, ratio: float = 0.3) -> DataFrame:
+    """Training rows after adaptive oversampling: failures surrounded by healthy readings get more synthetic rows."""
+    _, prepared, _ = _prepared(spark, data_dir)
+    train = prepared.filter("split = 'train'").select(
+        F.concat_ws("|", "device", F.col("date").cast("string")).alias("row_id"),
+        F.col(ml.LABEL).alias("label"), ml.vector_to_array(ml.FEATURES).alias("x"))
+    return ml.adasyn(train, ratio=ratio)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, repeats: int = 3) -> DataFrame:
     """Inputs ranked by tree importance averaged over members, beside the permutation accuracy drop."""
     frame = _frame(spark, data_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import ml
-from marketlens.operators.similarity import euclidean_neighbors
+from marketlens.operators.similarity import euclidean_neighbors, euclidean_query_neighbors
 from marketlens.plans import models as jobs
 
 
@@ -62,3 +62,42 @@ def test_preprocessor_scales_with_zero_iqr_as_one(spark):
     assert pre.scales["a"] == 1.0 and pre.medians["a"] == 0.0
     vals = sorted(r.a for r in df.select(*pre.columns()).collect())
     assert vals[-1] == 9.0
+
+
+def test_euclidean_query_neighbors_match_all_row_search(spark):
+    df = _rows(spark)
+    queries = df.filter("label = 1").select("row_id")
+    got = euclidean_query_neighbors(df, queries, 4, block_size=29)
+    want = euclidean_neighbors(df, 4).join(queries, "row_id", "left_semi")
+    cols = ["row_id", "rank", "neighbor_id"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert got.count() == 12 * 4
+
+
+def test_adasyn_puts_synthetic_rows_only_where_the_minority_is_hard(spark):
+    # Made-up points for the test: majority on a line, one minority pair inside it
+    # and one minority cluster far away that no majority row is near.
+    data = [(f"a{i:02d}", 0, [float(i), 0.0]) for i in range(40)]
+    data += [("h1", 1, [10.5, 0.2]), ("h2", 1, [11.5, 0.2])]
+    data += [(f"e{i}", 1, [500.0 + 0.1 * i, 0.0]) for i in range(6)]
+    df = spark.createDataFrame(data, "row_id string, label int, x array<double>")
+    out = ml.adasyn(df, ratio=0.5, k=5)
+    synth = out.filter("synthetic").collect()
+    need = 20 - 8
+    assert abs(len(synth) - need) <= 1
+    assert all(r.row_id.startswith(("syn-h1-", "syn-h2-")) for r in synth)
+    easy = {r.row_id for r in df.filter("row_id LIKE 'e%'").collect()}
+    assert not any(r.row_id.split("-")[1] in easy for r in synth)
+    pts = np.array([x for _, lab, x in data if lab == 1])
+    lo, hi = pts.min(axis=0) - 1e-9, pts.max(axis=0) + 1e-9
+    assert all(np.all(np.array(r.x) >= lo) and np.all(np.array(r.x) <= hi) for r in synth)
+    assert out.filter("NOT synthetic").count() == df.count()
+
+
+def test_adasyn_adds_nothing_when_no_minority_row_has_a_majority_neighbour(spark):
+    # Made-up points for the test: two clusters far apart.
+    data = [(f"a{i}", 0, [float(i) * 0.01, 0.0]) for i in range(30)]
+    data += [(f"b{i}", 1, [900.0 + i * 0.01, 0.0]) for i in range(6)]
+    df = spark.createDataFrame(data, "row_id string, label int, x array<double>")
+    out = ml.adasyn(df, ratio=0.5, k=5)
+    assert out.count() == df.count()
