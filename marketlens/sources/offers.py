@@ -61,7 +61,9 @@ def invalid_reason() -> F.Column:
 
 def _dedupe(raw: DataFrame) -> DataFrame:
     # Re-sent rows are exact copies of the same offer_id, so any one stands for
-    # all. dropDuplicates runs as a hash aggregate with map-side combine.
+    # all. dropDuplicates on the key keeps column pruning (only the columns a
+    # query uses are read and shuffled), with a map-side partial aggregate; when
+    # a kept column is a string, Spark runs it as a spill-safe sort aggregate.
     return raw.dropDuplicates(["offer_id"])
 
 

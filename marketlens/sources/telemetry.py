@@ -25,9 +25,13 @@ def merge_readings(raw: DataFrame) -> DataFrame:
     """Collapse readings to one row per (device, date).
 
     Re-sent readings are mostly exact copies; a few carry a corrected counter.
-    One whole reading is kept per key: the one with the largest ``attribute1``
-    (then the largest other fields), chosen by a hash aggregate so that the
-    shuffle is pre-combined on the map side and no group is ever materialised.
+    One whole reading is kept per key: the largest by (failure, attribute1, ...,
+    attribute9), so the choice is deterministic and a retried task gives the
+    same row. ``max`` of a struct runs as a sort aggregate with a map-side
+    partial step: however many copies one key has, each map task sends at most
+    one row per key into the shuffle, and no group is ever materialised.
+    Windows that follow shuffle again by device alone; that second shuffle
+    carries merged rows only, at most one per device and day.
     """
     fields = ["failure"] + ATTRIBUTES
     row = F.struct(*[F.col(c) for c in fields])
