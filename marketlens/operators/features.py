@@ -10,7 +10,7 @@ however skewed the fleet is.
 
 Fleet-wide statistics per date are computed as a grouped aggregate (one row per
 date) and joined back on ``date``; that table grows with the number of days,
-not with the number of devices, so the optimizer broadcasts it.
+not with the number of devices, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -99,7 +99,11 @@ def _with_fleet_z(df: DataFrame, attributes: Sequence[str], eps: float, suffix:
     """Add same-day fleet z-scores; statistics come from ``source`` (the readings) when given,
     so the per-date aggregate shares the readings' exchange instead of re-running windows."""
     stats = fleet_stats(df if source is None else source, attributes)
-    joined = df.join(stats, "date", "left")
+    # One row per calendar day whatever the fleet size (a decade is under 4,000
+    # rows of 2 doubles per counter): broadcast, so a busy date never skews a
+    # shuffle. Without table statistics Spark would size the aggregate like
+    # its input and plan a sort-merge join.
+    joined = df.join(F.broadcast(stats), "date", "left")
     out = []
     for a in attributes:
         s = F.col(f"_{a}_fleet_std")
