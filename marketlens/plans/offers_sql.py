@@ -452,3 +452,53 @@ SELECT (SELECT start_hour FROM h ORDER BY conv DESC, start_hour LIMIT 1) AS best
        m.mean, (SELECT list(start_hour ORDER BY start_hour) FROM h WHERE conv > m.mean) AS above_mean
 FROM m
 """
+
+SCARCITY_EFFECT_SQL = CLEAN_OFFERS_CTE + f"""
+, b AS (SELECT *, {_STOCK_ORD} AS stock_ord FROM o)
+SELECT {_STOCK_LABELS}[stock_ord] AS stock_bucket, stock_ord, avg(has_sales::INT) AS conv,
+       avg(is_sold_out::INT) AS sellout, coalesce(sum(amount), 0) AS gmv, count(*) AS n,
+       avg(CASE WHEN is_sold_out AND duration_h > 0 THEN duration_h END) AS sellout_hours_mean
+FROM b WHERE stock_ord IS NOT NULL GROUP BY stock_ord
+"""
+
+TIME_TO_SELLOUT_SQL = CLEAN_OFFERS_CTE + """
+, s AS (SELECT duration_h, amount, quantity, gmv_per_hour FROM o WHERE is_sold_out),
+l AS (SELECT 'duration_h' AS column_name, duration_h AS v FROM s
+      UNION ALL SELECT 'amount', amount FROM s
+      UNION ALL SELECT 'quantity', quantity FROM s
+      UNION ALL SELECT 'gmv_per_hour', gmv_per_hour FROM s),
+c AS (SELECT column_name, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM l),
+d AS (SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+             quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+             max(v) AS max, 100.0 * count_if(v = 0) / NULLIF(count(v), 0) AS zero_pct
+      FROM c GROUP BY column_name)
+SELECT *, coalesce(zero_pct > 50, false) AS sparse FROM d
+"""
+
+OFFER_TARGET_CORRELATION_SQL = CLEAN_OFFERS_CTE + """
+, d AS (SELECT has_sales::DOUBLE AS y, stock::DOUBLE AS stock, start_hour::DOUBLE AS start_hour,
+               weekday::DOUBLE AS weekday, free_shipping::DOUBLE AS free_shipping, duration_h FROM o),
+l AS (SELECT 'stock' AS feature, stock AS x, y FROM d
+      UNION ALL SELECT 'start_hour', start_hour, y FROM d
+      UNION ALL SELECT 'weekday', weekday, y FROM d
+      UNION ALL SELECT 'free_shipping', free_shipping, y FROM d
+      UNION ALL SELECT 'duration_h', duration_h, y FROM d),
+b AS (SELECT feature, CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x END AS x,
+             CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y END AS y FROM l)
+SELECT feature, CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+                     THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS corr
+FROM b GROUP BY feature
+"""
+
+TICKET_BOX_STATS_SQL = CLEAN_OFFERS_CTE + """
+, c AS (SELECT vertical, avg_ticket AS x FROM o WHERE has_sales AND avg_ticket IS NOT NULL),
+t AS (SELECT * FROM c WHERE x <= (SELECT quantile_cont(x, 0.99) FROM c) AND vertical IS NOT NULL),
+q AS (SELECT vertical, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM t GROUP BY vertical),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo_f, q3 + 1.5 * (q3 - q1) AS hi_f FROM q)
+SELECT f.vertical, n, q1, median, q3, iqr,
+       min(CASE WHEN t.x >= lo_f THEN t.x END) AS whisker_lo, max(CASE WHEN t.x <= hi_f THEN t.x END) AS whisker_hi,
+       count_if(t.x < lo_f OR t.x > hi_f) AS outliers
+FROM f JOIN t USING (vertical)
+GROUP BY f.vertical, n, q1, median, q3, iqr
+"""

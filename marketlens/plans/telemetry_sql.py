@@ -416,3 +416,35 @@ SELECT date, h::DOUBLE AS threshold,
        sum(failures * 5) OVER (PARTITION BY h ORDER BY date)::DOUBLE AS do_nothing
 FROM dd
 """
+
+DATASET_OVERVIEW_SQL = READINGS_CTE + """
+SELECT count(*) AS rows, 13 AS columns, min(date) AS first_date, max(date) AS last_date,
+       date_diff('day', min(date), max(date)) + 1 AS span_days, count(DISTINCT device) AS distinct_keys
+FROM r
+"""
+
+COST_SCENARIOS_SQL = READINGS_CTE + """
+SELECT count(*) AS rows, count_if(failure = 1) AS failures, count_if(failure = 1) * 5.0 AS do_nothing,
+       count_if(failure = 1) * 1.0 AS perfect, count(*) * 1.0 AS maintain_all
+FROM r
+"""
+
+CALENDAR_FEATURES_SQL = READINGS_CTE + """
+SELECT device, date, isodow(date) - 1 AS day_of_week, day(date) AS day_of_month, weekofyear(date) AS week,
+       (isodow(date) >= 6)::INT AS is_weekend, sin(2 * pi() * (isodow(date) - 1) / 7) AS dow_sin,
+       cos(2 * pi() * (isodow(date) - 1) / 7) AS dow_cos
+FROM r
+"""
+
+CONFUSION_COST_SQL = SCORED_CTE + """
+, c AS (SELECT count_if(failure = 1 AND score >= 0.85) AS tp, count_if(failure <> 1 AND score >= 0.85) AS fp,
+               count_if(failure = 1 AND score < 0.85) AS fn, count_if(failure <> 1 AND score < 0.85) AS tn FROM s),
+m AS (SELECT *, coalesce(tp / NULLIF(tp + fp, 0), 0) AS precision, coalesce(tp / NULLIF(tp + fn, 0), 0) AS recall,
+             ((tp + fp) * 1 + fn * 5)::DOUBLE AS cost FROM c)
+SELECT tp, fp, fn, tn, precision, recall,
+       coalesce(2 * precision * recall / NULLIF(precision + recall, 0), 0) AS f1,
+       coalesce((tp + tn) / NULLIF(tp + fp + fn + tn, 0), 0) AS accuracy,
+       coalesce(tn / NULLIF(tn + fp, 0), 0) AS specificity, cost,
+       (tp + fn) * 5 - cost AS savings, coalesce(((tp + fn) * 5 - cost) / NULLIF((tp + fn) * 5, 0), 0) AS savings_pct
+FROM m
+"""

@@ -70,6 +70,10 @@ MORE = [
     ("ticket_split", sql.TICKET_SPLIT_SQL, ["vertical"]),
     ("competition_trend", sql.COMPETITION_TREND_SQL, None),
     ("segment_extremes", sql.SEGMENT_EXTREMES_SQL, None),
+    ("scarcity_effect", sql.SCARCITY_EFFECT_SQL, ["stock_bucket"]),
+    ("time_to_sellout", sql.TIME_TO_SELLOUT_SQL, ["column_name"]),
+    ("offer_target_correlation", sql.OFFER_TARGET_CORRELATION_SQL, ["feature"]),
+    ("ticket_box_stats", sql.TICKET_BOX_STATS_SQL, ["vertical"]),
 ]
 
 

@@ -67,6 +67,10 @@ MORE = [
     ("warning_coverage", sql.WARNING_COVERAGE_SQL, ["at_least"]),
     ("classification_report", sql.CLASSIFICATION_REPORT_SQL, ["class"]),
     ("cost_by_threshold", sql.COST_BY_THRESHOLD_SQL, ["date", "threshold"]),
+    ("dataset_overview", sql.DATASET_OVERVIEW_SQL, None),
+    ("cost_scenarios", sql.COST_SCENARIOS_SQL, None),
+    ("calendar_features", sql.CALENDAR_FEATURES_SQL, DEVICE_DAY),
+    ("confusion_cost", sql.CONFUSION_COST_SQL, None),
 ]
 
 
