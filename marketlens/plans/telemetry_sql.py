@@ -448,3 +448,45 @@ SELECT tp, fp, fn, tn, precision, recall,
        (tp + fn) * 5 - cost AS savings, coalesce(((tp + fn) * 5 - cost) / NULLIF((tp + fn) * 5, 0), 0) AS savings_pct
 FROM m
 """
+
+_SPLIT_SCORED_CTE = READINGS_CTE + _SPLIT_CTE + ", " + CURRENT_SCORES_CTE + """
+, s AS (SELECT sp.split, sp.failure, cur.score FROM sp JOIN cur USING (device, date) WHERE cur.score IS NOT NULL)
+"""
+
+CLASS_SEPARATION_SQL = _SPLIT_SCORED_CTE + """
+SELECT split, failure, count(*) AS n, avg(score) AS mean, stddev_pop(score) AS std, min(score) AS min,
+       max(score) AS max
+FROM s GROUP BY split, failure
+"""
+
+# AUC as the Mann-Whitney statistic (ties count one half), which equals the
+# trapezoidal area under the ROC points over distinct scores.
+GENERALIZATION_GAP_SQL = _SPLIT_SCORED_CTE + """
+, parts AS (SELECT * FROM (VALUES ('train'), ('test')) v(split)),
+conf AS (SELECT parts.split,
+             count_if(failure = 1 AND score >= 0.85)::DOUBLE AS tp, count_if(failure <> 1 AND score >= 0.85)::DOUBLE AS fp,
+             count_if(failure = 1 AND score < 0.85)::DOUBLE AS fn
+      FROM parts LEFT JOIN s USING (split) GROUP BY parts.split),
+m AS (SELECT split, tp, fp, fn, coalesce(tp / NULLIF(tp + fp, 0), 0) AS precision,
+             coalesce(tp / NULLIF(tp + fn, 0), 0) AS recall FROM conf),
+k AS (SELECT split, precision, recall, coalesce(2 * precision * recall / NULLIF(precision + recall, 0), 0) AS f1,
+             coalesce(((tp + fn) * 5 - ((tp + fp) * 1 + fn * 5)) / NULLIF((tp + fn) * 5, 0), 0) AS savings_pct
+      FROM m),
+sc AS (SELECT split, score, count_if(failure = 1) AS p, count_if(failure <> 1) AS q FROM s GROUP BY split, score),
+cu AS (SELECT split, p, q, coalesce(sum(q) OVER (PARTITION BY split ORDER BY score
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+       FROM sc),
+au AS (SELECT split, CASE WHEN sum(p) > 0 AND sum(q) > 0 THEN sum(p * (below + 0.5 * q)) / (sum(p) * sum(q)) END AS auc
+       FROM cu GROUP BY split),
+w AS (SELECT k.*, au.auc FROM k LEFT JOIN au USING (split)),
+l AS (SELECT 'auc' AS metric, split, auc AS v FROM w UNION ALL SELECT 'precision', split, precision FROM w
+      UNION ALL SELECT 'recall', split, recall FROM w UNION ALL SELECT 'f1', split, f1 FROM w
+      UNION ALL SELECT 'savings_pct', split, savings_pct FROM w),
+g AS (SELECT metric, max(CASE WHEN split = 'train' THEN v END) AS train, max(CASE WHEN split = 'test' THEN v END) AS test
+      FROM l GROUP BY metric)
+SELECT metric, train, test, train - test AS gap,
+       CASE WHEN metric = 'savings_pct' THEN CASE WHEN abs(train - test) <= 0.05 THEN 'good' ELSE 'large' END
+            WHEN abs(train - test) <= 0.02 THEN 'good' WHEN abs(train - test) <= 0.05 THEN 'moderate'
+            ELSE 'large' END AS grade
+FROM g
+"""

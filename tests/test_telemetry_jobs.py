@@ -71,6 +71,8 @@ MORE = [
     ("cost_scenarios", sql.COST_SCENARIOS_SQL, None),
     ("calendar_features", sql.CALENDAR_FEATURES_SQL, DEVICE_DAY),
     ("confusion_cost", sql.CONFUSION_COST_SQL, None),
+    ("class_separation", sql.CLASS_SEPARATION_SQL, ["split", "failure"]),
+    ("generalization_gap", sql.GENERALIZATION_GAP_SQL, ["metric"]),
 ]
 
 
