@@ -502,3 +502,18 @@ SELECT f.vertical, n, q1, median, q3, iqr,
 FROM f JOIN t USING (vertical)
 GROUP BY f.vertical, n, q1, median, q3, iqr
 """
+
+SHIPPING_EFFECT_SUMMARY_SQL = CLEAN_OFFERS_CTE + """
+, gp AS (SELECT vertical, 100.0 * (conv_free - conv_paid) AS gap_pp
+         FROM (SELECT vertical, avg(has_sales::INT) FILTER (WHERE free_shipping) AS conv_free,
+                      avg(has_sales::INT) FILTER (WHERE NOT free_shipping) AS conv_paid
+               FROM o WHERE vertical IS NOT NULL GROUP BY vertical)
+         WHERE conv_free IS NOT NULL AND conv_paid IS NOT NULL)
+SELECT count_if(gap_pp > 0) AS helped, count_if(gap_pp < 0) AS hurt,
+       100.0 * count_if(gap_pp < 0) / NULLIF(count(gap_pp), 0) AS hurt_pct, avg(gap_pp) AS mean_gap,
+       (SELECT list(vertical ORDER BY gap_pp DESC, vertical)
+        FROM (SELECT * FROM gp ORDER BY gap_pp DESC, vertical LIMIT 10)) AS top,
+       (SELECT list(vertical ORDER BY gap_pp, vertical)
+        FROM (SELECT * FROM gp ORDER BY gap_pp, vertical LIMIT 10)) AS bottom
+FROM gp
+"""

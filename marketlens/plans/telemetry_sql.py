@@ -490,3 +490,17 @@ SELECT metric, train, test, train - test AS gap,
             ELSE 'large' END AS grade
 FROM g
 """
+
+# Gaussian kernel density of attribute4 per failure class on 200 even grid
+# points between the overall min and max; bandwidth std * n^(-1/5) per class.
+DENSITY_CURVE_SQL = READINGS_CTE + """
+, v AS (SELECT failure, attribute4::DOUBLE AS x FROM r WHERE attribute4 IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+st AS (SELECT failure, count(*) AS n, stddev_samp(x) * pow(count(*)::DOUBLE, -0.2) AS h FROM v GROUP BY failure),
+g AS (SELECT i::INT AS point, lo + i * (hi - lo) / 199 AS gx FROM b, range(200) t(i))
+SELECT st.failure, g.point, g.gx AS x,
+       sum(exp(-0.5 * pow((g.gx - v.x) / st.h, 2))) / (st.n * st.h * sqrt(2 * pi())) AS density
+FROM st JOIN v ON st.failure IS NOT DISTINCT FROM v.failure CROSS JOIN g
+WHERE st.h > 0
+GROUP BY st.failure, g.point, g.gx, st.n, st.h
+"""

@@ -74,6 +74,7 @@ MORE = [
     ("time_to_sellout", sql.TIME_TO_SELLOUT_SQL, ["column_name"]),
     ("offer_target_correlation", sql.OFFER_TARGET_CORRELATION_SQL, ["feature"]),
     ("ticket_box_stats", sql.TICKET_BOX_STATS_SQL, ["vertical"]),
+    ("shipping_effect_summary", sql.SHIPPING_EFFECT_SUMMARY_SQL, None),
 ]
 
 

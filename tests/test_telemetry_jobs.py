@@ -73,6 +73,7 @@ MORE = [
     ("confusion_cost", sql.CONFUSION_COST_SQL, None),
     ("class_separation", sql.CLASS_SEPARATION_SQL, ["split", "failure"]),
     ("generalization_gap", sql.GENERALIZATION_GAP_SQL, ["metric"]),
+    ("density_curve", sql.DENSITY_CURVE_SQL, ["failure", "point"]),
 ]
 
 
