@@ -205,7 +205,8 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_share:
     keyed = df.withColumn("_key", F.concat_ws("|", *[F.col(k).cast("string") for k in key]))
     parts = []
     for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect():
-        ranked = dense_index(keyed.filter(F.col(label) == r[label]), "_key", seed)
+        # Null-safe, so that rows with a null label form a class of their own and are kept.
+        ranked = dense_index(keyed.filter(F.col(label).eqNullSafe(F.lit(r[label]))), "_key", seed)
         cut = r["c"] - round(r["c"] * test_share)
         parts.append(ranked.withColumn("split", F.when(F.col("idx") < cut, "train").otherwise("holdout"))
                      .drop("idx"))

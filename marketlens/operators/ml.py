@@ -523,7 +523,7 @@ def learning_curve(prepared: DataFrame, sizes: int = 10, seed: int = 42, trees:
         "_key", F.concat_ws("|", "device", F.col("date").cast("string")))
     parts = []
     for r in base.groupBy(LABEL).agg(F.count(F.lit(1)).alias("c")).collect():
-        ranked = dense_index(base.filter(F.col(LABEL) == r[LABEL]), "_key", seed)
+        ranked = dense_index(base.filter(F.col(LABEL).eqNullSafe(F.lit(r[LABEL]))), "_key", seed)
         parts.append(ranked.withColumnRenamed("idx", "_idx").withColumn("_c", F.lit(int(r["c"]))))
     train = parts[0]
     for p in parts[1:]:

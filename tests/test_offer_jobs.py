@@ -86,3 +86,22 @@ def test_offer_summary_matches_sql(spark, duck, data_dir, name, query, key):
 def test_offers_csv_round_trip(spark, duck, data_dir):
     spark_vs_sql(jobs.read_offers(spark, data_dir), duck, "SELECT * FROM offers",
                  ["offer_id", "start_ts", "stock", "remaining", "amount", "quantity", "category"])
+
+
+def test_approx_velocity_quantiles_are_within_rank_error(spark, duck, data_dir):
+    got = jobs.velocity_quantiles_approx(spark, data_dir).toPandas()
+    exact = duck.execute(sql.CLEAN_OFFERS_CTE + """
+        SELECT category, list(gmv_per_hour ORDER BY gmv_per_hour) AS v FROM o
+        WHERE has_sales AND duration_h > 0 AND gmv_per_hour IS NOT NULL AND category IS NOT NULL
+        GROUP BY category""").df()
+    values = {r.category: list(r.v) for r in exact.itertuples()}
+    assert set(got["category"]) == set(values)
+    for r in got.itertuples():
+        v = values[r.category]
+        assert r.n == len(v)
+        slack = len(v) / 10000 + 1
+        for q, p in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            below = sum(x < p for x in v)
+            at_most = sum(x <= p for x in v)
+            assert p in v
+            assert below <= q * len(v) + slack and at_most >= q * len(v) - slack

@@ -94,3 +94,18 @@ def test_v5_and_base_presets_have_no_missing_values_where_promised(spark, data_d
     assert all(v == 0 for v in nulls)
     base = jobs.features_base(spark, data_dir)
     assert len(base.columns) - 12 >= 138
+
+
+def test_stratified_split_keeps_every_row_and_each_class_share(spark):
+    from marketlens.operators.labels import stratified_split
+    # Made-up readings for the test: 40 healthy, 10 failing and one with no label.
+    rows = [(f"d{i}", i % 7, 0) for i in range(40)] + [(f"f{i}", i, 1) for i in range(10)] + [("x", 0, None)]
+    df = spark.createDataFrame(rows, "device string, day int, failure int")
+    out = stratified_split(df, "failure", ["device", "day"], 0.2, seed=7)
+    assert out.count() == df.count()
+    assert out.select("device", "day").distinct().count() == df.count()
+    held = {r.failure: r.c for r in out.filter("split = 'holdout'").groupBy("failure").count()
+            .withColumnRenamed("count", "c").collect()}
+    assert held[0] == 8 and held[1] == 2 and held.get(None, 0) == 0
+    again = stratified_split(df, "failure", ["device", "day"], 0.2, seed=7)
+    assert sorted(out.collect()) == sorted(again.collect())
