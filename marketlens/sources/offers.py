@@ -128,6 +128,10 @@ def ingest_offers(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
     (deduped.filter(F.col("reason").isNotNull())
         .write.mode("errorifexists").parquet(f"{out_dir}/offers_quarantine"))
     clean = with_offer_fields(deduped.filter(F.col("reason").isNull()).drop("reason"))
-    clean.write.mode("errorifexists").partitionBy("start_date").parquet(f"{out_dir}/offers")
+    # Rebalance on the partition column: adaptive execution merges small dates
+    # and splits a busy one across tasks, so each date gets a few files of the
+    # advisory size instead of one file per task and date.
+    (clean.hint("rebalance", "start_date")
+        .write.mode("errorifexists").partitionBy("start_date").parquet(f"{out_dir}/offers"))
     back = spark.read.parquet(f"{out_dir}/offers")
     return back.select(*OFFER_COLUMNS)

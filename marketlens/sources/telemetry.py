@@ -49,5 +49,7 @@ def readings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_telemetry(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the device-day table partitioned by date and return it as read back."""
-    merge_readings(raw).write.mode("errorifexists").partitionBy("date").parquet(f"{out_dir}/telemetry")
+    # Rebalanced on the partition column, as for offers: few files per date, none oversized.
+    (merge_readings(raw).hint("rebalance", "date")
+        .write.mode("errorifexists").partitionBy("date").parquet(f"{out_dir}/telemetry"))
     return spark.read.parquet(f"{out_dir}/telemetry").select(*READING_COLUMNS)

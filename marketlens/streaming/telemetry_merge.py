@@ -86,7 +86,7 @@ def compact(spark: SparkSession, table_dir: str) -> str:
     last = changes.agg(F.max("batch_id")).first()[0]
     merged = current_readings(spark, table_dir)
     path = f"{table_dir}/snapshots/upto={last}"
-    merged.write.mode("overwrite").partitionBy("date").parquet(path)
+    merged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
     spark.createDataFrame([(json.dumps({"path": path, "last_batch": int(last)}),)], "v string") \
         .coalesce(1).write.mode("overwrite").text(f"{table_dir}/snapshot_meta")
     return path
