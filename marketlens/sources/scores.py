@@ -19,8 +19,9 @@ def read_risk_scores(spark: SparkSession, path: str) -> DataFrame:
 def current_scores(scores: DataFrame) -> DataFrame:
     """The latest ``scored_at`` row per (device, date); a null score is kept.
 
-    ``max_by`` runs as a hash aggregate with map-side combine, so a key that was
-    re-scored many times never materialises as a group.
+    ``max_by`` has a map-side partial step (a sort aggregate, since the kept
+    value is a struct), so a key that was re-scored many times sends at most one
+    row per map task into the shuffle and never materialises as a group.
     """
     latest = scores.groupBy("device", "date").agg(
         F.max_by(F.struct("score", "model_version", "scored_at"), F.col("scored_at")).alias("r"))
