@@ -105,3 +105,20 @@ def test_approx_velocity_quantiles_are_within_rank_error(spark, duck, data_dir):
             at_most = sum(x <= p for x in v)
             assert p in v
             assert below <= q * len(v) + slack and at_most >= q * len(v) - slack
+
+
+def test_offer_report_sections_equal_their_queries(spark, data_dir):
+    report = jobs.offer_report(spark, data_dir).cache()
+    sections = {r.section for r in report.select("section").distinct().collect()}
+    assert len(sections) == 14
+    for name, key in (("hourly_performance", "start_hour"), ("vertical_performance", "vertical"),
+                      ("stock_performance", "stock_bucket")):
+        want = getattr(jobs, name)(spark, data_dir).toPandas()
+        got = {(r.key, r.metric): r.value for r in report.filter(report.section == name).collect()}
+        for row in want.itertuples(index=False):
+            for metric in ("n", "conv", "gmv"):
+                value = getattr(row, metric)
+                k = str(getattr(row, key))
+                assert (k, metric) in got
+                assert got[(k, metric)] == pytest.approx(float(value), rel=1e-9, nan_ok=True)
+    report.unpersist()
