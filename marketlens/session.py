@@ -49,8 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting is
-    always respected. Only a session without it (a test or a laptop run) gets a
-    fresh local folder.
+    always respected. Only a local session without it (a test or a laptop run)
+    gets a fresh local folder; a cluster session without it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -61,6 +61,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach (for example on HDFS "
+                         "or object storage); a machine-local folder cannot hold checkpoints on a cluster")
     local = tempfile.mkdtemp(prefix="marketlens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
