@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import safe_div
 from marketlens.operators.features import device_window
+from marketlens.operators.quantiles import exact_quantiles
 from marketlens.sources.schemas import ATTRIBUTES
 
 
@@ -148,9 +149,12 @@ def train_scaling_stats(readings: DataFrame, ratio: float = 0.8, attributes: Seq
         [], list(attributes), "attribute", "value")
     if approx:
         q = F.percentile_approx("value", F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)), 10000)
+        per = long.groupBy("attribute").agg(q.alias("q"))
     else:
-        q = F.percentile("value", F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)))
-    per = long.groupBy("attribute").agg(q.alias("q"))
+        # Exact quantiles that never gather one counter's values in one task.
+        names = readings.sparkSession.createDataFrame([(a,) for a in attributes], "attribute string")
+        found = exact_quantiles(long, "value", [0.5, 0.25, 0.75], ["attribute"]).drop("n")
+        per = names.join(F.broadcast(found), "attribute", "left")  # one row per counter
     iqr = F.col("q")[2] - F.col("q")[1]
     return per.select("attribute", F.coalesce(F.col("q")[0], F.lit(0.0)).cast("double").alias("median"),
                       F.col("q")[1].cast("double").alias("q25"), F.col("q")[2].cast("double").alias("q75"),

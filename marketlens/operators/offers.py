@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.exprs import (
     INF, bucket, count_true, is_true, rate, safe_corr, safe_div, sum0, sum0_double,
 )
+from marketlens.operators.quantiles import exact_quantiles
 
 # ---------------------------------------------------------------------------
 # Measure registry
@@ -277,6 +278,21 @@ def problem_categories(offers: DataFrame, min_offers: int = 50, max_conv: float
     return per_cat.filter((F.col("n") >= min_offers) & (F.col("conv") < max_conv))
 
 
+def one_row_quantiles(df: DataFrame, value: Column, probs: Sequence[float], approx: bool = False) -> DataFrame:
+    """One row with ``q``, the quantiles of ``value`` at ``probs`` (nulls when there is no value).
+
+    Exact quantiles come from ``exact_quantiles``, which never holds the whole
+    column in one task; ``approx`` uses ``percentile_approx`` in one pass.
+    """
+    vals = df.select(value.cast("double").alias("_x"))
+    if approx:
+        q = F.percentile_approx("_x", F.array(*[F.lit(float(p)) for p in probs]), 10000)
+        return vals.agg(q.cast("array<double>").alias("q"))
+    spine = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    found = exact_quantiles(vals, "_x", probs).select(F.lit(1).alias("_one"), "q")
+    return spine.join(found, "_one", "left").select("q")
+
+
 def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach a one-row statistics frame to every row (broadcast, one row by construction)."""
     return df.crossJoin(F.broadcast(one_row))
@@ -365,9 +381,7 @@ def shipping_gap_by_category(offers: DataFrame, min_n: int = 20) -> DataFrame:
 
 def low_ticket_subsidy(offers: DataFrame, q: float = 0.25, approx: bool = False) -> DataFrame:
     """Free shipping given to sold offers whose ticket is at or below the q-quantile."""
-    t = _sold_ticket()
-    cut = F.percentile_approx(t, q, 10000) if approx else F.percentile(t, q)
-    cutoff = offers.agg(cut.cast("double").alias("cutoff"))
+    cutoff = one_row_quantiles(offers, _sold_ticket(), [q], approx).select(F.col("q")[0].alias("cutoff"))
     with_cut = _attach_one_row(offers, cutoff)
     chosen = F.col("has_sales") & F.col("free_shipping") & is_true(F.col("avg_ticket") <= F.col("cutoff"))
     agg = with_cut.agg(
@@ -507,13 +521,12 @@ def velocity_stats(offers: DataFrame, approx: bool = False) -> DataFrame:
     base = _velocity_base(offers).select(
         (F.col("amount") / F.col("duration_h")).alias("gph"),
         (F.col("units") / F.col("duration_h")).alias("uph"))
-    q = (lambda c, p: F.percentile_approx(c, p, 10000)) if approx else (lambda c, p: F.percentile(c, p))
-    return base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("gph").alias("gph_mean"), q("gph", 0.5).cast("double").alias("gph_median"),
-        q("gph", 0.1).cast("double").alias("gph_p10"), q("gph", 0.9).cast("double").alias("gph_p90"),
-        F.avg("uph").alias("uph_mean"), q("uph", 0.5).cast("double").alias("uph_median"),
-    )
+    means = base.agg(F.count(F.lit(1)).alias("n"), F.avg("gph").alias("gph_mean"), F.avg("uph").alias("uph_mean"))
+    gq = one_row_quantiles(base, F.col("gph"), [0.5, 0.1, 0.9], approx).withColumnRenamed("q", "gq")
+    uq = one_row_quantiles(base, F.col("uph"), [0.5], approx).withColumnRenamed("q", "uq")
+    both = _attach_one_row(_attach_one_row(means, gq), uq)
+    return both.select("n", "gph_mean", F.col("gq")[0].alias("gph_median"), F.col("gq")[1].alias("gph_p10"),
+                       F.col("gq")[2].alias("gph_p90"), "uph_mean", F.col("uq")[0].alias("uph_median"))
 
 
 def velocity_tails(offers: DataFrame, p: float = 0.1, side: str = "top", approx: bool = False) -> DataFrame:
@@ -522,8 +535,7 @@ def velocity_tails(offers: DataFrame, p: float = 0.1, side: str = "top", approx:
         raise ValueError("side must be 'top' or 'bottom'")
     base = _velocity_base(offers).filter(F.col("gmv_per_hour").isNotNull())
     level = 1 - p if side == "top" else p
-    cut = F.percentile_approx("gmv_per_hour", level, 10000) if approx else F.percentile("gmv_per_hour", level)
-    cutoff = base.agg(cut.cast("double").alias("cut"))
+    cutoff = one_row_quantiles(base, F.col("gmv_per_hour"), [level], approx).select(F.col("q")[0].alias("cut"))
     both = _attach_one_row(base, cutoff)
     keep = F.col("gmv_per_hour") >= F.col("cut") if side == "top" else F.col("gmv_per_hour") <= F.col("cut")
     return both.filter(keep).select("offer_id", "category", "gmv_per_hour", "amount", "duration_h")
@@ -655,11 +667,11 @@ def keyword_cohort(offers: DataFrame, pattern: str = "BABY") -> DataFrame:
 
 def productivity(offers: DataFrame, approx: bool = False) -> DataFrame:
     sold_amount = F.when(F.col("has_sales"), F.col("amount"))
-    med = F.percentile_approx(sold_amount, 0.5, 10000) if approx else F.median(sold_amount)
-    a = offers.agg(
+    med = one_row_quantiles(offers, sold_amount, [0.5], approx).select(F.col("q")[0].alias("median_gmv"))
+    a = _attach_one_row(offers.agg(
         sum0_double(sold_amount).alias("sold_gmv"), F.avg(sold_amount).alias("mean_gmv"),
-        med.cast("double").alias("median_gmv"), F.count_if(~F.col("has_sales")).alias("zombies"),
-    )
+        F.count_if(~F.col("has_sales")).alias("zombies"),
+    ), med)
     potential = F.col("zombies") * F.col("mean_gmv")
     uplift = F.lit(100.0) * safe_div(potential, F.col("sold_gmv"))
     level = F.when(uplift > 50, "high").when(uplift > 20, "moderate").otherwise("low")

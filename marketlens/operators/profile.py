@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.exprs import safe_corr, safe_div
+from marketlens.operators.quantiles import exact_quantiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -50,11 +51,18 @@ def describe_columns(df: DataFrame, table_name: str, columns: Sequence[str] | No
     cols = list(columns or numeric_columns(df))
     vals = [F.when(~_is_missing(df, c), F.col(f"`{c}`").cast("double")).alias(c) for c in cols]
     long = df.select(*vals).unpivot([], cols, "column_name", "v")
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx("v", qs, 10000) if approx else F.percentile("v", qs)
     per = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), q.alias("q"), F.max("v").alias("max"), F.count_if(F.col("v") == 0).alias("zeros"))
+        F.min("v").alias("min"), F.max("v").alias("max"), F.count_if(F.col("v") == 0).alias("zeros"))
+    if approx:
+        quart = long.groupBy("column_name").agg(
+            F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).alias("q"))
+    else:
+        # Each column is one group holding all its values: exact quantiles are
+        # found without gathering a column in one task.
+        quart = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["column_name"]).drop("n")
+    # One row per column on each side.
+    per = per.join(F.broadcast(quart), "column_name", "left")
     zero_pct = F.lit(100.0) * safe_div(F.col("zeros"), F.col("count"))
     return per.select(F.lit(table_name).alias("table_name"), "column_name", "count", "mean", "std", "min",
                       F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("median"),
@@ -188,10 +196,13 @@ def box_stats(df: DataFrame, column: str, by: str, approx: bool = False) -> Data
     """Quartiles and 1.5 IQR whiskers per group: whiskers are the most extreme values inside the fences."""
     x = F.col(column).cast("double")
     vals = df.select(F.col(by).alias("_g"), x.alias("_x")).filter(F.col("_x").isNotNull() & F.col("_g").isNotNull())
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx("_x", qs, 10000) if approx else F.percentile("_x", qs)
-    stats = vals.groupBy("_g").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).select(
-        "_g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    if approx:
+        qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        stats = vals.groupBy("_g").agg(F.percentile_approx("_x", qs, 10000).alias("q"), F.count(F.lit(1)).alias("n"))
+    else:
+        stats = exact_quantiles(vals, "_x", [0.25, 0.5, 0.75], ["_g"])
+    stats = stats.select("_g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                         F.col("q")[2].alias("q3"))
     stats = stats.withColumn("iqr", F.col("q3") - F.col("q1"))
     # One stats row per group is joined back; the optimizer broadcasts it while it is small.
     fenced = vals.join(stats.select("_g", "q1", "q3", "iqr"), "_g")

@@ -276,7 +276,7 @@ def ticket_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and whiskers of the average ticket of sold offers per vertical, trimmed at the 99th percentile."""
     from marketlens.operators.profile import box_stats
     clean = offers_from_dir(spark, data_dir).filter(F.col("has_sales") & F.col("avg_ticket").isNotNull())
-    p99 = clean.agg(F.percentile("avg_ticket", 0.99).alias("p99"))
+    p99 = ops.one_row_quantiles(clean, F.col("avg_ticket"), [0.99]).select(F.col("q")[0].alias("p99"))
     trimmed = clean.crossJoin(F.broadcast(p99)).filter(F.col("avg_ticket") <= F.col("p99"))
     return box_stats(trimmed, "avg_ticket", "vertical")
 
