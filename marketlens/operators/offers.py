@@ -522,9 +522,18 @@ def velocity_stats(offers: DataFrame, approx: bool = False) -> DataFrame:
         (F.col("amount") / F.col("duration_h")).alias("gph"),
         (F.col("units") / F.col("duration_h")).alias("uph"))
     means = base.agg(F.count(F.lit(1)).alias("n"), F.avg("gph").alias("gph_mean"), F.avg("uph").alias("uph_mean"))
-    gq = one_row_quantiles(base, F.col("gph"), [0.5, 0.1, 0.9], approx).withColumnRenamed("q", "gq")
-    uq = one_row_quantiles(base, F.col("uph"), [0.5], approx).withColumnRenamed("q", "uq")
-    both = _attach_one_row(_attach_one_row(means, gq), uq)
+    probs = [0.5, 0.1, 0.9]
+    if approx:
+        arr = F.array(*[F.lit(p) for p in probs])
+        qs = base.agg(F.percentile_approx("gph", arr, 10000).cast("array<double>").alias("gq"),
+                      F.percentile_approx("uph", arr, 10000).cast("array<double>").alias("uq"))
+    else:
+        # Both columns in one pass: each becomes a group of the exact quantile search.
+        long = base.unpivot([], ["gph", "uph"], "metric", "v")
+        found = exact_quantiles(long, "v", probs, ["metric"])
+        qs = found.agg(F.max(F.when(F.col("metric") == "gph", F.col("q"))).alias("gq"),
+                       F.max(F.when(F.col("metric") == "uph", F.col("q"))).alias("uq"))
+    both = _attach_one_row(means, qs)
     return both.select("n", "gph_mean", F.col("gq")[0].alias("gph_median"), F.col("gq")[1].alias("gph_p10"),
                        F.col("gq")[2].alias("gph_p90"), "uph_mean", F.col("uq")[0].alias("uph_median"))
 

@@ -6,7 +6,8 @@ median) has billions of distinct values. ``exact_quantiles`` returns the same
 numbers with work spread over the cluster:
 
 1. Ties are collapsed to (group, value, count) by a combining aggregate, so a
-   hot value is one row.
+   hot value is one row. When no group has more than ``exact_below`` distinct
+   values, each group is ranked with one window and steps 2-3 are skipped.
 2. For each wanted rank, values of its group are counted into equal-width bins
    between the current bounds; a running sum over the bins (at most ``bins``
    rows per rank) finds the bin holding the rank. While that bin still holds
@@ -40,11 +41,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
     probs = [float(p) for p in probs]
     x = F.col(value).cast("double")
     vals = df.select(*keys, x.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    # Cached for the passes below; its lineage is one scan and one aggregate, so a
+    # lost block is recomputed cheaply.
+    distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).cache()
 
-    stats = distinct.groupBy(*keys).agg(F.sum("_c").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    stats = distinct.groupBy(*keys).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("_d"),
+                                        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
     ranks = F.array_distinct(F.array(*[F.floor(p).cast("long") for p in pos], *[F.ceil(p).cast("long") for p in pos]))
+    largest = stats.agg(F.max("_d")).first()[0]
+    if largest is not None and largest <= exact_below:
+        return _interpolate(stats, _rank_small_groups(distinct, keys, ranks), keys, pos)
     targets = stats.select(*keys, "_lo", "_hi", F.explode(ranks).alias("_r"))
     state = targets.select(*keys, "_r", F.col("_lo").alias("_a"), F.col("_hi").alias("_b"),
                            F.lit(0).cast("long").alias("_below"))
@@ -78,6 +85,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
 
     if found is None:  # no group has a value
         return stats.select(*keys, "n", F.array(*[F.lit(None).cast("double") for _ in probs]).alias("q"))
+    return _interpolate(stats, found, keys, pos)
+
+
+def _rank_small_groups(distinct: DataFrame, keys: list[str], ranks) -> DataFrame:
+    """(keys, _r, _val) by one window per group, for groups of at most ``exact_below`` distinct values."""
+    group = Window.partitionBy(*keys)
+    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = distinct.select(*keys, "_v", "_c", F.sum("_c").over(group).alias("n"),
+                             F.sum("_c").over(upto).alias("_upto"))
+    hits = F.filter(ranks, lambda r: (F.col("_upto") - F.col("_c") <= r) & (r < F.col("_upto")))
+    return ranked.select(*keys, F.col("_v").alias("_val"), F.explode(hits).alias("_r"))
+
+
+def _interpolate(stats: DataFrame, found: DataFrame, keys: list[str], pos) -> DataFrame:
+    """Per group: n and the linear interpolation between the values at the two closest ranks."""
     # At most 2 * len(probs) ranks per group, so the map per group is small.
     values = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_val"))).alias("_m"))
     out = _join_on(stats.select(*keys, "n"), values, keys, False)

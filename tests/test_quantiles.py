@@ -55,3 +55,10 @@ def test_global_quantiles_equal_spark_percentile(spark):
 def test_no_values_gives_no_rows(spark):
     df = spark.createDataFrame([("a", None)], "g string, x double")
     assert exact_quantiles(df, "x", [0.5], ["g"]).count() == 0
+
+
+def test_global_quantiles_take_the_small_group_path_when_values_are_few(spark):
+    df = _frame(spark)
+    want = _expected(df, [])
+    got = _got(df, [])
+    assert got[()][1] == pytest.approx(want[()][1], rel=1e-12, abs=1e-12)
