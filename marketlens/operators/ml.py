@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import evaluation as ev
 from marketlens.operators.features import failure_features_final, final_feature_columns
 from marketlens.operators.labels import forward_failure_label, temporal_split
+from marketlens.operators.quantiles import exact_quantiles
 
 LABEL = "label"
 FEATURES = "features"
@@ -81,13 +82,26 @@ class Preprocessor:
     scales: dict[str, float]
 
     @staticmethod
-    def fit(train: DataFrame, features: list[str], accuracy: int = 10000) -> Preprocessor:
-        qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(c) for c in features]).first()
+    def fit(train: DataFrame, features: list[str], approx: bool = False, accuracy: int = 10000) -> Preprocessor:
+        """Training quartiles of each input, with +-inf treated as missing as at scoring time.
+
+        Exact quartiles by default (one distributed search over all inputs at
+        once); ``approx`` uses ``percentile_approx`` in one pass.
+        """
+        finite = [F.when(F.abs(F.col(c).cast("double")) != float("inf"), F.col(c).cast("double")).alias(c)
+                  for c in features]
+        vals = train.select(*finite)
+        if approx:
+            qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+            row = vals.agg(*[F.percentile_approx(c, qs, accuracy).alias(c) for c in features]).first()
+            found = {c: row[c] for c in features}
+        else:
+            long = vals.unpivot([], list(features), "feature", "v")
+            found = {r.feature: r.q for r in exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["feature"]).collect()}
         medians, scales = {}, {}
         for c in features:
-            q = row[c]
-            if q is None:
+            q = found.get(c)
+            if q is None or q[1] is None:
                 medians[c], scales[c] = 0.0, 1.0
                 continue
             q25, q50, q75 = (float(x) for x in q)

@@ -101,3 +101,16 @@ def test_adasyn_adds_nothing_when_no_minority_row_has_a_majority_neighbour(spark
     df = spark.createDataFrame(data, "row_id string, label int, x array<double>")
     out = ml.adasyn(df, ratio=0.5, k=5)
     assert out.count() == df.count()
+
+
+def test_preprocessor_fits_exact_quartiles_without_infinities(spark):
+    # Made-up values for the test: an infinite and a missing reading among ordinary ones.
+    vals = [1.0, 2.0, 3.0, 4.0, 100.0, float("inf"), float("-inf"), None]
+    df = spark.createDataFrame([(v, 5.0) for v in vals], "a double, b double")
+    pre = ml.Preprocessor.fit(df, ["a", "b"])
+    finite = np.array([1.0, 2.0, 3.0, 4.0, 100.0])
+    assert pre.medians["a"] == pytest.approx(float(np.quantile(finite, 0.5)))
+    assert pre.scales["a"] == pytest.approx(float(np.quantile(finite, 0.75) - np.quantile(finite, 0.25)))
+    assert pre.medians["b"] == 5.0 and pre.scales["b"] == 1.0
+    approx = ml.Preprocessor.fit(df, ["a", "b"], approx=True)
+    assert np.isfinite(approx.medians["a"])
