@@ -7,7 +7,9 @@ similarity 0.8 shares no bucket once in some seven million cases. The MinHash
 values are also folded into an odd sketch, a bitmap that keeps for each position
 the parity of the values that fall there. The number of positions in which two
 sketches differ estimates a high similarity closely, so most chance candidates
-go before any set is read. Links are confirmed on the full sets.
+go before any set is read. A second bitmap holds the parities of the whole set:
+it differs in at most as many positions as the sets differ in shingles, so it
+rules out pairs without error. Links are confirmed on the full sets.
 
 A bucket of m similar texts doesn't yield all its pairs. First every member is
 compared with the bucket's smallest id only. Then just those pairs of a bucket
@@ -31,12 +33,14 @@ from marketlens.llm.tables import read_table, written
 from marketlens.llm.words import TextBlock, Words, lower_ascii, mix, split_words, text_blocks
 
 BANDS, BAND_ROWS = 40, 5
-SKETCH_WORDS = 8  # of 64 bits
+SKETCH_WORDS, PARITY_WORDS = 8, 16  # of 64 bits
 
 _RANDOM = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _RANDOM.integers(0, 2 ** 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2 ** 32, BANDS * BAND_ROWS, dtype=np.uint32)
 
+BITMAPS = [*(f"odd{i}" for i in range(SKETCH_WORDS)), *(f"parity{i}" for i in range(PARITY_WORDS))]
+
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of ``size``-word windows, by text and value, and where each text's hashes begin.
@@ -77,9 +81,15 @@ def minhash(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Parity bitmap of each row of MinHash values, as 64-bit integers."""
     n, k = samples.shape
-    bits = 64 * SKETCH_WORDS
-    place = mix(samples.astype(np.uint64) + (np.arange(k, dtype=np.uint64) << np.uint64(32))) % np.uint64(bits)
-    odd = np.bincount((place.astype(np.int64) + np.arange(n)[:, None] * bits).ravel(), minlength=n * bits) & 1
+    each = samples.astype(np.uint64) + (np.arange(k, dtype=np.uint64) << np.uint64(32))
+    return parities(each.ravel(), np.arange(0, n * k + 1, k), SKETCH_WORDS)
+
+
+def parities(values: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """For each text, the parity of the number of its values that fall on each of ``64 * words`` positions."""
+    n, bits = len(bounds) - 1, 64 * words
+    place = (mix(values) % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(n) * bits, np.diff(bounds))
+    odd = np.bincount(place, minlength=n * bits) & 1
     return np.packbits(odd.astype(np.uint8).reshape(n, bits), axis=1).view(np.int64)
 
 
@@ -93,7 +103,7 @@ def most_odd_bits(similarity: float) -> int:
 
 
 def document_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit fingerprint of the set, its band buckets and its odd sketch."""
+    """doc_id, n_shingles, a 128-bit fingerprint of the set, its band buckets, its odd sketch and its parities."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
@@ -105,18 +115,18 @@ def document_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(s)), dtype=np.uint64)))
                         for s in (1, 2)]
                 offsets = np.arange(0, BANDS * block.n_texts + 1, BANDS, dtype=np.int32)
-                sketch = odd_sketch(samples)
+                bitmaps = np.concatenate((odd_sketch(samples), parities(values, bounds, PARITY_WORDS)), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.n_texts), pa.array(np.diff(bounds)),
                      *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(bucket.ravel().view(np.int64))),
-                     *(pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH_WORDS))],
+                     *(pa.array(np.ascontiguousarray(column)) for column in bitmaps.T)],
                     names=names)
 
     schema = T.StructType([docs.select("doc_id").schema[0],
                            *(T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")),
                            T.StructField("buckets", T.ArrayType(T.LongType())),
-                           *(T.StructField(f"odd{i}", T.LongType()) for i in range(SKETCH_WORDS))])
+                           *(T.StructField(c, T.LongType()) for c in BITMAPS)])
     names = schema.names
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
@@ -136,9 +146,12 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(collect, "id long, shingles array<int>")
 
 
-def _odd_bits(a: str, b: str) -> Column:
-    differing = [F.bit_count(F.col(f"{a}.odd{i}").bitwiseXOR(F.col(f"{b}.odd{i}"))) for i in range(SKETCH_WORDS)]
-    return sum(differing[1:], differing[0])
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps of two joined rows allow a similarity of ``percent``."""
+    differing = [F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITMAPS]
+    sketch, sets = (sum(part[1:], part[0]) for part in (differing[:SKETCH_WORDS], differing[SKETCH_WORDS:]))
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (sketch <= most_odd_bits(percent / 100)) & (sets * (100 + percent) <= both * (100 - percent))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,19 +174,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     signed = written(document_signatures(docs, shingle_words), "signatures")
     fingerprint = ["set_a", "set_b", "n_shingles"]
     classes = written(signed.filter("n_shingles > 0").groupBy(*fingerprint).agg(F.min("doc_id").alias("first")), "set-classes")
-    odd = [f"odd{i}" for i in range(SKETCH_WORDS)]
     firsts = written(signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id")
-                     .select(F.col("doc_id").alias("id"), "buckets", *odd), "class-signatures")
-    sketches = firsts.select("id", *odd)
+                     .select(F.col("doc_id").alias("id"), "n_shingles", "buckets", *BITMAPS), "class-signatures")
+    sketches = firsts.select("id", "n_shingles", *BITMAPS)
 
     member = firsts.select("id", F.explode("buckets").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = written(member.join(written(shared, "shared-buckets"), "bucket"), "bucket-members")
-    limit = most_odd_bits(percent / 100)
 
     def close(pairs: DataFrame) -> DataFrame:
         return (pairs.join(sketches.alias("y"), F.col("b") == F.col("y.id")).join(
-            sketches.alias("x"), (F.col("a") == F.col("x.id")) & (_odd_bits("x", "y") <= limit)).select("a", "b"))
+            sketches.alias("x"), (F.col("a") == F.col("x.id")) & _may_link("x", "y", percent)).select("a", "b"))
 
     needed = members.select(F.col("id").alias("doc_id")).distinct()
     sets = written(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), shingle_words), "sets")
@@ -187,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     open_members = written(placed.join(mixed.select("bucket"), "bucket").join(sketches, "id"), "open-members")
     x, y = open_members.filter("id <> hub").alias("x"), open_members.filter("id <> hub").alias("y")
     across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
-                     & (F.col("x.component") != F.col("y.component")) & (_odd_bits("x", "y") <= limit))
+                     & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     more = written(_confirmed(across, sets, percent), "cross-links")
     if not more.isEmpty():
