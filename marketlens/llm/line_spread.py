@@ -63,7 +63,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
                 .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_remove")))
     kept = F.array_join(F.filter(cut, lambda line: ~((F.length(F.trim(line)) >= MIN_LINE_CHARS)
                                                      & F.array_contains("_remove", line_key(line)))), "\n")
-    joined = docs.join(written(affected, "affected-documents"), F.col("doc_id") == F.col("_doc"), "left")
+    # The affected documents grow with the corpus, so they are joined by a shuffle at every size.
+    joined = docs.hint("merge").join(written(affected, "affected-documents"), F.col("doc_id") == F.col("_doc"), "left")
     text = F.when(F.col("_remove").isNull() | (F.length("_kept") < (1 - MAX_LOST_SHARE) * F.length("text")),
                   F.col("text")).otherwise(F.col("_kept"))
     return (joined.withColumn("_kept", F.when(F.col("_remove").isNotNull(), kept))
