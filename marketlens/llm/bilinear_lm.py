@@ -35,7 +35,7 @@ COMMON_WORDS = 1 << 18
 DIMENSIONS = 24
 NOISE_WORDS = 256
 ROUNDS = 2
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
 SMOOTHING = 0.1
 AVERAGING_TASKS = 16
 

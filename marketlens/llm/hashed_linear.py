@@ -82,7 +82,7 @@ def fit_linear(groups_of_blocks: list[list[FeatureGroup]], targets: np.ndarray,
             values.append((counts / sizes[keys >> bits]).astype(np.float32))
         first += len(groups[0].starts)
     row, col, value = np.concatenate(rows), np.concatenate(ids), np.concatenate(values)
-    held_out = np.arange(n) % 5 == 4
+    held_out = np.random.default_rng(3).permutation(n) % 5 == 4
     use = np.where(held_out, 0.0, 1.0 / max(1, (~held_out).sum()))
     w, m, v = np.zeros(1 << bits), np.zeros(1 << bits), np.zeros(1 << bits)
     b, bm, bv = model.bias, 0.0, 0.0
