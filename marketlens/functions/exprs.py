@@ -65,8 +65,9 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     x, y = col(x).cast("double"), col(y).cast("double")
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
-    return F.when((sx > 0) & (sy > 0), F.covar_samp(xs, ys) / (sx * sy))
+    # Minimum and maximum tell a constant side exactly; a deviation merged from parts can be a little over 0.
+    varied = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(varied, F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys)))
 
 
 def bucket(value: str | Column, edges: Sequence[float], labels: Sequence[str],

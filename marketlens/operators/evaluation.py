@@ -244,8 +244,13 @@ def window_marks(readings: DataFrame, n: int = 30) -> DataFrame:
 
 def failure_window_evaluation(readings_scores: DataFrame, h: float = 0.85, n: int = 30,
                               cm: float = COST_MAINTENANCE, cf: float = COST_FAILURE) -> DataFrame:
-    """Window-based detection quality at one threshold (one row)."""
-    return window_threshold_sweep(readings_scores, [round(h * 100)], n, cm, cf).drop("threshold")
+    """Window-based detection quality at exactly the threshold ``h`` (one row)."""
+    fail, at = F.col("failure") == 1, F.lit(float(h))
+    counts = window_marks(readings_scores, n).agg(
+        F.count_if(fail & (F.col("window_max_score") >= at)).alias("tp"),
+        F.count_if((F.coalesce("covered", F.lit(0)) == 0) & (F.col("score") >= at)).alias("fp"),
+        F.count_if(fail).alias("failures"), F.count(F.lit(1)).alias("readings"))
+    return _detection_quality(counts, cm, cf)
 
 
 def window_threshold_sweep(readings_scores: DataFrame, thresholds_hundredths: Sequence[int] | None = None,
@@ -278,15 +283,19 @@ def window_threshold_sweep(readings_scores: DataFrame, thresholds_hundredths: Se
     per = (ks.join(tp, "h", "left").join(fp, "h", "left").crossJoin(F.broadcast(total))
            .select("h", F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"),
                    F.coalesce("fp", F.lit(0)).cast("bigint").alias("fp"), "readings", "failures"))
-    per = per.select("h", "tp", "fp", (F.col("failures") - F.col("tp")).cast("bigint").alias("fn"),
-                     (F.col("readings") - F.col("failures") - F.col("fp")).cast("bigint").alias("tn"),
-                     "failures")
+    return _detection_quality(per, cm, cf, (F.col("h") / F.lit(100.0)).alias("threshold"))
+
+
+def _detection_quality(counts: DataFrame, cm: float, cf: float, *first: Column) -> DataFrame:
+    """Confusion counts, precision, recall, F1, cost and savings from tp, fp, failures and readings."""
+    per = counts.select("*", (F.col("failures") - F.col("tp")).cast("bigint").alias("fn"),
+                        (F.col("readings") - F.col("failures") - F.col("fp")).cast("bigint").alias("tn"))
     tp_, fp_, fn_ = F.col("tp"), F.col("fp"), F.col("fn")
     precision = _ratio0(tp_, tp_ + fp_)
     recall = _ratio0(tp_, tp_ + fn_)
     cost = ((tp_ + fp_) * F.lit(cm) + fn_ * F.lit(cf)).cast("double")
     return per.select(
-        (F.col("h") / F.lit(100.0)).alias("threshold"), "tp", "fp", "fn", "tn",
+        *first, "tp", "fp", "fn", "tn",
         precision.alias("precision"), recall.alias("recall"),
         _ratio0(2 * precision * recall, precision + recall).alias("f1"), cost.alias("cost"),
         (F.col("failures") * F.lit(cf) - cost).cast("double").alias("savings"))

@@ -667,11 +667,15 @@ def cohort_comparison(offers: DataFrame, cohort_domains: DataFrame, cohort: str
 
 
 def keyword_cohort(offers: DataFrame, pattern: str = "BABY") -> DataFrame:
-    """Categories containing ``pattern`` (case-sensitive), each and all together."""
+    """Categories containing ``pattern`` (case-sensitive), each and all together.
+
+    The row for all of them has a null category and is there, with n = 0, also when nothing matches.
+    """
     matched = offers.filter(F.col("category").contains(pattern))
-    return (matched.rollup("category")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg((~F.col("has_sales")).cast("int")).alias("zombie_rate"),
-                 *measures("conv", "gmv", "ticket")))
+    found = [F.count(F.lit(1)).alias("n"), F.avg((~F.col("has_sales")).cast("int")).alias("zombie_rate"),
+             *measures("conv", "gmv", "ticket")]
+    together = matched.agg(*found).select(F.lit(None).cast("string").alias("category"), "*")
+    return matched.groupBy("category").agg(*found).unionByName(together)
 
 
 def productivity(offers: DataFrame, approx: bool = False) -> DataFrame:

@@ -3,21 +3,20 @@
 Spark's exact ``percentile`` merges a map of every distinct value of a group in
 one task, which does not hold when a group (or the whole table, for a global
 median) has billions of distinct values. ``exact_quantiles`` returns the same
-numbers with work spread over the cluster:
+numbers in one way at every size:
 
 1. Ties are collapsed to (group, value, count) by a combining aggregate, so a
-   hot value is one row. When no group has more than ``exact_below`` distinct
-   values, each group is ranked with one window and steps 2-3 are skipped.
-2. For each wanted rank, values of its group are counted into equal-width bins
-   between the current bounds; a running sum over the bins (at most ``bins``
-   rows per rank) finds the bin holding the rank. While that bin still holds
-   more than ``exact_below`` distinct values, its bounds become the next
-   search range and the pass repeats.
-3. The bin that holds the rank is small and is ranked exactly with a window.
+   hot value is one row.
+2. These rows are range-partitioned by group and value, so a large group spans
+   many partitions and a partition holds a bounded stretch of values in order.
+3. Counts per group and partition, summed in order, say how many values lie
+   before each partition. Within a partition, a running count then finds the
+   values at the wanted ranks.
 
 The result interpolates linearly between the two closest ranks, as
 ``percentile`` does: position ``p * (n - 1)``, 0-based. NULL and NaN values are
-ignored; a group with no values has no row.
+ignored, infinities count as the lowest and highest values; a group with no
+values has no row.
 """
 
 from __future__ import annotations
@@ -27,109 +26,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BINS = 1 << 14
-EXACT_BELOW = 200_000
-# Targets (groups x ranks) up to this many rows are broadcast into the value scan.
-BROADCAST_TARGETS = 1_000_000
-MAX_PASSES = 12
 
-
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
-                    bins: int = DEFAULT_BINS, exact_below: int = EXACT_BELOW) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values) and ``q``, the exact quantiles at ``probs`` in order."""
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    x = F.col(value).cast("double")
-    vals = df.select(*keys, x.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    # Cached for the passes below; its lineage is one scan and one aggregate, so a
-    # lost block is recomputed cheaply.
-    distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).cache()
-
-    stats = distinct.groupBy(*keys).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("_d"),
-                                        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    ranks = F.array_distinct(F.array(*[F.floor(p).cast("long") for p in pos], *[F.ceil(p).cast("long") for p in pos]))
-    largest = stats.agg(F.max("_d")).first()[0]
-    if largest is not None and largest <= exact_below:
-        return _interpolate(stats, _rank_small_groups(distinct, keys, ranks), keys, pos)
-    targets = stats.select(*keys, "_lo", "_hi", F.explode(ranks).alias("_r"))
-    state = targets.select(*keys, "_r", F.col("_lo").alias("_a"), F.col("_hi").alias("_b"),
-                           F.lit(0).cast("long").alias("_below"))
-
-    found = None
-    for _ in range(MAX_PASSES):
-        n_active = state.count()
-        if n_active == 0:
-            break
-        small_side = n_active <= BROADCAST_TARGETS
-        inside = _join_on(distinct, state, keys, small_side)
-        inside = inside.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-        width = (F.col("_b") - F.col("_a")) / F.lit(bins)
-        b = F.when(F.col("_b") > F.col("_a"),
-                   F.least(F.floor((F.col("_v") - F.col("_a")) / width), F.lit(bins - 1))).otherwise(F.lit(0))
-        hist = inside.groupBy(*keys, "_r", "_below", b.cast("int").alias("_bin")).agg(
-            F.sum("_c").alias("c"), F.count(F.lit(1)).alias("d"), F.min("_v").alias("vmin"), F.max("_v").alias("vmax"))
-        w = Window.partitionBy(*keys, "_r").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("_before", F.col("_below") + F.coalesce(F.sum("c").over(w), F.lit(0)))
-        chosen = hist.filter((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("c")))
-        chosen = chosen.checkpoint(eager=True)
-        single = chosen.filter(F.col("vmin") == F.col("vmax")).select(*keys, "_r", F.col("vmin").alias("_val"))
-        small = chosen.filter((F.col("vmin") < F.col("vmax")) & (F.col("d") <= exact_below))
-        state = chosen.filter((F.col("vmin") < F.col("vmax")) & (F.col("d") > exact_below)).select(
-            *keys, "_r", F.col("vmin").alias("_a"), F.col("vmax").alias("_b"), F.col("_before").alias("_below"))
-        resolved = _rank_within(distinct, small, keys, small_side).unionByName(single)
-        found = resolved if found is None else found.unionByName(resolved)
-    else:
-        if state.count() > 0:
-            raise RuntimeError("quantile search did not narrow; raise bins or exact_below")
-
-    if found is None:  # no group has a value
-        return stats.select(*keys, "n", F.array(*[F.lit(None).cast("double") for _ in probs]).alias("q"))
-    return _interpolate(stats, found, keys, pos)
-
-
-def _rank_small_groups(distinct: DataFrame, keys: list[str], ranks) -> DataFrame:
-    """(keys, _r, _val) by one window per group, for groups of at most ``exact_below`` distinct values."""
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    # Written once, so that each row keeps its partition number for the steps below.
+    parts = (vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(*keys, "_v")
+             .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     group = Window.partitionBy(*keys)
-    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct.select(*keys, "_v", "_c", F.sum("_c").over(group).alias("n"),
-                             F.sum("_c").over(upto).alias("_upto"))
-    hits = F.filter(ranks, lambda r: (F.col("_upto") - F.col("_c") <= r) & (r < F.col("_upto")))
-    return ranked.select(*keys, F.col("_v").alias("_val"), F.explode(hits).alias("_r"))
-
-
-def _interpolate(stats: DataFrame, found: DataFrame, keys: list[str], pos) -> DataFrame:
-    """Per group: n and the linear interpolation between the values at the two closest ranks."""
+    sums = (parts.groupBy(*keys, "_part").agg(F.sum("_c").alias("_s"))
+            .withColumn("n", F.sum("_s").over(group))
+            .withColumn("_before", F.sum("_s").over(group.orderBy("_part")) - F.col("_s")).drop("_s"))
+
+    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(p).cast("long") for p in pos for f in (F.floor, F.ceil)]))
+    stretch = Window.partitionBy(*keys, "_part").orderBy("_v")
+    ranked = _join_on(parts.withColumn("_upto", F.sum("_c").over(stretch)), sums, [*keys, "_part"])
+    last = F.col("_before") + F.col("_upto")
+    hits = F.filter(ranks, lambda r: (last - F.col("_c") <= r) & (r < last))
+    found = ranked.select(*keys, "n", F.col("_v").alias("_val"), F.explode(hits).alias("_r"))
     # At most 2 * len(probs) ranks per group, so the map per group is small.
-    values = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_val"))).alias("_m"))
-    out = _join_on(stats.select(*keys, "n"), values, keys, False)
+    values = found.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("_r", "_val"))).alias("_m"))
     qs = []
     for p in pos:
         lo, hi = F.floor(p).cast("long"), F.ceil(p).cast("long")
         v0, v1 = F.element_at("_m", lo), F.element_at("_m", hi)
-        qs.append(F.when(lo == hi, v0).otherwise((hi - p) * v0 + (p - lo) * v1))
-    return out.select(*keys, "n", F.array(*qs).alias("q"))
-
+        qs.append(F.when((lo == hi) | (v0 == v1), v0).otherwise((hi - p) * v0 + (p - lo) * v1))
+    return values.select(*keys, "n", F.array(*qs).alias("q"))
 
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL (a null group is a group); no keys: cross join.
 
-    ``broadcast`` is set only by callers that counted ``right`` and found it small.
-    """
-    if not keys:
-        return left.crossJoin(F.broadcast(right) if broadcast else right)
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL, as a null group is a group."""
     renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
-    renamed = F.broadcast(renamed) if broadcast else renamed
-    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
-    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
-
-
-def _rank_within(distinct: DataFrame, chosen: DataFrame, keys: list[str], small_side: bool) -> DataFrame:
-    """Exact value at each rank whose bin holds at most a bounded number of distinct values."""
-    bounds = chosen.select(*keys, "_r", F.col("vmin").alias("_a"), F.col("vmax").alias("_b"), "_before")
-    rows = _join_on(distinct, bounds, keys, small_side)
-    rows = rows.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-    w = Window.partitionBy(*keys, "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = rows.withColumn("_upto", F.col("_before") + F.sum("_c").over(w))
-    hit = (F.col("_upto") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_upto"))
-    return ranked.filter(hit).select(*keys, "_r", F.col("_v").alias("_val"))
+    return (left.join(renamed, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])
+            .drop(*[f"_rk_{k}" for k in keys]))

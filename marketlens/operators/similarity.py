@@ -63,15 +63,20 @@ def _matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _cosine(lm: np.ndarray, ln: np.ndarray, rm: np.ndarray, rn: np.ndarray) -> np.ndarray:
-    """dot / (|a| |b|) for every row pair; 0 where either norm is 0."""
+    """dot / (|a| |b|) for every row pair at full precision; 0 where either norm is 0."""
     den = np.outer(ln, rn)
     with np.errstate(divide="ignore", invalid="ignore"):
         s = (lm @ rm.T) / den
     s[den == 0] = 0.0
-    return np.round(s, SCORE_DECIMALS)
+    return s
 
 
-def _tile_blocks(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _rounded_cosine(lm: np.ndarray, ln: np.ndarray, rm: np.ndarray, rn: np.ndarray) -> np.ndarray:
+    """Cosine rounded so that scores equal but for float noise tie and rankings fall back to the ids."""
+    return np.round(_cosine(lm, ln, rm, rn), SCORE_DECIMALS)
+
+
+def _tile_blocks(pdf: pd.DataFrame, cosine=_rounded_cosine) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (left ids, right ids, scores, valid mask) slabs of one tile."""
     diag = int(pdf["ti"].iloc[0]) == int(pdf["tj"].iloc[0])
     left = pdf[pdf["side"] == 0]
@@ -82,7 +87,7 @@ def _tile_blocks(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np
         return
     for start in range(0, len(lid), CHUNK):
         stop = min(start + CHUNK, len(lid))
-        s = _cosine(lm[start:stop], ln[start:stop], rm, rn)
+        s = cosine(lm[start:stop], ln[start:stop], rm, rn)
         if diag:
             rows = np.arange(start, stop)[:, None]
             cols = np.arange(len(rid))[None, :]
@@ -111,7 +116,7 @@ def similar_pairs(vectors: DataFrame, model: str, threshold: float = 0.9,
 
     def emit(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for li, ri, s, mask in _tile_blocks(pdf):
+        for li, ri, s, mask in _tile_blocks(pdf, _cosine):
             a, b, v = _pairs(li, ri, s, mask & (s >= threshold))
             out.append(pd.DataFrame({"id_a": a, "id_b": b, "score": v}))
         return pd.concat(out) if out else pd.DataFrame({"id_a": [], "id_b": [], "score": []})
@@ -188,14 +193,14 @@ def nearest_neighbors(vectors: DataFrame, model: str, k: int = 5, block_size: in
         items, nbrs, scores = [], [], []
         if len(lid) and len(rid):
             for start in range(0, len(lid), CHUNK):
-                s = _cosine(lm[start:start + CHUNK], ln[start:start + CHUNK], rm, rn)
+                s = _rounded_cosine(lm[start:start + CHUNK], ln[start:start + CHUNK], rm, rn)
                 i, n, v = _row_topk(s, lid[start:start + CHUNK], rid, k, diag)
                 items += i
                 nbrs += n
                 scores += v
             if not diag:
                 for start in range(0, len(rid), CHUNK):
-                    s = _cosine(rm[start:start + CHUNK], rn[start:start + CHUNK], lm, ln)
+                    s = _rounded_cosine(rm[start:start + CHUNK], rn[start:start + CHUNK], lm, ln)
                     i, n, v = _row_topk(s, rid[start:start + CHUNK], lid, k, False)
                     items += i
                     nbrs += n
@@ -456,7 +461,7 @@ def query_neighbors(vectors: DataFrame, model: str, queries: DataFrame, k: int,
         items, nbrs, scores = [], [], []
         if len(lid) and len(rid):
             for start in range(0, len(lid), CHUNK):
-                s = _cosine(lm[start:start + CHUNK], ln[start:start + CHUNK], rm, rn)
+                s = _rounded_cosine(lm[start:start + CHUNK], ln[start:start + CHUNK], rm, rn)
                 i, nn, v = _row_topk(s, lid[start:start + CHUNK], rid, k, True)
                 items += i
                 nbrs += nn

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,7 @@ def encode_titles(titles: DataFrame, model_name: str = "char3-hash-256", dim: in
     cache: dict[str, Callable] = {}
 
     @F.pandas_udf("array<float>")
-    def encode(batches):
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             if "encoder" not in cache:
                 cache["encoder"] = encoder_factory()

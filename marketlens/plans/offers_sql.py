@@ -352,7 +352,7 @@ SOLO_VS_COMPETITION_SQL = CLEAN_OFFERS_CTE + _CELLS + """
 , a AS (SELECT count_if(k = 1) AS sc, count_if(k > 1) AS cc,
                coalesce(avg(conv) FILTER (WHERE k = 1), 0) AS sm, coalesce(avg(conv) FILTER (WHERE k > 1), 0) AS cm,
                max(k) AS max_k,
-               CASE WHEN stddev_samp(k) > 0 AND stddev_samp(conv) > 0 THEN corr(k, conv) END AS corr FROM cells)
+               CASE WHEN min(k) < max(k) AND min(conv) < max(conv) THEN corr(k, conv) END AS corr FROM cells)
 SELECT arm, cells, mean_conv, 100.0 * (sm - cm) AS diff_pp,
        CASE WHEN 100.0 * (sm - cm) > 2 THEN 'solo_better' WHEN 100.0 * (sm - cm) < -2 THEN 'competing_better'
             ELSE 'neutral' END AS verdict, max_k, corr
@@ -370,7 +370,7 @@ FROM cells GROUP BY 1
 
 COMPETITION_SENSITIVITY_SQL = CLEAN_OFFERS_CTE + _CELLS + """
 SELECT category, count(*) AS days, avg(k) AS k_mean, avg(conv) AS conv_mean,
-       CASE WHEN count(*) >= 2 AND stddev_samp(k) > 0 AND stddev_samp(conv) > 0 THEN corr(k, conv) END AS corr
+       CASE WHEN count(*) >= 2 AND min(k) < max(k) AND min(conv) < max(conv) THEN corr(k, conv) END AS corr
 FROM cells GROUP BY category
 """
 
@@ -485,7 +485,7 @@ l AS (SELECT 'stock' AS feature, stock AS x, y FROM d
       UNION ALL SELECT 'duration_h', duration_h, y FROM d),
 b AS (SELECT feature, CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x END AS x,
              CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y END AS y FROM l)
-SELECT feature, CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+SELECT feature, CASE WHEN min(x) < max(x) AND min(y) < max(y)
                      THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS corr
 FROM b GROUP BY feature
 """

@@ -60,10 +60,11 @@ def similar_title_pairs(spark: SparkSession, data_dir: str, model: str = BASE_MO
     named = pairs.join(ta, "id_a").join(tb, "id_b").select("id_a", "id_b", "title_a", "title_b", "score")
     named = named.checkpoint(eager=True)
     out = out_dir or work_dir(spark, "similar_title_pairs")
-    (named.orderBy(F.desc("score"), "id_a", "id_b")
+    best_first = [F.desc(F.round("score", sim.SCORE_DECIMALS)), "id_a", "id_b"]
+    (named.orderBy(*best_first)
      .select("id_a", "id_b", "title_a", "title_b", F.round("score", 4).alias("score"))
-     .write.mode("errorifexists").option("header", True).options(**KEEP_BLANKS).csv(f"{out}/pairs"))
-    return named.orderBy(F.desc("score"), "id_a", "id_b")
+     .write.mode("errorifexists").option("header", True).option("escape", '"').options(**KEEP_BLANKS).csv(f"{out}/pairs"))
+    return named.orderBy(*best_first)
 
 
 def top_title_pairs(spark: SparkSession, data_dir: str, model: str = BASE_MODEL, k: int = 100) -> DataFrame:

@@ -18,7 +18,9 @@ changes.
 from __future__ import annotations
 
 import json
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +69,9 @@ def current_readings(spark: SparkSession, table_dir: str) -> DataFrame:
         if meta is not None:
             changes = changes.filter(F.col("batch_id") > meta["last_batch"])
         parts.append(changes.drop("batch_id"))
-    except Exception:
-        pass
+    except AnalysisException as error:  # only a folder that no batch has written yet may be missing
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     if meta is not None:
         parts.append(spark.read.parquet(meta["path"]))
     if not parts:
@@ -85,7 +88,7 @@ def compact(spark: SparkSession, table_dir: str) -> str:
     changes = spark.read.parquet(_changes(table_dir))
     last = changes.agg(F.max("batch_id")).first()[0]
     merged = current_readings(spark, table_dir)
-    path = f"{table_dir}/snapshots/upto={last}"
+    path = f"{table_dir}/snapshots/upto={last}-{uuid.uuid4().hex}"
     merged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
     spark.createDataFrame([(json.dumps({"path": path, "last_batch": int(last)}),)], "v string") \
         .coalesce(1).write.mode("overwrite").text(f"{table_dir}/snapshot_meta")

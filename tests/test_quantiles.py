@@ -33,11 +33,10 @@ def _frame(spark):
     return spark.createDataFrame(rows, "g string, x double")
 
 
-@pytest.mark.parametrize("bins,exact_below", [(1 << 14, 200_000), (4, 3)])
-def test_grouped_quantiles_equal_spark_percentile(spark, bins, exact_below):
+def test_grouped_quantiles_equal_spark_percentile(spark):
     df = _frame(spark)
     want = _expected(df, ["g"])
-    got = _got(df, ["g"], bins=bins, exact_below=exact_below)
+    got = _got(df, ["g"])
     assert set(got) == set(want)
     for k, (n, q) in want.items():
         assert got[k][0] == n
@@ -47,7 +46,7 @@ def test_grouped_quantiles_equal_spark_percentile(spark, bins, exact_below):
 def test_global_quantiles_equal_spark_percentile(spark):
     df = _frame(spark)
     want = _expected(df, [])
-    got = _got(df, [], bins=8, exact_below=5)
+    got = _got(df, [])
     assert got[()][0] == want[()][0]
     assert got[()][1] == pytest.approx(want[()][1], rel=1e-12, abs=1e-12)
 
@@ -57,8 +56,7 @@ def test_no_values_gives_no_rows(spark):
     assert exact_quantiles(df, "x", [0.5], ["g"]).count() == 0
 
 
-def test_global_quantiles_take_the_small_group_path_when_values_are_few(spark):
-    df = _frame(spark)
-    want = _expected(df, [])
-    got = _got(df, [])
-    assert got[()][1] == pytest.approx(want[()][1], rel=1e-12, abs=1e-12)
+def test_infinite_values_are_the_lowest_and_highest(spark):
+    df = spark.createDataFrame([(x,) for x in (float("-inf"), 1.0, 2.0, 3.0, float("inf"), float("nan"), None)], "x double")
+    row = exact_quantiles(df, "x", [0.0, 0.5, 1.0]).first()
+    assert (row.n, row.q) == (5, [float("-inf"), 2.0, float("inf")])
