@@ -122,20 +122,27 @@ def history_before_failure(readings: DataFrame, n: int = 30) -> DataFrame:
         F.avg((F.col("days") >= n).cast("int")).alias("share_ge_n"))
 
 
+def split_date(readings: DataFrame, ratio: float = 0.8) -> DataFrame:
+    """One row with ``cut_date``, the date of the first reading after the share ``ratio`` of them; null if none follows.
+
+    Only per-date counts (one row per day) are ordered, so no global sort of
+    the readings is needed.
+    """
+    per_date = readings.groupBy("date").agg(F.count(F.lit(1)).alias("c"))
+    running = per_date.select("date", F.sum("c").over(Window.orderBy("date").rowsBetween(
+        Window.unboundedPreceding, 0)).alias("cum"), F.sum("c").over(Window.partitionBy()).alias("total"))
+    return running.agg(F.min(F.when(F.col("cum") > F.floor(F.col("total") * F.lit(ratio)), F.col("date")))
+                       .alias("cut_date"))
+
+
 def temporal_split(readings: DataFrame, ratio: float = 0.8) -> DataFrame:
     """Train and test by time without cutting a day.
 
     Ordered by (date, device), the first floor(n * ratio) readings would train;
     the cut date is that of the first test reading, and every reading dated
-    before it trains. Only per-date counts (one row per day) are ordered, so no
-    global sort of the readings is needed.
+    before it trains.
     """
-    per_date = readings.groupBy("date").agg(F.count(F.lit(1)).alias("c"))
-    running = per_date.select("date", F.sum("c").over(Window.orderBy("date").rowsBetween(
-        Window.unboundedPreceding, 0)).alias("cum"), F.sum("c").over(Window.partitionBy()).alias("total"))
-    cut = running.agg(F.min(F.when(F.col("cum") > F.floor(F.col("total") * F.lit(ratio)), F.col("date")))
-                      .alias("cut_date"))
-    joined = readings.crossJoin(F.broadcast(cut))  # one row
+    joined = readings.crossJoin(F.broadcast(split_date(readings, ratio)))  # one row
     split = F.when(F.col("cut_date").isNull() | (F.col("date") < F.col("cut_date")), F.lit("train")) \
         .otherwise(F.lit("test"))
     return joined.select(*readings.columns, split.alias("split"))

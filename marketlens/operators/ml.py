@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import evaluation as ev
 from marketlens.operators.features import failure_features_final, final_feature_columns
-from marketlens.operators.labels import forward_failure_label, temporal_split
+from marketlens.operators.labels import forward_failure_label, split_date
 from marketlens.operators.quantiles import exact_quantiles
 
 LABEL = "label"
@@ -62,15 +62,18 @@ def training_frame(readings: DataFrame, label: str = "failure", ratio: float = 0
     """
     feats = failure_features_final(readings)
     if label == "forward":
-        lab = forward_failure_label(readings, n).select("device", "date", F.col("label").alias(LABEL))
+        labelled = forward_failure_label(feats, n).drop("rows_to_failure")
     else:
-        lab = readings.select("device", "date", F.col("failure").alias(LABEL))
-    split = temporal_split(readings, ratio).select("device", "date", "split")
-    inner = temporal_split(readings.join(split.filter("split = 'train'"), ["device", "date"], "left_semi"),
-                           validation_ratio).select("device", "date", F.col("split").alias("_inner"))
-    joined = feats.join(lab, ["device", "date"]).join(split, ["device", "date"]).join(inner, ["device", "date"], "left")
-    final = F.when(F.col("split") == "test", "test").when(F.col("_inner") == "test", "valid").otherwise("train")
-    return joined.withColumn("split", final).drop("_inner")
+        labelled = feats.withColumn(LABEL, F.col("failure"))
+    test_from = split_date(readings, ratio).withColumnRenamed("cut_date", "_test_from")
+    early = readings.crossJoin(F.broadcast(test_from)).filter(
+        F.col("_test_from").isNull() | (F.col("date") < F.col("_test_from")))
+    valid_from = split_date(early, validation_ratio).withColumnRenamed("cut_date", "_valid_from")
+    split = (F.when(F.col("date") >= F.col("_test_from"), "test").when(F.col("date") >= F.col("_valid_from"), "valid")
+             .otherwise("train"))
+    # Both cut dates are one row, so the features keep their partitioning by device.
+    return (labelled.crossJoin(F.broadcast(test_from.crossJoin(valid_from)))
+            .select(*labelled.columns, split.alias("split")))
 
 
 @dataclass

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +116,19 @@ def test_preprocessor_fits_exact_quartiles_without_infinities(spark):
     assert pre.medians["b"] == 5.0 and pre.scales["b"] == 1.0
     approx = ml.Preprocessor.fit(df, ["a", "b"], approx=True)
     assert np.isfinite(approx.medians["a"])
+
+
+def test_training_frame_cuts_whole_days_into_train_valid_and_test(spark):
+    # Made-up readings for the test: two devices over ten days, one of which fails on day 9.
+    first = dt.date(2026, 1, 1)
+    data = [(first + dt.timedelta(days=i), d, int(d == "W1K2" and i == 8), *[i] * 9) for i in range(10) for d in ("W1K1", "W1K2")]
+    readings = spark.createDataFrame(data, "date date, device string, failure int, "
+                                     + ", ".join(f"attribute{k} long" for k in range(1, 10)))
+    daily = {(r.device, (r.date - first).days): (r.split, r.label) for r in ml.training_frame(readings).collect()}
+    ahead = {(r.device, (r.date - first).days): r.label for r in ml.training_frame(readings, "forward", n=3).collect()}
+    assert len(daily) == len(ahead) == 20
+    for (device, day), (split, label) in daily.items():
+        # 16 of 20 readings come before day 8; 12 of these 16 (0.8 of them, cut at a whole day) before day 6.
+        assert split == ("test" if day >= 8 else "valid" if day >= 6 else "train")
+        assert label == int(device == "W1K2" and day == 8)
+        assert ahead[device, day] == int(device == "W1K2" and 6 <= day <= 8)

@@ -129,3 +129,17 @@ def test_query_neighbors_match_all_item_neighbors(spark, data_dir, block):
     cols = ["item_id", "rank", "neighbor_id"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     assert got.count() > 0
+
+
+def test_own_encoder_gets_whole_titles_with_the_prefix_of_its_model_family(spark):
+    from marketlens.operators.vector_models import encode_titles
+
+    # A stand-in encoder made up for the test: text length, and whether the text carries the passage prefix.
+    def factory():
+        return lambda texts: [[len(t), t.startswith("passage: ")] for t in texts]
+
+    titles = spark.createDataFrame([(1, "red shoe"), (2, None)], "item_id long, title_clean string")
+    for model, extra in (("small-e5", 9), ("plain", 0)):
+        rows = encode_titles(titles, model, encoder_factory=factory).collect()
+        assert {r.item_id: r.embedding for r in rows} == {1: [8 + extra, extra > 0], 2: [extra, extra > 0]}
+        assert {r.model for r in rows} == {model}
