@@ -387,3 +387,23 @@ def features_v5(readings: DataFrame, key_attributes: Sequence[str] = V5_KEY_ATTR
         return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v).alias(c)
 
     return combos.select("device", "date", "failure", *[finite0(c) for c in feats])
+
+
+def causal_device_features(readings: DataFrame, attributes: Sequence[str] = ("attribute2", "attribute4", "attribute7")) -> DataFrame:
+    """Z-score and percentile rank of each counter among the device's values up to and including the reading.
+
+    Later readings have no influence. Equal values share the mean of their ranks.
+    """
+    so_far = _w().rowsBetween(Window.unboundedPreceding, 0)
+    # A device has at most one value per calendar day, which bounds the list of its values.
+    seen = readings.select("device", "date", *attributes, *[F.collect_list(a).over(so_far).alias(f"_{a}_seen") for a in attributes],
+                           *[F.avg(a).over(so_far).alias(f"_{a}_mean") for a in attributes],
+                           *[F.coalesce(F.stddev_samp(a).over(so_far), F.lit(0.0)).alias(f"_{a}_std") for a in attributes])
+    cols = []
+    for a in attributes:
+        x, values, n = F.col(a), F.col(f"_{a}_seen"), a.removeprefix("attribute")
+        lower, equal = F.size(F.filter(values, lambda v: v < x)), F.size(F.filter(values, lambda v: v == x))
+        rank = (lower + (equal + 1) / 2) / F.size(values)
+        cols += [((x - F.col(f"_{a}_mean")) / (F.col(f"_{a}_std") + F.lit(0.000001))).alias(f"z{n}"),
+                 F.when(x.isNotNull(), rank).alias(f"rank{n}")]
+    return seen.select("device", "date", *cols)

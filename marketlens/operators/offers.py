@@ -782,3 +782,28 @@ def competition_trend(offers: DataFrame) -> DataFrame:
     cells = concurrent_cells(offers)
     return cells.agg(F.regr_slope("conv", "k").alias("slope"), F.regr_intercept("conv", "k").alias("intercept"),
                      F.regr_r2("conv", "k").alias("r2"), F.regr_count("conv", "k").alias("cells"))
+
+
+def ticket_trend_curve(offers: DataFrame) -> DataFrame:
+    """Least-squares parabola of sell-out and of sell-through over the ticket ranges, numbered 0 to 6 by price.
+
+    Each range with offers is one point. The coefficients are null with fewer
+    than three points.
+    """
+    x = (F.array_position(F.array(*[F.lit(label) for label in TICKET_LABELS]), F.col("ticket_bucket")) - 1).cast("double")
+    ranges = ticket_performance(offers).select(x.alias("x"), "sellout", "str")
+
+    def curve(measure: str) -> Column:
+        y = F.col(measure)
+        s0, s1, s2, s3, s4 = (F.sum(F.when(y.isNotNull(), F.pow("x", F.lit(p)))) for p in range(5))
+        t0, t1, t2 = (F.sum(y * F.pow("x", F.lit(p))) for p in range(3))
+        # Cofactors of the symmetric normal equations; the powers are small whole numbers, so these are exact.
+        aa, ab, ac = s2 * s0 - s1 * s1, s1 * s2 - s3 * s0, s3 * s1 - s2 * s2
+        bb, bc, cc = s4 * s0 - s2 * s2, s2 * s3 - s4 * s1, s4 * s2 - s3 * s3
+        det = s4 * aa + s3 * ab + s2 * ac
+        return F.struct(F.lit(measure).alias("measure"), F.count(y).alias("points"),
+                        safe_div(aa * t2 + ab * t1 + ac * t0, det).alias("a"),
+                        safe_div(ab * t2 + bb * t1 + bc * t0, det).alias("b"),
+                        safe_div(ac * t2 + bc * t1 + cc * t0, det).alias("c"))
+
+    return ranges.agg(F.array(curve("sellout"), curve("str")).alias("curves")).select(F.inline("curves"))

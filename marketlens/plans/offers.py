@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import offers as ops
+from marketlens.operators import overlap
 from marketlens.session import table_path, work_dir
 from marketlens.sources.offers import KEEP_BLANKS
-from marketlens.sources.offers import ingest_offers, offers_from_dir, read_raw_offers
+from marketlens.sources.offers import ingest_offers, offers_from_dir, read_raw_offers, valid_condition
 from marketlens.sources.scores import cohort_domains_from_dir
 
 
@@ -287,3 +288,13 @@ def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "read_offers")
     read_raw_offers(spark, table_path(data_dir, "offers")).write.option("header", True).options(**KEEP_BLANKS).csv(out)
     return read_raw_offers_csv(spark, out)
+
+
+def overlapping_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each offer, the other offers of its category that were live at the same time."""
+    raw = read_raw_offers(spark, table_path(data_dir, "offers"))
+    return overlap.overlapping_offers(raw.filter(valid_condition()).dropDuplicates(["offer_id"]))
+
+
+def ticket_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.ticket_trend_curve(offers_from_dir(spark, data_dir))

@@ -517,3 +517,12 @@ SELECT count_if(gap_pp > 0) AS helped, count_if(gap_pp < 0) AS hurt,
         FROM (SELECT * FROM gp ORDER BY gap_pp, vertical LIMIT 10)) AS bottom
 FROM gp
 """
+
+OVERLAPPING_OFFERS_SQL = """
+WITH o AS (SELECT DISTINCT offer_id, category, start_ts, finish_ts, coalesce(quantity > 0, false) AS has_sales FROM offers
+           WHERE finish_ts >= start_ts AND stock >= 0 AND category IS NOT NULL)
+SELECT a.offer_id, a.category, a.start_ts, count(b.offer_id) AS rivals, a.has_sales
+FROM o a LEFT JOIN o b ON b.category = a.category AND b.offer_id <> a.offer_id
+                      AND b.start_ts < a.finish_ts AND b.finish_ts > a.start_ts
+GROUP BY ALL
+"""

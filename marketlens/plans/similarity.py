@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import safe_corr
 from marketlens.operators import sampling
+from marketlens.operators.components import connected_components
 from marketlens.operators import similarity as sim
 from marketlens.operators import vector_models as vm
-from marketlens.session import table_path, work_dir
+from marketlens.session import table_path, work_dir, written
 from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.titles import (
     clean_title, ingest_titles, read_raw_titles, titles_from_dir, vectors_from_dir,
@@ -171,3 +172,17 @@ def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     (read_raw_titles(spark, table_path(data_dir, "titles"))
      .write.option("header", True).option("escape", '"').option("quoteAll", True).options(**KEEP_BLANKS).csv(out))
     return read_raw_titles_csv(spark, out)
+
+
+def duplicate_item_groups(spark: SparkSession, data_dir: str, model: str = BASE_MODEL, threshold: float = 0.9) -> DataFrame:
+    """Items that are near-duplicates of one another, directly or through others; the smallest item names the group."""
+    titles = read_raw_titles(spark, table_path(data_dir, "titles")).select("item_id", "title")
+    ids = titles.select("item_id")
+    pairs = sim.similar_pairs(vectors_from_dir(spark, data_dir), model, threshold).select("id_a", "id_b")
+    links = written(pairs.join(ids.toDF("id_a"), "id_a", "left_semi").join(ids.toDF("id_b"), "id_b", "left_semi")
+                    .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "similar_items")
+    groups = connected_components(links).toDF("item_id", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    own = links.select(F.explode(F.array("a", "b")).alias("item_id")).groupBy("item_id").agg(F.count(F.lit(1)).alias("links"))
+    return (groups.join(sizes, "group_id").join(own, "item_id").join(titles, "item_id")
+            .select("item_id", "group_id", "group_size", "links", "title"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import drift, visits
 from marketlens.operators import evaluation as ev
 from marketlens.operators import features as feat
 from marketlens.operators import labels as lab
@@ -262,3 +263,18 @@ def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "read_telemetry")
     read_raw_telemetry(spark, table_path(data_dir, "telemetry")).write.option("header", True).options(**KEEP_BLANKS).csv(out)
     return read_raw_telemetry_csv(spark, out)
+
+
+def maintenance_visits(spark: SparkSession, data_dir: str, threshold: float = 0.85, n: int = 30) -> DataFrame:
+    """Work list of maintenance visits from daily alerts, with the failure that followed, if any."""
+    return visits.maintenance_visits(_readings(spark, data_dir), scored_from_dir(spark, data_dir), threshold, n)
+
+
+def counter_drift(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
+    """Weekly distance of each counter from the training period, over the distinct raw readings."""
+    rows = read_raw_telemetry(spark, table_path(data_dir, "telemetry")).distinct()
+    return drift.counter_drift(rows, lab.split_date(_readings(spark, data_dir), ratio))
+
+
+def causal_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.causal_device_features(_readings(spark, data_dir))
