@@ -34,6 +34,11 @@ _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 2 ** 32, 256, dtype=
 _WORD_BYTE = np.zeros(256, dtype=bool)
 _WORD_BYTE[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
+#: Byte-level vocabularies write each byte as one character: printable Latin-1 as itself, the rest from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(b): b for b in _PRINTABLE}
+_BYTE_OF |= {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
 
 def chunk_cuts(data: np.ndarray, mean_bytes: int = MEAN_CHUNK_BYTES) -> np.ndarray:
     """Positions before which a chunk ends: where the rolling hash of the 32 bytes up to there has all marked bits clear.
@@ -65,13 +70,14 @@ class ChunkEncoder:
         self.mean_bytes, self.cache_bytes = mean_bytes, cache_bytes
         self.known: OrderedDict[bytes, tuple[np.ndarray, np.ndarray]] = OrderedDict()
         self.held = self.encoded = self.reused = 0
-        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         if not set(pre_tokenizers.ByteLevel.alphabet()) <= set(self.tokenizer.get_vocab()):
             raise ValueError("chunks can be joined only for a byte-level vocabulary")
         vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_text = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.token_bytes[i] = added.get(i, len(token))
+            self.token_text[i] = added[i] if i in added else bytes(map(_BYTE_OF.__getitem__, token))
+        self.token_bytes = np.array([len(t) for t in self.token_text], dtype=np.int64)
 
     def encode_block(self, block: TextBlock) -> list[np.ndarray]:
         """Token ids of each text of a block, equal to those of the tokeniser for the whole text."""
@@ -103,7 +109,8 @@ class ChunkEncoder:
             ids, ends = entries[part]
             at, last = edges[k], k == len(parts) - 1
             marks = safe[np.searchsorted(safe, at):np.searchsorted(safe, edges[k + 1])] - at
-            agreed = marks[np.isin(marks, ends)] if k or not last else marks[:0]
+            # Both are in order, and the last token ends behind every mark.
+            agreed = marks[ends[np.searchsorted(ends, marks)] == marks] if k or not last else marks[:0]
             first = 0 if k == 0 else (int(agreed[0]) if len(agreed) else None)
             final = len(part) if last else (int(agreed[-1]) if len(agreed) else None)
             if first is None or final is None or (final <= first and not last):
@@ -147,7 +154,9 @@ class ChunkEncoder:
         return [np.array(x.ids, dtype=np.int32) for x in found]
 
     def decode(self, ids: Iterable[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+        """The text of each list of ids, special tokens included."""
+        text_of = self.token_text.__getitem__
+        return [b"".join(map(text_of, x.tolist())).decode("utf-8", "replace") for x in ids]
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, mean_bytes: int = MEAN_CHUNK_BYTES,
