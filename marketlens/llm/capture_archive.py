@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_table, written
-from marketlens.session import work_dir
+from marketlens.llm.tables import read_table
+from marketlens.session import work_dir, written
 
 RECORDS_PER_FILE = 5000
 LINE = "\r\n"

@@ -1,23 +1,9 @@
-"""Reading and cutting plans: tables of a data folder, and intermediate tables in the shared folder."""
+"""Tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import work_dir
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df`` as a table in the shared checkpoint folder.
-
-    Later steps read files that every executor can reach, so a lost executor
-    costs a re-read and not the whole lineage. Joins with such a table also read
-    it through a plain shuffle, which adaptive execution can split where a key is hot.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
