@@ -4,9 +4,9 @@ Every line has a HyperLogLog sketch of the sites on which it stands; sketches
 merge as Spark aggregates, so a line of any frequency costs one small sketch per
 task. Lines whose estimate lies near the threshold get an exact distinct count.
 A line on enough sites is boilerplate and goes from every document except the
-first that holds it, so the corpus keeps one copy. A text that would lose most
-of its characters is a copy of another document rather than a page with
-boilerplate; it stays whole, for near-duplicate removal to decide on.
+first that holds it, so the corpus keeps one copy. Only a text that other
+documents hold nearly all of stays whole: it is a copy, for near-duplicate
+removal to decide on. Short lines count towards that share, too.
 
 Everything runs as DataFrame expressions.
 """
@@ -21,7 +21,8 @@ from marketlens.session import written
 
 MIN_SITES = 5
 MIN_LINE_CHARS = 15
-MAX_LOST_SHARE = 0.5
+#: Two texts of one length that share this much have a similarity of 0.8, at which near-duplicate removal finds them.
+COPY_SHARE = 8 / 9
 SKETCH_BITS = 12
 #: Six standard errors of a sketch of 2^12 registers.
 NEAR_SHARE = 0.1
@@ -53,23 +54,25 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """``docs`` with boilerplate lines taken out of ``text``; all rows, columns and their order stay.
 
     ``docs`` needs doc_id, text and source (the site). Lines under 15 characters
-    are never boilerplate. Null and empty texts stay as they are.
+    are never taken out. Null and empty texts stay as they are, and so do texts
+    with more than 8/9 of their characters in lines that many sites carry.
     """
-    key_of, cut = F.col("_line"), F.split("text", "\n", -1)
+    cut = F.split("text", "\n", -1)
     lines = (docs.select("doc_id", F.col("source").alias("site"), F.explode(cut).alias("_line"))
-             .filter(F.length(F.trim("_line")) >= MIN_LINE_CHARS)
-             .select("doc_id", "site", line_key(key_of).alias("line")))
+             .select("doc_id", "site", F.length(F.trim("_line")).alias("chars"), line_key(F.col("_line")).alias("line"))
+             .filter("chars > 0"))
     boilerplate = written(boilerplate_lines(lines, min_sites), "boilerplate-lines")
-    affected = (lines.join(boilerplate, "line").filter("doc_id <> first_doc")
-                .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_remove")))
+    affected = (lines.join(boilerplate, "line").filter("doc_id <> first_doc").groupBy(F.col("doc_id").alias("_doc"))
+                .agg(F.collect_set(F.when(F.col("chars") >= MIN_LINE_CHARS, F.col("line"))).alias("_remove"),
+                     F.sum("chars").alias("_shared"))
+                .filter(F.size("_remove") > 0))
     kept = F.array_join(F.filter(cut, lambda line: ~((F.length(F.trim(line)) >= MIN_LINE_CHARS)
                                                      & F.array_contains("_remove", line_key(line)))), "\n")
+    chars = F.aggregate(cut, F.lit(0), lambda total, line: total + F.length(F.trim(line)))
     # The affected documents grow with the corpus, so they are joined by a shuffle at every size.
     joined = docs.hint("merge").join(written(affected, "affected-documents"), F.col("doc_id") == F.col("_doc"), "left")
-    text = F.when(F.col("_remove").isNull() | (F.length("_kept") < (1 - MAX_LOST_SHARE) * F.length("text")),
-                  F.col("text")).otherwise(F.col("_kept"))
-    return (joined.withColumn("_kept", F.when(F.col("_remove").isNotNull(), kept))
-            .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns]))
+    text = F.when(F.col("_remove").isNull() | (F.col("_shared") > COPY_SHARE * chars), F.col("text")).otherwise(kept)
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,15 @@ def test_cross_site_lines_go_but_one_copy_and_copied_documents_stay(spark):
     assert [got[i].text for i in range(12, len(texts))] == texts[12:]
 
 
+def test_pages_of_mostly_boilerplate_keep_only_their_own_lines(spark):
+    menu = ["All of our articles by subject", "Subscribe to our newsletter for more", "Terms of use and privacy policy"]
+    own = [f"Notice {i}: closed on day {i}." for i in range(8)]
+    poem = "\n".join(["A line of verse that is long enough to count", "short one", "so is this", "and this too", "the end"])
+    texts = ["\n".join([*menu, x]) for x in own] + [poem] * 6
+    got = by_id(line_spread.without_boilerplate(documents(spark, texts, [f"site{i}" for i in range(len(texts))])))
+    assert [got[i].text for i in range(len(texts))] == [texts[0], *own[1:], *[poem] * 6]
+
+
 def test_quality_measures_equal_plain_counts(spark):
     texts = ODD_TEXTS + ["a b c a b c\nx#\nx#\n\n\n" + prose(3, 60), "| $5 & <b> |", "same same same same same"]
     got = by_id(ngram_quality.judge_documents(documents(spark, texts), LinearModel(np.zeros(1 << 18, np.float32), bias=1.0)))
