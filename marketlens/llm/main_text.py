@@ -8,7 +8,9 @@ cost next to nothing, tags that only stand outside them cost much.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are known by element name, role, class or id. Their words score
-nothing and are left out, also inside the region.
+nothing and are left out, also inside the region. Classes and ids count as whole
+names: ``with-sidebar`` describes a layout and ``post-header`` holds a title, so
+neither marks an element to leave out.
 """
 
 from __future__ import annotations
@@ -46,16 +48,29 @@ LEFT_OUT_NAMES = set("ad ads adbox advert adverts advertisement advertising aler
                      "newsletter notice notices notification popup promo promoted promotion recommended related replies reply "
                      "respond search share sharing sidebar sidebars signup social sponsor sponsored subscribe toolbar "
                      "widget".split())
-COMMENT_NAMES = {"comment", "comments", "replies", "reply"}
+COMMENT_NAMES = set("comment comments replies reply comment-body comment-form comment-list comment-respond comment-section "
+                    "comment-thread comments-area comments-list comments-section disqus-thread post-comments user-comments".split())
+#: Names of page headers; in the main part, a header holds the title.
+HEADER_NAMES = set("header global-header main-header site-header top-header".split())
+LEFT_OUT_NAMES |= COMMENT_NAMES | HEADER_NAMES | set(
+    "ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad google-ad sponsored-content sponsored-links "
+    "cookie-bar cookie-banner cookie-consent cookie-message cookie-notice cookie-policy consent-banner gdpr-banner "
+    "footer-links footer-menu footer-nav footer-widgets global-footer main-footer page-footer site-footer "
+    "header-menu header-nav main-menu main-nav main-navigation mobile-menu mobile-nav nav-bar nav-links nav-menu page-nav "
+    "post-navigation primary-menu primary-nav secondary-nav side-nav site-nav site-navigation top-bar top-menu top-nav "
+    "newsletter-form newsletter-signup email-signup sign-up subscribe-form popup-overlay search-box search-form "
+    "recommended-articles recommended-posts related-articles related-content related-links related-posts related-stories "
+    "share-bar share-buttons share-links sharing-buttons social-icons social-links social-media social-share "
+    "side-bar sidebar-primary sidebar-secondary sidebar-widget widget-area".split())
 
 
 def _is_left_out(tag: str, attributes: str, within_landmark: bool) -> bool:
     if tag in ("html", "body", "main") or tag in VOID:
         return False
-    names = {part for found in _NAMES.findall(attributes) for part in re.split(r"[\s_-]+", "".join(found).lower())}
+    names = {re.sub("[_-]+", "-", name) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()}
     if tag == "article" or (tag in LEFT_OUT and tag == "header" and within_landmark):
         return bool(names & COMMENT_NAMES)
-    return tag in LEFT_OUT or bool(names & LEFT_OUT_NAMES)
+    return tag in LEFT_OUT or bool((names - HEADER_NAMES if within_landmark else names) & LEFT_OUT_NAMES)
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:

@@ -238,6 +238,17 @@ def test_main_text_with_and_without_marked_part(spark):
     assert [got[i].text for i in range(4)] == [expected, expected, "", ""] and got[0].n_chars == len(expected)
 
 
+@pytest.mark.parametrize("page, expected", [
+    ('<div class="content with-sidebar no-ads"><p>Own text.</p><div class="site_footer">Imprint</div></div>', "Own text."),
+    ('<article><div class="post-header"><h1>Title</h1></div><p>Own text.</p></article>', "Title\nOwn text."),
+    ('<article><div class="header"><h1>Title</h1></div><p>Own text.</p><div class="related-posts">More</div></article>',
+     "Title\nOwn text."),
+    ('<div class="header">Site name</div><div id="main-nav">Home</div><p>Own text.</p>', "Own text."),
+])
+def test_only_whole_class_names_mark_what_to_leave_out(page, expected):
+    assert main_text.extract_text(page, {}) == expected
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, none = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
