@@ -9,9 +9,9 @@ expressions, so scoring stays inside whole-stage code generation.
 
 MLlib has no balanced ensembles; they are composed here:
 
-* balanced bagging: each member forest trains on all positive rows plus an
-  equally sized random draw of negatives (a different draw per member), and
-  member probabilities are averaged, weighted by tree count;
+* balanced bagging: each tree trains on a bootstrap of all positive rows plus an
+  equally sized random draw of negatives (a different draw per tree), and the
+  trees are joined into one forest, which averages their probabilities;
 * the member fits are independent Spark jobs and run concurrently from a small
   thread pool, so the cluster is shared by all bags at once.
 
@@ -212,20 +212,30 @@ def balanced_bags(train: DataFrame, bags: int, seed: int) -> list[DataFrame]:
     return out
 
 
-def train_balanced_bagging(train: DataFrame, n_estimators: int = 93, bags: int = 8, max_depth: int = 8,
-                           seed: int = 42) -> BaggingModel:
-    """Balanced bagging: ``bags`` forests over 1:1 draws, ``n_estimators`` trees in total."""
-    per_bag = [n_estimators // bags + (1 if i < n_estimators % bags else 0) for i in range(bags)]
-    per_bag = [t for t in per_bag if t > 0]
-    sets = balanced_bags(train, len(per_bag), seed)
+def joined_forest(forests: list[RandomForestClassificationModel]) -> RandomForestClassificationModel:
+    """One forest of all trees. A tree whose bootstrap came out empty has no vote in it."""
+    context = SparkSession.getActiveSession().sparkContext
+    classes = context._jvm.org.apache.spark.ml.classification
+    trees = [tree for forest in forests for tree in forest._java_obj.trees()]
+    array = context._gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
+    for i, tree in enumerate(trees):
+        array[i] = tree
+    java = classes.RandomForestClassificationModel(forests[0].uid, array, forests[0].numFeatures,
+                                                   max(forest.numClasses for forest in forests))
+    java.set(java.numTrees(), len(trees))
+    return RandomForestClassificationModel(java).setFeaturesCol(FEATURES)
+
+
+def train_balanced_bagging(train: DataFrame, n_estimators: int = 93, max_depth: int = 30, seed: int = 42) -> BaggingModel:
+    """Balanced bagging: ``n_estimators`` trees, each over a 1:1 draw of its own."""
+    sets = balanced_bags(train, n_estimators, seed)
 
     def fitter(i):
-        rf = RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, numTrees=per_bag[i], maxDepth=max_depth,
-                                    bootstrap=True, subsamplingRate=1.0, seed=seed + i)
-        return lambda: rf.fit(sets[i])
+        tree = RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, numTrees=1, maxDepth=max_depth,
+                                      bootstrap=True, subsamplingRate=1.0, seed=seed + i)
+        return lambda: tree.fit(sets[i])
 
-    members = _fit_all([fitter(i) for i in range(len(per_bag))])
-    return BaggingModel(members, per_bag)
+    return BaggingModel([joined_forest(_fit_all([fitter(i) for i in range(n_estimators)]))], [n_estimators])
 
 
 # ---------------------------------------------------------------------------
@@ -282,8 +292,7 @@ class FailureModel:
         return FailureModel(Preprocessor.from_json(meta["preprocessing"]), model, meta["threshold"], meta["metrics"])
 
 
-def fit_failure_model(frame: DataFrame, n_estimators: int = 93, bags: int = 8, max_depth: int = 8,
-                      seed: int = 42) -> tuple[FailureModel, DataFrame]:
+def fit_failure_model(frame: DataFrame, n_estimators: int = 93, max_depth: int = 30, seed: int = 42) -> tuple[FailureModel, DataFrame]:
     """Fit preprocessing and balanced bagging on train, pick the threshold on valid, score test.
 
     Returns the model and the test rows with scores and alerts.
@@ -293,7 +302,7 @@ def fit_failure_model(frame: DataFrame, n_estimators: int = 93, bags: int = 8, m
     pre = Preprocessor.fit(train, features)
     keep = ["device", "date", LABEL, "split"]
     prepared = pre.transform(frame, keep).checkpoint(eager=True)
-    model = train_balanced_bagging(prepared.filter(F.col("split") == "train"), n_estimators, bags, max_depth, seed)
+    model = train_balanced_bagging(prepared.filter(F.col("split") == "train"), n_estimators, max_depth, seed)
     valid = model.score(prepared.filter(F.col("split") == "valid"))
     threshold = choose_threshold(valid)
     test = model.score(prepared.filter(F.col("split") == "test"))
@@ -313,8 +322,8 @@ def baseline_classifiers(seed: int = 42) -> dict:
         "logistic": LogisticRegression(labelCol=LABEL, featuresCol=FEATURES, weightCol="weight", maxIter=50,
                                        regParam=0.01),
         "random_forest": RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, weightCol="weight",
-                                                numTrees=50, maxDepth=10, seed=seed),
-        "gbt": GBTClassifier(labelCol=LABEL, featuresCol=FEATURES, weightCol="weight", maxIter=30, maxDepth=5,
+                                                numTrees=100, maxDepth=15, seed=seed),
+        "gbt": GBTClassifier(labelCol=LABEL, featuresCol=FEATURES, weightCol="weight", maxIter=100, maxDepth=5,
                              stepSize=0.1, seed=seed),
     }
 
@@ -334,7 +343,7 @@ def compare_classifiers(prepared: DataFrame, seed: int = 42) -> tuple[dict, Data
     return models, rows
 
 
-def random_search(prepared: DataFrame, trials: int = 8, seed: int = 42) -> DataFrame:
+def random_search(prepared: DataFrame, trials: int = 50, seed: int = 42) -> DataFrame:
     """Seeded random search over boosting settings for the lowest validation alert cost.
 
     Each trial fits ``GBTClassifier`` with early stopping on the validation
@@ -490,7 +499,7 @@ def tree_importance(model: BaggingModel, features: list[str]) -> DataFrame:
 
 
 def permutation_importance(model: BaggingModel, prepared: DataFrame, features: list[str], threshold: float,
-                           repeats: int = 3, seed: int = 42, partitions: int = 8) -> DataFrame:
+                           repeats: int = 10, seed: int = 42, partitions: int = 8) -> DataFrame:
     """Mean and population std of the accuracy drop when one input is shuffled.
 
     Rows are spread randomly over partitions, then each Arrow batch is copied

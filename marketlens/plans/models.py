@@ -65,7 +65,7 @@ def failure_model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None
     """Save a model with its preprocessing, feature order, threshold and metrics; reload it and
     check that it gives the same scores."""
     frame = _frame(spark, data_dir)
-    model, test = ml.fit_failure_model(frame, n_estimators=24, bags=4)
+    model, test = ml.fit_failure_model(frame)
     path = ml.bundle_path(out_dir or work_dir(spark, "failure_model_bundle"))
     model.save(path)
     again = ml.FailureModel.load(spark, path)
@@ -89,7 +89,7 @@ def train_failure_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
-def tune_failure_model(spark: SparkSession, data_dir: str, trials: int = 8, seed: int = 42) -> DataFrame:
+def tune_failure_model(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 42) -> DataFrame:
     """Random search of boosting settings for the lowest validation alert cost; one row per trial."""
     _, prepared, _ = _prepared(spark, data_dir)
     return ml.random_search(prepared, trials, seed)
@@ -101,7 +101,7 @@ def balanced_bagging_model(spark: SparkSession, data_dir: str, n_estimators: int
     model, _ = ml.fit_failure_model(frame, n_estimators=n_estimators)
     m = model.metrics
     return spark.createDataFrame(
-        [(len(model.model.members), sum(model.model.weights), model.threshold, int(m["tp"]), int(m["fp"]),
+        [(sum(model.model.weights), sum(model.model.weights), model.threshold, int(m["tp"]), int(m["fp"]),
           int(m["fn"]), int(m["tn"]), m["precision"], m["recall"], m["f1"], m.get("auc"), m["cost"], m["savings"])],
         "members int, trees int, threshold double, tp long, fp long, fn long, tn long, precision double, "
         "recall double, f1 double, auc double, cost double, savings double")
@@ -125,10 +125,10 @@ def adasyn_oversample(spark: SparkSession, data_dir: str, ratio: float = 0.3) ->
     return ml.adasyn(train, ratio=ratio)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, repeats: int = 3) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
     """Inputs ranked by tree importance averaged over members, beside the permutation accuracy drop."""
     frame = _frame(spark, data_dir)
-    model, _ = ml.fit_failure_model(frame, n_estimators=24, bags=4)
+    model, _ = ml.fit_failure_model(frame)
     prepared = model.pre.transform(frame.filter("split = 'valid'"), KEEP)
     tree = ml.tree_importance(model.model, model.pre.features)
     perm = ml.permutation_importance(model.model, prepared, model.pre.features, model.threshold, repeats)
@@ -141,7 +141,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.learning_curve(prepared)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 4) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 50) -> DataFrame:
     """Failure models side by side on savings, AUC, precision, recall and F1, before and after tuning."""
     pre, prepared, _ = _prepared(spark, data_dir)
     _, baseline = ml.compare_classifiers(prepared)
@@ -160,7 +160,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 4) -> Da
         .orderBy(F.desc("savings"), "model")
 
 
-def easy_ensemble_model(spark: SparkSession, data_dir: str, subsets: int = 8, rounds: int = 20) -> DataFrame:
+def easy_ensemble_model(spark: SparkSession, data_dir: str, subsets: int = 24, rounds: int = 52) -> DataFrame:
     """Boosted stumps over balanced subsets, probabilities averaged; test metrics."""
     _, prepared, _ = _prepared(spark, data_dir)
     members = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds)
@@ -198,7 +198,7 @@ def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.orderBy(F.desc("f1"), "model")
 
 
-def failure_pipeline_v5(spark: SparkSession, data_dir: str, subsets: int = 8, rounds: int = 30,
+def failure_pipeline_v5(spark: SparkSession, data_dir: str, subsets: int = 24, rounds: int = 52,
                         threshold: float = 0.87) -> DataFrame:
     """The v5 pipeline: v5 features, time split, robust scaling fitted on train, boosted-stump
     ensemble over balanced subsets, alerts at a fixed threshold; test confusion, cost and report."""

@@ -57,6 +57,18 @@ def test_bundle_reload_gives_equal_scores(spark, data_dir):
     assert row.equal_scores and row.features == 70 and row.rows > 0
 
 
+def test_every_bagged_tree_has_a_draw_of_its_own_however_small(spark, monkeypatch):
+    rows = [(f"d{i}", dt.date(2024, 1, 1), int(i < 2), [float(i), float(i % 3)]) for i in range(40)]
+    train = spark.createDataFrame(rows, "device string, date date, label int, x array<double>").select(
+        "device", "date", "label", ml.array_to_vector("x").alias("features")).cache()
+    draws, bags = [], ml.balanced_bags
+    monkeypatch.setattr(ml, "balanced_bags", lambda *args: draws.extend(bags(*args)) or draws)
+    model = ml.train_balanced_bagging(train, 24)
+    assert len(draws) == sum(m.getNumTrees for m in model.members) == 24
+    scores = {r.device: r.score for r in model.score(train).collect()}
+    assert len(scores) == 40 and scores["d0"] > 0.5 > scores["d39"]
+
+
 def test_preprocessor_scales_with_zero_iqr_as_one(spark):
     # Made-up values for the test: a sparse counter with zero interquartile range.
     df = spark.createDataFrame([(0.0,), (0.0,), (0.0,), (0.0,), (9.0,)], "a double")
