@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.llm.pieces import PieceEncoder
 from marketlens.llm.tables import read_table
 from marketlens.llm.words import TextBlock, text_blocks
 
@@ -58,15 +59,14 @@ def chunk_cuts(data: np.ndarray, mean_bytes: int = MEAN_CHUNK_BYTES) -> np.ndarr
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk with a bounded memory of earlier chunks."""
+    """Encodes texts chunk by chunk with a bounded memory of earlier chunks, and of the words in new ones."""
 
-    def __init__(self, tokenizer_json: str, mean_bytes: int = MEAN_CHUNK_BYTES, cache_bytes: int = CACHE_BYTES) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+    def __init__(self, tokenizer_json: str, mean_bytes: int = MEAN_CHUNK_BYTES, cache_bytes: int = CACHE_BYTES,
+                 known_pieces: dict[str, bytes] | None = None) -> None:
+        self.pieces = PieceEncoder(tokenizer_json, known_pieces)
+        from tokenizers import pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = self.pieces.whole
         self.mean_bytes, self.cache_bytes = mean_bytes, cache_bytes
         self.known: OrderedDict[bytes, tuple[np.ndarray, np.ndarray]] = OrderedDict()
         self.held = self.encoded = self.reused = 0
@@ -150,8 +150,8 @@ class ChunkEncoder:
         return entries
 
     def _encode(self, parts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.int32) for x in found]
+        found = self.pieces.encode([p.decode() for p in parts])
+        return [np.frombuffer(x, self.pieces.kind).astype(np.int32) for x in found]
 
     def decode(self, ids: Iterable[np.ndarray]) -> list[str]:
         """The text of each list of ids, special tokens included."""
@@ -168,10 +168,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, mean_bytes: int = MEA
     Returns doc_id, token_ids (array of int) and decoded_text.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        tokenizer_json = docs.sparkSession.sparkContext.broadcast(f.read())
+        # A worker process keeps a broadcast value from task to task, and with it the ids of the pieces it has seen.
+        shared = docs.sparkSession.sparkContext.broadcast((f.read(), {}))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_json.value, mean_bytes, cache_bytes)
+        tokenizer_json, known_pieces = shared.value
+        encoder = ChunkEncoder(tokenizer_json, mean_bytes, cache_bytes, known_pieces)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 ids = encoder.encode_block(block)

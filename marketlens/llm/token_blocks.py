@@ -18,9 +18,7 @@ A folder holds two Parquet tables, which Spark can keep in any store:
 from __future__ import annotations
 
 import hashlib
-import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
@@ -32,72 +30,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.llm.pieces import PieceEncoder
 from marketlens.llm.tables import read_table
 from marketlens.llm.words import text_blocks
 from marketlens.session import work_dir, written
 
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 1 << 16
-#: The dictionary is trained on so many documents, none longer than so many bytes: it serves short texts.
+#: The dictionary is trained on about so many documents, none longer than so many bytes: it serves short texts.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 4000, 1 << 14
 LEVEL = 3
 
 
-#: White space, digits, Latin letters and common marks: their lower case and composed form don't depend on their neighbours.
-_PLAIN = r"\t-\r -~\u00a1-\u00ac\u00ae-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2010-\u2027\u2030-\u205e\u20ac\u2122"
-#: Classes in a tokeniser's splitting rule, and what they match among those characters.
-_CLASSES = {r"[^\s\p{L}\p{N}]": r"(?:[^\w\s]|_)", r"[\p{L}]": r"[^\W\d_]", r"[\p{N}]": r"\d"}
-
-
-class PieceEncoder:
-    """Encodes texts with a tokeniser that lower-cases them and drops white space.
-
-    The tokeniser's own splitting rule cuts a text into pieces, mostly words, which
-    no token crosses. A bounded memory keeps the ids of pieces, so only unseen ones go
-    through the vocabulary. Texts with characters beyond ``_PLAIN`` or a possible
-    special token go through the whole tokeniser.
-    """
-
-    def __init__(self, tokenizer_json: str, most_pieces: int = 400_000) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
-        self.whole, self.vocabulary = (Tokenizer.from_str(tokenizer_json) for _ in range(2))
-        for one in (self.whole, self.vocabulary):
-            one.no_truncation()
-            one.no_padding()
-        self.vocabulary.normalizer = normalizers.Sequence([])
-        self.vocabulary.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        rules = json.loads(tokenizer_json)
-        if (self.whole.encode(" \t\n\v\f\r ", add_special_tokens=False).ids
-                or "Lowercase" not in [step["type"] for step in rules["normalizer"]["normalizers"]]):
-            raise ValueError("pieces can be encoded apart only by a tokeniser that lower-cases text and drops white space")
-        rule = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        for written_as, plain in _CLASSES.items():
-            rule = rule.replace(written_as, plain)
-        self.cut = re.compile(rule).findall
-        self.unusual = re.compile(f"[^{_PLAIN}]|<\\|").search
-        self.kind = "H" if max(self.whole.get_vocab().values()) < 1 << 16 else "I"
-        self.most_pieces = most_pieces
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text as native integers of two bytes, or four for a larger vocabulary."""
-        unusual = [i for i, text in enumerate(texts) if self.unusual(text)]
-        whole = dict(zip(unusual, self._ids(self.whole, [texts[i] for i in unusual])))
-        pieces = [[] if i in whole else self.cut(text.lower()) for i, text in enumerate(texts)]
-        distinct = set().union(*pieces)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > self.most_pieces:
-            self.known, new = {}, distinct
-        listed = list(new)
-        self.known.update(zip(listed, self._ids(self.vocabulary, listed)))
-        return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, own)) for i, own in enumerate(pieces)]
-
-    def _ids(self, tokenizer, texts: list[str]) -> Iterator[bytes]:
-        return (array(self.kind, x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-
-
 def train_dictionary(samples: Sequence[bytes], n_bytes: int = DICTIONARY_BYTES) -> bytes:
     """A zstandard dictionary for such id arrays; where they are too few to train one, the arrays themselves."""
     try:
@@ -112,9 +56,10 @@ def _codec(kind: type, dictionary: bytes, **options):
 
 
 def _dictionary_sample(docs: DataFrame) -> list[str]:
+    """About ``SAMPLE_DOCUMENTS`` short texts, picked by a hash of the id; never more than twice as many."""
     short = docs.filter(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
-    rows = short.select("text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS).collect()
-    return [row.text for row in rows]
+    every = max(1, docs.count() // SAMPLE_DOCUMENTS)
+    return [row.text for row in short.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").limit(2 * SAMPLE_DOCUMENTS).collect()]
 
 
 def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, block_bytes: int = BLOCK_BYTES) -> None:
@@ -123,7 +68,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. A null
     text counts as empty and has the end id alone. Repeated rows are written as
     often as they occur, and a null doc_id comes before all others. An empty
-    table gives a folder without blocks. The dictionary comes from at most
+    table gives a folder without blocks. The dictionary comes from about
     ``SAMPLE_DOCUMENTS`` texts; all texts are compressed with it.
     """
     spark = docs.sparkSession
@@ -135,11 +80,12 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary), len(end))],
                           "dictionary_hash string, dictionary binary, id_bytes int").coalesce(1).write.parquet(f"{path}/dictionary")
-    shared = spark.sparkContext.broadcast((tokenizer_json, dictionary))
+    # A worker process keeps a broadcast value from task to task, and with it the ids of the pieces it has seen.
+    shared = spark.sparkContext.broadcast((tokenizer_json, dictionary, {}))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, trained = shared.value
-        pieces, packer = PieceEncoder(tokenizer), _codec(zstandard.ZstdCompressor, trained, level=LEVEL, write_checksum=True)
+        tokenizer, trained, known = shared.value
+        pieces, packer = PieceEncoder(tokenizer, known), _codec(zstandard.ZstdCompressor, trained, level=LEVEL, write_checksum=True)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 ids = [x + end for x in pieces.encode([block.text(i).decode() for i in range(block.n_texts)])]

@@ -1,6 +1,7 @@
 """Token blocks against the tokeniser itself, on texts made up for the tests."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -16,8 +17,8 @@ TEXTS = [*ODD_TEXTS, "It's THE cat's <|endoftext|>tail, isn't it? 3½ x² 42", "
          *(prose(i, 80) for i in range(40)), prose(3, 80)]
 
 
-def whole_text_ids(texts):
-    tokenizer = Tokenizer.from_file(TOKENIZER)
+def whole_text_ids(texts, path=TOKENIZER):
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
@@ -51,12 +52,16 @@ def test_single_documents_are_found_by_the_index(spark, folder):
     assert blocks.count() > blocks.select("part").distinct().count() > 3
 
 
-def test_a_small_memory_of_pieces_gives_the_same_ids():
-    with open(TOKENIZER, encoding="utf-8") as f:
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_small_memory_of_pieces_gives_the_same_ids(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(path, encoding="utf-8") as f:
         encoder = token_blocks.PieceEncoder(f.read(), most_pieces=10)
-    texts = [t or "" for t in TEXTS]
+    rng = random.Random(5)
+    mixed = ["".join(rng.choice("ab Z9'_ß·½é…\t\n  .,-'sT€ªñÅİ") for _ in range(40)) for _ in range(2000)]  # made up
+    texts = [t or "" for t in TEXTS] + mixed
     found = [np.frombuffer(x, np.uint16).tolist() for one in texts for x in encoder.encode([one])]
-    assert found == whole_text_ids(texts)
+    assert found == whole_text_ids(texts, path)
 
 
 def test_another_dictionary_is_refused(spark, folder):
