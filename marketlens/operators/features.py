@@ -169,7 +169,7 @@ FINAL_KEY_ATTRIBUTES = ["attribute2", "attribute4", "attribute7"]
 
 
 def failure_features_final(readings: DataFrame, key_attributes: Sequence[str] = FINAL_KEY_ATTRIBUTES,
-                           eps: float = EPS) -> DataFrame:
+                           eps: float = EPS, causal: bool = False) -> DataFrame:
     """The 61 engineered inputs of the final failure model, plus the 9 raw counters.
 
     Per key counter: lagged mean and sample std over 3, 7, 14 and 30 readings,
@@ -179,9 +179,10 @@ def failure_features_final(readings: DataFrame, key_attributes: Sequence[str] =
     of z-scores, max fleet z-score, five alert rules with their count and an
     any-rule flag; then weekday, day of month and device age. Missing values
     become 0 at the end. The device z-score uses the device's whole history,
-    so it sees later readings.
+    so it sees later readings; with ``causal`` it uses the history so far.
     """
     w = _w()
+    history = w.rowsBetween(Window.unboundedPreceding, 0) if causal else whole_device()
     layer1 = []
     for a in key_attributes:
         x = F.col(a)
@@ -189,8 +190,8 @@ def failure_features_final(readings: DataFrame, key_attributes: Sequence[str] =
             layer1.append(F.avg(x).over(lagged(n)).alias(f"{a}_roll_mean_{n}d"))
             layer1.append(F.stddev_samp(x).over(lagged(n)).alias(f"{a}_roll_std_{n}d"))
         layer1.append((x - F.lag(x, 1).over(w)).alias(f"{a}_diff"))
-        m = F.avg(x).over(whole_device())
-        s = F.stddev_samp(x).over(whole_device())
+        m = F.avg(x).over(history)
+        s = F.stddev_samp(x).over(history)
         layer1.append(((x - m) / (s + F.lit(eps))).alias(f"{a}_zscore"))
     base = readings.select("device", "date", "failure", *ATTRIBUTES, *layer1)
     layer2 = []
@@ -239,11 +240,37 @@ def failure_features_final(readings: DataFrame, key_attributes: Sequence[str] =
                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feature_cols])
 
 
+def spread_by_device(readings: DataFrame) -> DataFrame:
+    """The readings in as many partitions as the session shuffles into, each device in one.
+
+    Device windows need no further shuffle then. Without a fixed number, adaptive
+    execution would merge the narrow readings into a few tasks, which then had to
+    build and score all the wide inputs.
+    """
+    return readings.repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "device")
+
+
 def final_feature_columns(features: DataFrame) -> list[str]:
     """Model inputs of a feature table: every column but the key and the label."""
     return [c for c in features.columns if c not in ("device", "date", "failure", "label", "split")]
 
 
+#: Groups of the final model's inputs, by what their names contain. An input belongs to the first group that fits.
+FINAL_GROUPS = {
+    "alert_rules": ("rule",), "fleet_zscore": ("fleet_zscore",), "device_zscore": ("zscore",), "spikes": ("spike",),
+    "rolling_mean": ("roll_mean",), "rolling_std": ("roll_std",), "changes": ("diff", "accel"),
+    "calendar": ("day_of_",), "device_age": ("device_age",), "raw_counters": ("attribute",),
+}
+
+
+def final_feature_groups(columns: Sequence[str]) -> dict[str, list[str]]:
+    """The given inputs of the final model by group; every input is in exactly one."""
+    groups: dict[str, list[str]] = {name: [] for name in FINAL_GROUPS}
+    for column in columns:
+        groups[next(name for name, parts in FINAL_GROUPS.items() if any(part in column for part in parts))].append(column)
+    return {name: own for name, own in groups.items() if own}
+
+
 def calendar_features(readings: DataFrame) -> DataFrame:
     """Weekday, day of month, ISO week, weekend flag and cyclic weekday encoding."""
     wd = F.weekday("date")
@@ -389,6 +416,23 @@ def features_v5(readings: DataFrame, key_attributes: Sequence[str] = V5_KEY_ATTR
     return combos.select("device", "date", "failure", *[finite0(c) for c in feats])
 
 
+#: Groups of the v5 inputs, by what their names contain. An input belongs to the first group that fits.
+V5_GROUPS = {
+    "interaction": ("a7_x_a4", "spike7_product", "z_product", "z_sum", "z_max", "bands_exceeded"), "rolling_mean": ("lag_mean",),
+    "rolling_std": ("lag_std",), "diff": ("diff", "accel"), "spike": ("spike",), "max": ("ratio_max", "range_pos"), "min_ratio": ("ratio_min",),
+    "zscore": ("exp_z",), "pct": ("pct_rank",), "days_since": ("rows_since_peak",), "momentum": ("momentum",), "bollinger": ("band",),
+    "always": ("",),
+}
+#: The tuned v5 model uses every group but this one.
+V5_LEFT_OUT = {"spike"}
+
+
+def select_v5_features(columns: Sequence[str], left_out: set[str] = V5_LEFT_OUT) -> list[str]:
+    """The given v5 inputs without those of the groups left out."""
+    group = lambda column: next(name for name, parts in V5_GROUPS.items() if any(part in column for part in parts))
+    return [column for column in columns if group(column) not in left_out]
+
+
 def causal_device_features(readings: DataFrame, attributes: Sequence[str] = ("attribute2", "attribute4", "attribute7")) -> DataFrame:
     """Z-score and percentile rank of each counter among the device's values up to and including the reading.
 

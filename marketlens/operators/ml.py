@@ -9,11 +9,12 @@ expressions, so scoring stays inside whole-stage code generation.
 
 MLlib has no balanced ensembles; they are composed here:
 
-* balanced bagging: each tree trains on a bootstrap of all positive rows plus an
+* balanced bagging: each tree trains on a bootstrap of the positive rows plus an
   equally sized random draw of negatives (a different draw per tree), and the
-  trees are joined into one forest, which averages their probabilities;
-* the member fits are independent Spark jobs and run concurrently from a small
-  thread pool, so the cluster is shared by all bags at once.
+  trees' probabilities are averaged;
+* the easy ensemble: the same draws, each with a series of boosted stumps.
+
+``marketlens.operators.bagged_trees`` trains all members in one job.
 
 Thresholds are chosen on a validation slice cut from the end of the training
 period, never on the test rows.
@@ -25,7 +26,7 @@ import json
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -40,9 +41,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import evaluation as ev
-from marketlens.operators.features import failure_features_final, final_feature_columns
-from marketlens.operators.labels import forward_failure_label, split_date
+from marketlens.operators.bagged_trees import BaggedTrees, train_bagged_trees
+from marketlens.operators.features import failure_features_final, final_feature_columns, spread_by_device
+from marketlens.operators.labels import forward_failure_label, split_date, temporal_split, train_scaling_stats
+from marketlens.operators.neighbors import neighbor_marks
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.session import written
+from marketlens.sources.schemas import ATTRIBUTES
 
 LABEL = "label"
 FEATURES = "features"
@@ -60,7 +65,7 @@ def training_frame(readings: DataFrame, label: str = "failure", ratio: float = 0
     ``label`` is ``failure`` (same-day failure) or ``forward`` (failure within
     the next ``n`` readings).
     """
-    feats = failure_features_final(readings)
+    feats = failure_features_final(spread_by_device(readings))
     if label == "forward":
         labelled = forward_failure_label(feats, n).drop("rows_to_failure")
     else:
@@ -160,82 +165,19 @@ def _fit_all(fits):
 # Balanced bagging
 # ---------------------------------------------------------------------------
 
-@dataclass
-class BaggingModel:
-    """Member forests whose positive-class probabilities are averaged by tree count."""
-
-    members: list[RandomForestClassificationModel]
-    weights: list[int] = field(default_factory=list)
-
-    def score(self, df: DataFrame, out: str = "score") -> DataFrame:
-        cur = df
-        cols = []
-        for i, m in enumerate(self.members):
-            m = m.copy()
-            m.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
-            cur = m.transform(cur).drop(f"_raw{i}", f"_pred{i}")
-            cols.append(f"_prob{i}")
-        total = float(sum(self.weights))
-        avg = sum(positive_share(c) * F.lit(w / total) for c, w in zip(cols, self.weights))
-        return cur.select(*df.columns, avg.alias(out))
-
-    def feature_importances(self) -> np.ndarray:
-        total = float(sum(self.weights))
-        return sum(m.featureImportances.toArray() * (w / total) for m, w in zip(self.members, self.weights))
-
-    def save(self, path: str) -> None:
-        for i, m in enumerate(self.members):
-            m.write().overwrite().save(f"{path}/member_{i}")
-
-    @staticmethod
-    def load(path: str, weights: list[int]) -> BaggingModel:
-        members = [RandomForestClassificationModel.load(f"{path}/member_{i}") for i in range(len(weights))]
-        return BaggingModel(members, weights)
-
+def train_balanced_bagging(train: DataFrame, n_estimators: int = 93, max_depth: int = 30, seed: int = 42) -> BaggedTrees:
+    """Balanced bagging: ``n_estimators`` trees, each over a 1:1 draw of its own, all grown in one job."""
+    return train_bagged_trees(train, [range(_n_inputs(train))], n_estimators, max_depth, seed)
 
-def balanced_bags(train: DataFrame, bags: int, seed: int) -> list[DataFrame]:
-    """One 1:1 balanced training set per bag: all positives plus a fresh draw of negatives.
 
-    When the training rows hold only one class, no balanced draw exists and
-    every bag is the whole training set.
-    """
-    counts = {r[LABEL]: r["c"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("c")).collect()}
-    pos, neg = counts.get(1, 0), counts.get(0, 0)
-    if pos == 0 or neg == 0:
-        return [train for _ in range(bags)]
-    rate = min(1.0, pos / neg)
-    positives = train.filter(F.col(LABEL) == 1)
-    out = []
-    for b in range(bags):
-        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(b), F.col("device"), F.col("date")), F.lit(1_000_000)) / 1_000_000.0
-        out.append(positives.unionByName(train.filter((F.col(LABEL) == 0) & (u < rate))))
-    return out
-
-
-def joined_forest(forests: list[RandomForestClassificationModel]) -> RandomForestClassificationModel:
-    """One forest of all trees. A tree whose bootstrap came out empty has no vote in it."""
-    context = SparkSession.getActiveSession().sparkContext
-    classes = context._jvm.org.apache.spark.ml.classification
-    trees = [tree for forest in forests for tree in forest._java_obj.trees()]
-    array = context._gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
-    for i, tree in enumerate(trees):
-        array[i] = tree
-    java = classes.RandomForestClassificationModel(forests[0].uid, array, forests[0].numFeatures,
-                                                   max(forest.numClasses for forest in forests))
-    java.set(java.numTrees(), len(trees))
-    return RandomForestClassificationModel(java).setFeaturesCol(FEATURES)
+def easy_ensemble(train: DataFrame, subsets: int = 24, rounds: int = 52, step: float = 0.056, seed: int = 42) -> BaggedTrees:
+    """Boosted stumps on ``subsets`` balanced draws, all trained in one job; their probabilities are averaged."""
+    return train_bagged_trees(train, [range(_n_inputs(train))], subsets, seed=seed, rounds=rounds, step=step)
 
 
-def train_balanced_bagging(train: DataFrame, n_estimators: int = 93, max_depth: int = 30, seed: int = 42) -> BaggingModel:
-    """Balanced bagging: ``n_estimators`` trees, each over a 1:1 draw of its own."""
-    sets = balanced_bags(train, n_estimators, seed)
-
-    def fitter(i):
-        tree = RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, numTrees=1, maxDepth=max_depth,
-                                      bootstrap=True, subsamplingRate=1.0, seed=seed + i)
-        return lambda: tree.fit(sets[i])
-
-    return BaggingModel([joined_forest(_fit_all([fitter(i) for i in range(n_estimators)]))], [n_estimators])
+def _n_inputs(prepared: DataFrame) -> int:
+    row = prepared.select(vector_to_array(FEATURES).alias("x")).first()
+    return len(row.x) if row else 0
 
 
 # ---------------------------------------------------------------------------
@@ -268,7 +210,7 @@ class FailureModel:
     """Preprocessing, an ensemble, its threshold and metrics: everything scoring needs."""
 
     pre: Preprocessor
-    model: BaggingModel
+    model: BaggedTrees
     threshold: float
     metrics: dict
 
@@ -288,7 +230,7 @@ class FailureModel:
     @staticmethod
     def load(spark: SparkSession, path: str) -> FailureModel:
         meta = json.loads(spark.read.text(f"{path}/bundle.json").first()[0])
-        model = BaggingModel.load(f"{path}/ensemble", meta["member_trees"])
+        model = BaggedTrees.load(f"{path}/ensemble", len(meta["preprocessing"]["features"]))
         return FailureModel(Preprocessor.from_json(meta["preprocessing"]), model, meta["threshold"], meta["metrics"])
 
 
@@ -421,43 +363,49 @@ def smote(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, clean
     synthetic row is ``x + u * (neighbour - x)`` with ``u`` from a seeded hash.
     ``cleaning`` may be ``enn`` (drop rows whose 3 nearest neighbours do not all
     share their class) or ``tomek`` (drop both ends of opposite-class mutual
-    nearest neighbours); both search all rows.
+    nearest neighbours). Further columns of ``rows`` are kept, null in synthetic rows.
     """
     from marketlens.operators.sampling import dense_index
-    from marketlens.operators.similarity import euclidean_neighbors
+
+    if cleaning not in (None, "enn", "tomek"):
+        raise ValueError("cleaning must be None, 'enn' or 'tomek'")
 
     counts = {r["label"]: r["c"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("c")).collect()}
     n_min, n_maj = counts.get(1, 0), counts.get(0, 0)
-    need = max(0, math.ceil(ratio * n_maj) - n_min)
+    need = max(0, math.floor(ratio * n_maj) - n_min)
     out = rows.withColumn("synthetic", F.lit(False))
     if need > 0 and n_min >= 2:
         minority = rows.filter(F.col("label") == 1)
         idx = dense_index(minority.select("row_id"), "row_id", seed)
         base, extra = divmod(need, n_min)
         quotas = idx.select("row_id", (F.lit(base) + F.when(F.col("idx") < extra, 1).otherwise(0)).alias("q"))
-        out = out.unionByName(_interpolate(minority, quotas, k, seed, block_size))
-    if cleaning == "enn":
-        nn = euclidean_neighbors(out.select("row_id", "x"), 3, block_size)
-        lab = out.select(F.col("row_id").alias("neighbor_id"), F.col("label").alias("nl"))
-        own = out.select("row_id", "label")
-        bad = (nn.join(lab, "neighbor_id").join(own, "row_id").groupBy("row_id")
-               .agg(F.bool_and(F.col("nl") == F.col("label")).alias("ok")).filter(~F.col("ok")).select("row_id"))
-        out = out.join(bad, "row_id", "left_anti")
-    elif cleaning == "tomek":
-        nn = euclidean_neighbors(out.select("row_id", "x"), 1, block_size).select("row_id", "neighbor_id")
-        lab = out.select("row_id", "label")
-        mutual = (nn.alias("a").join(nn.alias("b"), (F.col("a.row_id") == F.col("b.neighbor_id")) &
-                                     (F.col("a.neighbor_id") == F.col("b.row_id")))
-                  .select(F.col("a.row_id").alias("row_id"), F.col("a.neighbor_id").alias("neighbor_id")))
-        opposite = (mutual.join(lab, "row_id")
-                    .join(lab.select(F.col("row_id").alias("neighbor_id"), F.col("label").alias("nl")), "neighbor_id")
-                    .filter(F.col("label") != F.col("nl")).select("row_id"))
-        out = out.join(opposite, "row_id", "left_anti")
-    elif cleaning is not None:
-        raise ValueError("cleaning must be None, 'enn' or 'tomek'")
+        out = out.unionByName(_interpolate(minority, quotas, k, seed, block_size), allowMissingColumns=True)
+    if cleaning is not None:
+        out = written(out, "oversampled")
+        wrong = {"enn": ~F.col("keep"), "tomek": F.col("tomek")}[cleaning]
+        out = out.join(neighbor_marks(out).filter(wrong).select("row_id"), "row_id", "left_anti")
     return out
 
 
+def cleaned_training_set(readings: DataFrame, ratio: float = 0.3, seed: int = 42) -> DataFrame:
+    """The training readings with synthetic failures, and marks for the rows that lie among the other class.
+
+    Counters are scaled by the training median and interquartile range, and a
+    missing one counts as the median. No row is removed: ``keep`` is false where not
+    all of the 3 nearest rows share the row's class, and ``tomek`` is true for both
+    ends of a link between the classes. Synthetic rows have no device and date.
+    """
+    scales = {r.attribute: r for r in train_scaling_stats(readings).collect()}
+    train = temporal_split(readings).filter("split = 'train'")
+    x = [F.coalesce((F.col(a) - F.lit(scales[a].median)) / F.lit(scales[a].scale or 1.0), F.lit(0.0)) for a in ATTRIBUTES]
+    rows = train.select(F.concat_ws("|", "device", F.col("date").cast("string")).alias("row_id"), F.col("failure").cast("int").alias("label"),
+                        F.array(*x).alias("x"), "device", "date")
+    full = written(smote(written(rows, "training-rows"), ratio, seed=seed), "balanced-rows")
+    return full.join(neighbor_marks(full), "row_id").select(
+        "device", "date", F.col("label").alias("failure"), "synthetic", *[F.col("x")[i].alias(f"x{i + 1}") for i in range(len(ATTRIBUTES))],
+        "keep", "tomek")
+
+
 def adasyn(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, block_size: int = 2000) -> DataFrame:
     """Adaptive synthetic oversampling: more synthetic rows where the minority is hardest to learn.
 
@@ -492,13 +440,13 @@ def adasyn(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, bloc
 # Importance and learning curve
 # ---------------------------------------------------------------------------
 
-def tree_importance(model: BaggingModel, features: list[str]) -> DataFrame:
+def tree_importance(model: BaggedTrees, features: list[str]) -> DataFrame:
     spark = SparkSession.getActiveSession()
     imp = model.feature_importances()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, imp)], "feature string, importance double")
 
 
-def permutation_importance(model: BaggingModel, prepared: DataFrame, features: list[str], threshold: float,
+def permutation_importance(model: BaggedTrees, prepared: DataFrame, features: list[str], threshold: float,
                            repeats: int = 10, seed: int = 42, partitions: int = 8) -> DataFrame:
     """Mean and population std of the accuracy drop when one input is shuffled.
 
@@ -637,27 +585,3 @@ def importance_filter(prepared: DataFrame, features: list[str], threshold: float
     rows = [(f, float(imp[i]), rank[i], bool(rank[i] <= top_k) if top_k else bool(imp[i] >= threshold))
             for i, f in enumerate(features)]
     return prepared.sparkSession.createDataFrame(rows, "feature string, importance double, rank int, kept boolean")
-
-
-def easy_ensemble(train: DataFrame, subsets: int = 24, rounds: int = 52, step: float = 0.056,
-                  seed: int = 42) -> list:
-    """Boosted stumps on ``subsets`` balanced draws (all positives, fresh negatives each)."""
-    sets = balanced_bags(train, subsets, seed)
-
-    def fitter(i):
-        est = GBTClassifier(labelCol=LABEL, featuresCol=FEATURES, maxIter=rounds, maxDepth=1, stepSize=step,
-                            seed=seed + i)
-        return lambda: est.fit(sets[i])
-
-    return _fit_all([fitter(i) for i in range(subsets)])
-
-
-def average_probability(models: list, df: DataFrame, out: str = "score") -> DataFrame:
-    """Mean positive-class probability of several fitted classifiers."""
-    cur, cols = df, []
-    for i, m in enumerate(models):
-        m = m.copy()
-        m.setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_y{i}")
-        cur = m.transform(cur).drop(f"_r{i}", f"_y{i}")
-        cols.append(f"_p{i}")
-    return cur.select(*df.columns, (sum(positive_share(c) for c in cols) / F.lit(float(len(cols)))).alias(out))

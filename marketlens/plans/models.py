@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import ml
+from marketlens.operators import backtest, ml
 from marketlens.operators.features import final_feature_columns
 from marketlens.session import work_dir
 from marketlens.sources.telemetry import readings_from_dir
@@ -116,6 +116,11 @@ def smote_oversample(spark: SparkSession, data_dir: str, ratio: float = 0.3, cle
     return ml.smote(train, ratio=ratio, cleaning=cleaning)
 
 
+def cleaned_training_set(spark: SparkSession, data_dir: str, ratio: float = 0.3) -> DataFrame:
+    """Training readings balanced with synthetic failures, with marks for the rows that lie among the other class."""
+    return ml.cleaned_training_set(readings_from_dir(spark, data_dir), ratio)
+
+
 def adasyn_oversample(spark: SparkSession, data_dir: str, ratio: float = 0.3) -> DataFrame:
     """Training rows after adaptive oversampling: failures surrounded by healthy readings get more synthetic rows."""
     _, prepared, _ = _prepared(spark, data_dir)
@@ -155,6 +160,10 @@ def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 50) -> D
                           featureSubsetStrategy=f"{best.feature_fraction:.2f}").fit(train)
     test = ml.positive_probability(tuned, prepared.filter("split = 'test'"), "score")
     tuned_row = ml.evaluate(test, float(best.threshold), "gbt_tuned")
+    for name, train_ensemble in (("balanced_bagging", ml.train_balanced_bagging), ("easy_ensemble", ml.easy_ensemble)):
+        ensemble = train_ensemble(prepared.filter("split = 'train'"))
+        threshold = ml.choose_threshold(ensemble.score(prepared.filter("split = 'valid'")))
+        baseline = baseline.unionByName(ml.evaluate(ensemble.score(prepared.filter("split = 'test'")), threshold, name))
     rows = baseline.withColumn("stage", F.lit("baseline")).unionByName(tuned_row.withColumn("stage", F.lit("tuned")))
     return rows.select("model", "stage", "threshold", "savings", "auc", "precision", "recall", "f1", "cost") \
         .orderBy(F.desc("savings"), "model")
@@ -163,10 +172,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 50) -> D
 def easy_ensemble_model(spark: SparkSession, data_dir: str, subsets: int = 24, rounds: int = 52) -> DataFrame:
     """Boosted stumps over balanced subsets, probabilities averaged; test metrics."""
     _, prepared, _ = _prepared(spark, data_dir)
-    members = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds)
-    valid = ml.average_probability(members, prepared.filter("split = 'valid'"))
-    threshold = ml.choose_threshold(valid)
-    test = ml.average_probability(members, prepared.filter("split = 'test'"))
+    model = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds)
+    threshold = ml.choose_threshold(model.score(prepared.filter("split = 'valid'")))
+    test = model.score(prepared.filter("split = 'test'"))
     return ml.evaluate(test, threshold, "easy_ensemble")
 
 
@@ -200,17 +208,26 @@ def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_pipeline_v5(spark: SparkSession, data_dir: str, subsets: int = 24, rounds: int = 52,
                         threshold: float = 0.87) -> DataFrame:
-    """The v5 pipeline: v5 features, time split, robust scaling fitted on train, boosted-stump
+    """The v5 pipeline: the selected v5 features, time split, robust scaling fitted on train, boosted-stump
     ensemble over balanced subsets, alerts at a fixed threshold; test confusion, cost and report."""
-    from marketlens.operators.features import features_v5
+    from marketlens.operators.features import features_v5, select_v5_features
     from marketlens.operators.labels import temporal_split
     readings = readings_from_dir(spark, data_dir)
     feats = features_v5(readings)
     split = temporal_split(readings).select("device", "date", "split")
     frame = feats.withColumnRenamed("failure", ml.LABEL).join(split, ["device", "date"]).checkpoint(eager=True)
-    features = [c for c in frame.columns if c not in ("device", "date", ml.LABEL, "split")]
+    features = select_v5_features([c for c in frame.columns if c not in ("device", "date", ml.LABEL, "split")])
     pre = ml.Preprocessor.fit(frame.filter("split = 'train'"), features)
     prepared = pre.transform(frame, KEEP).checkpoint(eager=True)
-    members = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds)
-    test = ml.average_probability(members, prepared.filter("split = 'test'"))
+    test = ml.easy_ensemble(prepared.filter("split = 'train'"), subsets, rounds).score(prepared.filter("split = 'test'"))
     return ml.evaluate(test, threshold, "easy_ensemble_v5")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, n_estimators: int = 93, threshold: float = 0.85) -> DataFrame:
+    """Replay the failure model month by month: train on the past, alert during the month, total the cost of its alerts."""
+    return backtest.walk_forward_backtest(readings_from_dir(spark, data_dir), n_estimators, threshold)
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str, n_estimators: int = 93) -> DataFrame:
+    """What each group of inputs adds to the failure model in savings, recall and precision."""
+    return backtest.feature_group_ablation(ml.training_frame(readings_from_dir(spark, data_dir)), n_estimators)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import offers as ops
-from marketlens.operators import overlap
+from marketlens.operators import forecast, overlap
 from marketlens.session import table_path, work_dir
 from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.offers import ingest_offers, offers_from_dir, read_raw_offers, valid_condition
@@ -298,3 +298,8 @@ def overlapping_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ticket_trend_curve(offers_from_dir(spark, data_dir))
+
+
+def offer_sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict for each recent offer, from what is known before it starts, the chance that it sells anything."""
+    return forecast.sale_forecast(offers_from_dir(spark, data_dir))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import ml
+from marketlens.operators.bagged_trees import train_bagged_trees
 from marketlens.operators.similarity import euclidean_neighbors, euclidean_query_neighbors
 from marketlens.plans import models as jobs
 
@@ -44,12 +45,15 @@ def test_smote_reaches_ratio_and_stays_between_parents(spark):
 
 
 @pytest.mark.parametrize("cleaning", ["enn", "tomek"])
-def test_cleaning_only_removes_rows(spark, cleaning):
-    df = _rows(spark)
+def test_cleaning_removes_the_marked_rows_only(spark, cleaning):
+    df = _rows(spark).withColumn("x", F.when(F.col("label") == 1, F.transform("x", lambda v: v - 3)).otherwise(F.col("x")))
     plain = ml.smote(df, ratio=0.3, k=5)
     cleaned = ml.smote(df, ratio=0.3, k=5, cleaning=cleaning)
-    assert cleaned.count() <= plain.count()
-    assert cleaned.join(plain, "row_id", "left_anti").count() == 0
+    rows = {r.row_id: (r.label, np.array(r.x)) for r in plain.collect()}
+    near = {a: sorted((b for b in rows if b != a), key=lambda b: np.sum((rows[a][1] - rows[b][1]) ** 2))[:3] for a in rows}
+    other = lambda a, b: rows[a][0] != rows[b][0]
+    gone = {a for a in rows if (any(other(a, b) for b in near[a]) if cleaning == "enn" else near[near[a][0]][0] == a and other(a, near[a][0]))}
+    assert gone and {r.row_id for r in cleaned.collect()} == set(rows) - gone
 
 
 def test_bundle_reload_gives_equal_scores(spark, data_dir):
@@ -57,16 +61,27 @@ def test_bundle_reload_gives_equal_scores(spark, data_dir):
     assert row.equal_scores and row.features == 70 and row.rows > 0
 
 
-def test_every_bagged_tree_has_a_draw_of_its_own_however_small(spark, monkeypatch):
+def test_every_member_has_a_draw_of_its_own_however_small(spark):
+    # Made-up readings for the test: the two devices with the smallest first input failed.
     rows = [(f"d{i}", dt.date(2024, 1, 1), int(i < 2), [float(i), float(i % 3)]) for i in range(40)]
     train = spark.createDataFrame(rows, "device string, date date, label int, x array<double>").select(
-        "device", "date", "label", ml.array_to_vector("x").alias("features")).cache()
-    draws, bags = [], ml.balanced_bags
-    monkeypatch.setattr(ml, "balanced_bags", lambda *args: draws.extend(bags(*args)) or draws)
-    model = ml.train_balanced_bagging(train, 24)
-    assert len(draws) == sum(m.getNumTrees for m in model.members) == 24
-    scores = {r.device: r.score for r in model.score(train).collect()}
-    assert len(scores) == 40 and scores["d0"] > 0.5 > scores["d39"]
+        "device", "date", "label", ml.array_to_vector("x").alias("features"))
+    for model, least in ((ml.train_balanced_bagging(train, 60), 30), (ml.easy_ensemble(train, 60, 20, 0.3), 30)):
+        assert least <= sum(model.weights) <= 60  # draws without a failure have no member
+        thresholds = {float(tree["threshold"][0]) for tree in model.models[0]}
+        assert len(thresholds) > 5
+        scores = {r.device: r.score for r in model.score(train).collect()}
+        assert len(scores) == 40 and scores["d0"] > 0.5 > scores["d39"]
+        assert np.isclose(model.feature_importances().sum(), 1.0)
+
+
+def test_models_of_one_class_vote_for_it(spark):
+    rows = [(f"d{i}", dt.date(2024, 1, 1), 0, [float(i)]) for i in range(5)]  # made up: nothing failed
+    train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>")
+    for rounds in (0, 5):
+        model = train_bagged_trees(train, [[0]], 3, rounds=rounds)
+        assert [r.score for r in model.score(train).collect()] == pytest.approx([0.0] * 5)
+        assert train_bagged_trees(train.limit(0), [[0]], 3, rounds=rounds).score(train).first().score is None
 
 
 def test_preprocessor_scales_with_zero_iqr_as_one(spark):
