@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import read_table
 from marketlens.session import work_dir, written
 
-RECORDS_PER_FILE = 5000
+#: An archive holds so many records at most, and about so many bytes: a reader unpacks it whole.
+RECORDS_PER_FILE, FILE_BYTES = 5000, 64 << 20
 LINE = "\r\n"
 FIRST_CAPTURE = 1_600_000_000
 
@@ -75,9 +76,11 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
         line("WARC-Refers-To", F.when(revisit, _record_id(F.col("holder")))),
         line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}Content-Length: "), F.octet_length("http"), F.lit(LINE + LINE))
+    mean = captures.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)) + 1000)).first()[0] or 1
+    most = max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / mean)))
     (rows.join(holders, "digest", "left").withColumn("http", http)
      .sortWithinPartitions(url_key(F.col("url")), "captured_at", "page_id").select(F.concat(head, "http"))
-     .write.option("lineSep", LINE + LINE).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", LINE + LINE).option("compression", "gzip").option("maxRecordsPerFile", most).text(path))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], memoryview]]:
@@ -121,6 +124,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                     row = (run, place, number(warc["WARC-Record-ID"]), warc.get("WARC-Target-URI"), warc.get("WARC-Date"), size,
                            digest, warc["WARC-Type"], number(warc["WARC-Refers-To"]) if revisit else None)
                     rows.append(row + ((None if revisit else bytes(payload).decode(),) if with_payload else ()))
+                if not rows:
+                    continue  # the only archive of an empty table
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if n in ("place", "page_id", "payload_bytes", "refers_to")
                                                            else pa.string()) for n, c in zip(names, zip(*rows))], names=names)
 
@@ -175,10 +180,11 @@ def merged_index(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives, read them back and return the merged index.
 
-    The pages carry no capture time; they are stamped one second apart in the order of their ids.
+    The pages carry no capture time; they are stamped one second apart in the order of
+    their ids, and start over after a billion seconds.
     """
     pages = read_table(spark, data_dir, "pages").select(
-        "page_id", "url", "html", F.timestamp_seconds(F.col("page_id") + FIRST_CAPTURE).alias("captured_at"))
+        "page_id", "url", "html", F.timestamp_seconds(F.pmod("page_id", F.lit(10 ** 9)) + FIRST_CAPTURE).alias("captured_at"))
     path = work_dir(spark, "archives")
     write_archives(pages, path)
     return merged_index(read_archives(spark, path)).select(

@@ -34,7 +34,9 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|textarea|title|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(?:class|role|(id))\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: In the main part, ids of these elements are made from headings and say nothing of their kind.
+HEADED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 LANDMARKS = {"article", "main"}
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -67,7 +69,8 @@ LEFT_OUT_NAMES |= COMMENT_NAMES | HEADER_NAMES | set(
 def _is_left_out(tag: str, attributes: str, within_landmark: bool) -> bool:
     if tag in ("html", "body", "main") or tag in VOID:
         return False
-    names = {re.sub("[_-]+", "-", name) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()}
+    named = [found[1:] for found in _NAMES.findall(attributes) if not (found[0] and within_landmark and tag in HEADED)]
+    names = {re.sub("[_-]+", "-", name) for found in named for name in "".join(found).lower().split()}
     if tag == "article" or (tag in LEFT_OUT and tag == "header" and within_landmark):
         return bool(names & COMMENT_NAMES)
     return tag in LEFT_OUT or bool((names - HEADER_NAMES if within_landmark else names) & LEFT_OUT_NAMES)
@@ -145,11 +148,30 @@ WORD_SCORES = {"marked": 10.0, "plain": 1.0, "out": 0.0}
 UNSEEN_TAG, LEFT_OUT_TAG = -0.5, -0.001
 
 
+def _empty_elements(tokens: list[tuple[str, str]]) -> set[int]:
+    """Places of the tags of elements without words, which say nothing about the text around them."""
+    empty, open_ = set(), []
+    for i, (kind, text) in enumerate(tokens):
+        if text:
+            if text.strip():
+                open_ = []
+        elif kind[0] != "/":
+            open_.append((kind, i))
+        elif open_ and open_[-1][0] == kind[1:]:
+            empty |= {open_.pop()[1], i}
+    return empty
+
+
 def extract_text(page: str, weights: dict[str, float]) -> str:
-    """Text of the best region: its blocks in page order, one to a line."""
+    """Text of the best region: its blocks in page order, one to a line. Where a main part is marked, only its text counts."""
     tokens = list(page_tokens(page))
+    if any(kind == "marked" and text.strip() for kind, text in tokens):
+        tokens = [("out" if kind == "plain" else kind, text) for kind, text in tokens]
+    empty = _empty_elements(tokens)
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, text) in enumerate(tokens):
+        if i in empty:
+            continue
         total += WORD_SCORES[kind] * len(text.split()) if text else (LEFT_OUT_TAG if kind[0] == "~" else weights.get(kind, UNSEEN_TAG))
         if total <= 0:
             total, start = 0.0, i + 1

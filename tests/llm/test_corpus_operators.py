@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import (balanced_shards, bilinear_lm, capture_archive, chunked_bpe, decontaminate, line_spread, main_text,
                             ngram_quality, odd_sketches, weak_quality)
@@ -244,11 +245,40 @@ def test_main_text_with_and_without_marked_part(spark):
     ('<article><div class="header"><h1>Title</h1></div><p>Own text.</p><div class="related-posts">More</div></article>',
      "Title\nOwn text."),
     ('<div class="header">Site name</div><div id="main-nav">Home</div><p>Own text.</p>', "Own text."),
+    ('<article><section id="search">How to search.</section><div id="comments">Nice post</div></article>', "How to search."),
 ])
 def test_only_whole_class_names_mark_what_to_leave_out(page, expected):
     assert main_text.extract_text(page, {}) == expected
 
 
+def test_text_around_a_marked_article_stays_out():
+    teaser = "<div>" + "read this other story too " * 6 + "</div>"
+    assert main_text.extract_text(f"{teaser}<article><p>Short article.</p></article>{teaser}", {"div": -8.0, "/div": -8.0}) == "Short article."
+
+
+def test_empty_elements_do_not_part_a_short_first_block_from_the_rest():
+    page = "<p>First words.</p>" + "<div><div> </div></div>" * 6 + "<p>" + "more words " * 20 + "</p>"
+    assert main_text.extract_text(page, {"div": -3.0, "/div": -3.0}).startswith("First words.\n")
+
+
+def test_archives_of_an_empty_table_and_of_large_page_ids(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    for name, rows in (("none", []), ("large", [(10 ** 13, "http://a.b/c", "x"), (3 * 10 ** 11, None, None)])):
+        (tmp_path / name).mkdir()
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name / "pages.parquet"))
+        found = capture_archive.archived_pages(spark, str(tmp_path / name)).collect()
+        assert sorted(r.page_id for r in found) == sorted(r[0] for r in rows)
+
+
+def test_archives_are_limited_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(capture_archive, "FILE_BYTES", 10_000)
+    pages = spark.createDataFrame([(i, "http://a.b/", str(i) * 1000) for i in range(30)], "page_id long, url string, html string")
+    path = work_dir(spark, "small-archives")
+    capture_archive.write_archives(pages.withColumn("captured_at", F.timestamp_seconds("page_id")).coalesce(1), path)
+    records = capture_archive.read_archives(spark, path)
+    assert records.count() == 30 and records.select("run").distinct().count() >= 5
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, none = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
