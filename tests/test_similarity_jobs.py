@@ -143,3 +143,12 @@ def test_own_encoder_gets_whole_titles_with_the_prefix_of_its_model_family(spark
         rows = encode_titles(titles, model, encoder_factory=factory).collect()
         assert {r.item_id: r.embedding for r in rows} == {1: [8 + extra, extra > 0], 2: [extra, extra > 0]}
         assert {r.model for r in rows} == {model}
+
+
+def test_approx_pairs_leave_out_a_pair_just_below_the_threshold(spark):
+    # Made-up vectors for the test, at cosines of 0.9 less and plus a trifle.
+    at = lambda cosine: [cosine, (1 - cosine ** 2) ** 0.5, 0.0]
+    rows = [("m", 1, [1.0, 0.0, 0.0]), ("m", 2, at(0.9 - 4e-13)), ("m", 3, [*at(0.9 + 4e-13)[:1], 0.0, at(0.9 + 4e-13)[1]])]
+    vectors = spark.createDataFrame(rows, "model string, item_id long, embedding array<double>")
+    found = sim.approx_similar_pairs(vectors, "m", 0.9, bits=1, bands=40).collect()
+    assert [(r.id_a, r.id_b) for r in found] == [(1, 3)] and found[0].score >= 0.9
