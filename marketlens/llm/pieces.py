@@ -13,8 +13,12 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+
 #: White space, digits, Latin letters and common marks: their lower case and composed form don't depend on their neighbours.
 PLAIN = r"\t-\r -~\u00a1-\u00ac\u00ae-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2010-\u2027\u2030-\u205e\u20ac\u2122"
+#: Stands between pieces that are encoded together; plain text can't hold it.
+SEPARATOR = "\0"
 #: The splitting rule that a byte-level pre-tokeniser has built in.
 BYTE_LEVEL_RULE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Classes in a splitting rule, and what they match among plain characters.
@@ -38,7 +42,8 @@ class PieceEncoder:
             one.no_truncation()
             one.no_padding()
         self.vocabulary.normalizer = normalizers.Sequence([])
-        self.vocabulary.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.vocabulary.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(SEPARATOR, "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         rules = json.loads(tokenizer_json)
         split = rules["pre_tokenizer"]
         rule = BYTE_LEVEL_RULE if split["type"] == "ByteLevel" else split["pretokenizers"][0]["pattern"]["Regex"]
@@ -48,6 +53,11 @@ class PieceEncoder:
         self.lower = "Lowercase" in [step["type"] for step in (rules["normalizer"] or {}).get("normalizers", [])]
         self.unusual = re.compile(f"[^{PLAIN}]|<\\|").search
         self.kind = "H" if max(self.whole.get_vocab().values()) < 1 << 16 else "I"
+        # In such a vocabulary a token has one character for each byte, and perhaps a mark of a word's end.
+        suffix = rules["model"]["end_of_word_suffix"] or ""
+        self.token_bytes = np.zeros(max(self.whole.get_vocab().values()) + 1, dtype=np.int64)
+        for token, number in self.vocabulary.get_vocab().items():
+            self.token_bytes[number] = len(token.removesuffix(suffix))
         self.most_pieces = most_pieces
         self.known = {} if known is None else known
 
@@ -61,9 +71,19 @@ class PieceEncoder:
         if len(self.known) + len(new) > self.most_pieces:
             self.known.clear()
             new = distinct
-        listed = list(new)
-        self.known.update(zip(listed, self._ids(self.vocabulary, listed)))
+        self._learn(list(new))
         return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, own)) for i, own in enumerate(pieces)]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode many pieces as one text, and find each one's ids by the number of bytes they stand for."""
+        for at in range(0, len(pieces), 1000):
+            part = pieces[at:at + 1000]
+            ids = np.array(self.vocabulary.encode_batch_fast([SEPARATOR.join(part)], add_special_tokens=False)[0].ids, dtype=self.kind)
+            bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(piece.encode()) for piece in part]), "right") * ids.itemsize
+            raw, start = ids.tobytes(), 0
+            for piece, end in zip(part, bounds.tolist()):
+                self.known[piece] = raw[start:end]
+                start = end
+
     def _ids(self, tokenizer, texts: list[str]) -> Iterator[bytes]:
         return (array(self.kind, x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False))

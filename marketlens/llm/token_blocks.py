@@ -40,6 +40,7 @@ DICTIONARY_BYTES = 1 << 16
 #: The dictionary is trained on about so many documents, none longer than so many bytes: it serves short texts.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 4000, 1 << 14
 LEVEL = 3
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def train_dictionary(samples: Sequence[bytes], n_bytes: int = DICTIONARY_BYTES) -> bytes:
@@ -87,7 +88,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id:
         tokenizer, trained, known = shared.value
         pieces, packer = PieceEncoder(tokenizer, known), _codec(zstandard.ZstdCompressor, trained, level=LEVEL, write_checksum=True)
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), TEXT_BYTES_AT_ONCE):
                 ids = [x + end for x in pieces.encode([block.text(i).decode() for i in range(block.n_texts)])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.n_texts), pa.array([len(x) // len(end) for x in ids], pa.int64()),
