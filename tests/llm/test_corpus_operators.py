@@ -125,6 +125,36 @@ def test_pages_of_mostly_boilerplate_keep_only_their_own_lines(spark):
     assert [got[i].text for i in range(len(texts))] == [texts[0], *own[1:], *[poem] * 6]
 
 
+def test_line_removal_equals_a_plain_count_of_sites(spark):
+    rng = random.Random(8)
+    lines = [f"Line number {i} of the shared lines" for i in range(40)] + [f"Short {i}" for i in range(6)] + ["", "\t"]
+    texts = ["\n".join([*rng.choices(lines, k=rng.randrange(1, 16)), *[f"Own line of page {i}"] * rng.randrange(2)]) for i in range(150)]
+    sites = [f"site{rng.randrange(60)}" for _ in texts]
+    where, first = {}, {}
+    for i, (text, site) in enumerate(zip(texts, sites)):
+        for line in filter(None, (x.strip() for x in text.split("\n"))):
+            where.setdefault(line, set()).add(site)
+            first.setdefault(line, i)
+    expected = []
+    for i, text in enumerate(texts):
+        shared = {x for x in where if len(where[x]) >= 12 and first[x] != i}
+        gone = {x for x in shared if len(x) >= 15 or len(where[x]) >= 120}
+        kept = [x for x in text.split("\n") if x.strip() not in gone]
+        expected.append("\n".join(kept) if any(x.strip() and x.strip() not in shared for x in kept) else text)
+    assert expected != texts
+    # Every row comes twice, and the extra columns have names that the operator uses itself.
+    docs = documents(spark, texts, sites).withColumn("line", F.lit(1)).withColumn("row", F.lit(2)).withColumn("remove", F.lit(3))
+    cleaned = line_spread.without_boilerplate(docs.unionAll(docs), min_sites=12)
+    assert cleaned.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == sorted([*enumerate(expected)] * 2)
+
+
+def test_short_lines_go_from_ten_times_as_many_sites(spark):
+    texts = [f"Read more\nSomething of its own, page {i}" for i in range(60)] + [f"The end.\nAnother text of its own, page {i}" for i in range(20)]
+    got = by_id(line_spread.without_boilerplate(documents(spark, texts, [f"site{i}" for i in range(80)])))
+    assert [got[i].text for i in range(80)] == [texts[0], *(t.split("\n")[1] for t in texts[1:60]), *texts[60:]]
+
+
 def test_quality_measures_equal_plain_counts(spark):
     texts = ODD_TEXTS + ["a b c a b c\nx#\nx#\n\n\n" + prose(3, 60), "| $5 & <b> |", "same same same same same"]
     got = by_id(ngram_quality.judge_documents(documents(spark, texts), LinearModel(np.zeros(1 << 18, np.float32), bias=1.0)))
