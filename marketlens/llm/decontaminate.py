@@ -26,7 +26,8 @@ from marketlens.llm.words import TextBlock, mix, text_blocks
 
 GRAM = 12
 EDIT_RATE = 0.07
-MIN_CHARS = 40
+#: Shorter passages also occur inside other words or with an edit by chance, so they must match exactly and as whole words.
+EDITED_CHARS = 40
 PASSAGE_BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 20
 
@@ -99,6 +100,7 @@ class PassageIndex:
     def __post_init__(self) -> None:
         sizes = np.array([len(p) for p in self.passages], dtype=np.int64)
         self.budgets = np.minimum(sizes * EDIT_RATE, (sizes - GRAM) // GRAM).astype(np.int64)
+        self.budgets[sizes < EDITED_CHARS] = 0
         hashes = [gram_hashes(p) for p in self.passages]
         every = np.concatenate([*hashes, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
@@ -149,6 +151,8 @@ class PassageIndex:
             if start >= 0:
                 start, edits = start + max(0, first), 0
                 end = start + len(passage)
+                if len(passage) < EDITED_CHARS and (own[max(start - 1, 0):start] != 0x20).any() | (own[end:end + 1] != 0x20).any():
+                    continue
             else:
                 edits, end = banded_edits(passage, own, first - budget, width + 2 * budget)
                 if edits > budget:
@@ -172,7 +176,7 @@ def build_index(rows: list[tuple[int, str]]) -> PassageIndex:
     for item_id, text in rows:
         plain, _ = plain_form(np.frombuffer((text or "").encode(), dtype=np.uint8))
         plain = np.frombuffer(plain.tobytes().strip(), dtype=np.uint8)
-        if len(plain) >= MIN_CHARS:
+        if len(plain) >= GRAM:
             ids.append(item_id)
             passages.append(plain)
     return PassageIndex(ids, passages)
@@ -193,8 +197,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are left out. Null and empty texts match nothing. Passages of fewer than 40
-    characters in plain form aren't searched, as such strings also occur by
-    chance. Returns doc_id, item_id, start and n_chars (the place in the text,
+    characters in plain form are found only without edits and as whole words.
+    Those shorter than one q-gram (12) aren't searched, as such strings are
+    everyday phrases. Returns doc_id, item_id, start and n_chars (the place in the text,
     in characters) and edits.
     """
     schema = T.StructType([docs.select("doc_id").schema[0], T.StructField("item_id", T.LongType()),

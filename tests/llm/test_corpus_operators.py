@@ -101,6 +101,13 @@ def test_benchmark_passages_are_found_with_edits_and_clean_texts_left_alone(spar
     assert next(r.edits for r in found if r.item_id == 1) == 4
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "Is it so?"), (3, "art of the sea")], "item_id long, text string")
+    texts = ["who wrote EMMA", "Quiz: who wrote Emma? Is it so?", "who wrote Emmas", "who wrote Emme", "Part of the sea, art of the sea.", "art of the seaside", None]
+    found = decontaminate.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.edits) for r in found) == [(0, 1, 0, 0), (1, 1, 6, 0), (4, 3, 17, 0)]
+
+
 def test_cross_site_lines_go_but_one_copy_and_copied_documents_stay(spark):
     banner = "Subscribe to our newsletter for more"
     own = [prose(i + 200, 60) for i in range(12)]
