@@ -13,13 +13,13 @@ from marketlens.session import written
 VISIT_COST, FAILURE_COST = 0.5, 1.0
 
 
-def monthly_auc(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve for each month of (month, failure, score); null where a month has one class or no scores."""
-    ties = scored.groupBy("month", "score").agg(F.sum("failure").alias("p"), F.sum(1 - F.col("failure")).alias("n"))
-    lower = F.coalesce(F.sum("n").over(Window.partitionBy("month").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def grouped_auc(scored: DataFrame, *keys: str) -> DataFrame:
+    """Area under the ROC curve for each group of (keys, failure, score); null where a group has one class or no scores."""
+    ties = scored.groupBy(*keys, "score").agg(F.sum("failure").alias("p"), F.sum(1 - F.col("failure")).alias("n"))
+    lower = F.coalesce(F.sum("n").over(Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     won = F.sum(F.col("p") * (F.col("lower") + F.col("n") / 2))
     pairs = F.sum("p").cast("double") * F.sum("n")
-    return ties.withColumn("lower", lower).groupBy("month").agg(F.when((pairs > 0) & (F.count("score") > 0), won / pairs).alias("auc"))
+    return ties.withColumn("lower", lower).groupBy(*keys).agg(F.when((pairs > 0) & (F.count("score") > 0), won / pairs).alias("auc"))
 
 
 def walk_forward_backtest(readings: DataFrame, n_trees: int = 93, threshold: float = 0.85, days: int = 30) -> DataFrame:
@@ -54,7 +54,7 @@ def walk_forward_backtest(readings: DataFrame, n_trees: int = 93, threshold: flo
         F.count_if((F.coalesce("covered", F.lit(0)) == 0) & (F.col("score") >= threshold)).alias("fp"))
     fn = F.col("failures") - F.col("tp")
     cost = (F.lit(VISIT_COST) * (F.col("tp") + F.col("fp")) + F.lit(FAILURE_COST) * fn).cast("double")
-    return (sizes.join(counts, "month").join(monthly_auc(scored), "month").withColumn("fn", fn).withColumn("cost", cost)
+    return (sizes.join(counts, "month").join(grouped_auc(scored, "month"), "month").withColumn("fn", fn).withColumn("cost", cost)
             .select("month", "train_rows", "test_rows", "failures", "tp", "fp", "fn", "cost",
                     F.when(F.col("failures") > 0, 100 * (F.col("failures") - F.col("cost")) / F.col("failures")).otherwise(0.0).alias("savings_pct"),
                     "auc"))

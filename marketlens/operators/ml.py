@@ -437,7 +437,7 @@ def adasyn(rows: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 42, bloc
 
 
 # ---------------------------------------------------------------------------
-# Importance and learning curve
+# Importance
 # ---------------------------------------------------------------------------
 
 def tree_importance(model: BaggedTrees, features: list[str]) -> DataFrame:
@@ -483,50 +483,6 @@ def permutation_importance(model: BaggedTrees, prepared: DataFrame, features: li
             .join(names, "feature").select(F.col("name").alias("feature"), "perm_mean", "perm_std"))
 
 
-def learning_curve(prepared: DataFrame, sizes: int = 10, seed: int = 42, trees: int = 20,
-                   max_depth: int = 6) -> DataFrame:
-    """Train and validation AUC of a forest trained on nested shares of the training rows.
-
-    Rows are ranked per class in seeded random order; share i/sizes keeps the
-    first ceil(share * n) rows of each class, so every size keeps the class mix
-    and contains the smaller ones.
-    """
-    from marketlens.operators.sampling import dense_index
-
-    base = class_weights(prepared.filter(F.col("split") == "train")).withColumn(
-        "_key", F.concat_ws("|", "device", F.col("date").cast("string")))
-    parts = []
-    for r in base.groupBy(LABEL).agg(F.count(F.lit(1)).alias("c")).collect():
-        ranked = dense_index(base.filter(F.col(LABEL).eqNullSafe(F.lit(r[LABEL]))), "_key", seed)
-        parts.append(ranked.withColumnRenamed("idx", "_idx").withColumn("_c", F.lit(int(r["c"]))))
-    train = parts[0]
-    for p in parts[1:]:
-        train = train.unionByName(p)
-    train = train.drop("_key").checkpoint(eager=True)
-    valid = prepared.filter(F.col("split") == "valid")
-    shares = [(i + 1) / sizes for i in range(sizes)]
-
-    def fit(share):
-        def run():
-            part = train.filter(F.col("_idx") < F.ceil(F.lit(share) * F.col("_c")))
-            model = RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, weightCol="weight", numTrees=trees,
-                                           maxDepth=max_depth, seed=seed).fit(part)
-
-            def auc(df):
-                s = positive_probability(model, df, "score").select(F.col(LABEL).alias("failure"), "score")
-                return ev.roc_curve(s).agg(F.max("auc")).first()[0]
-            return share, part.count(), auc(part.drop("_idx", "_c", "weight")), auc(valid)
-        return run
-
-    rows = []
-    for share, n, tr, va in _fit_all([fit(s) for s in shares]):
-        gap = None if tr is None or va is None else tr - va
-        grade = None if gap is None else ("good" if gap <= 0.05 else "moderate" if gap <= 0.1 else "overfit")
-        rows.append((share, n, tr, va, gap, grade))
-    return prepared.sparkSession.createDataFrame(
-        rows, "share double, train_rows long, train_auc double, valid_auc double, gap double, grade string")
-
-
 def load_classifier(path: str, kind: str):
     return {"logistic": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
             "gbt": GBTClassificationModel}[kind].load(path)

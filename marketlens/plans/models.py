@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import backtest, ml
+from marketlens.operators import backtest, cross_validation, ml
 from marketlens.operators.features import final_feature_columns
 from marketlens.session import work_dir
 from marketlens.sources.telemetry import readings_from_dir
@@ -140,10 +140,14 @@ def feature_importance(spark: SparkSession, data_dir: str, repeats: int = 10) ->
     return tree.join(perm, "feature", "left").orderBy(F.desc("importance"), "feature")
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and validation AUC at ten nested training sizes, with the gap graded."""
-    _, prepared, _ = _prepared(spark, data_dir)
-    return ml.learning_curve(prepared)
+def learning_curve(spark: SparkSession, data_dir: str, n_estimators: int = 93) -> DataFrame:
+    """Train and validation AUC at ten nested training sizes, over five folds of devices, with the gap graded."""
+    return cross_validation.learning_curve(ml.training_frame(readings_from_dir(spark, data_dir)), n_trees=n_estimators)
+
+
+def out_of_fold_scores(spark: SparkSession, data_dir: str, folds: int = 5, n_estimators: int = 93) -> DataFrame:
+    """Score every reading with a failure model that never saw its device, to judge the model on new devices."""
+    return cross_validation.out_of_fold_scores(readings_from_dir(spark, data_dir), folds, n_estimators)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = 50) -> DataFrame:

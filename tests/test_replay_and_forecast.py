@@ -47,10 +47,10 @@ def test_backtest_of_a_month_knows_nothing_later(spark):
         assert row.tp + row.fn == row.failures and row.cost == 0.5 * (row.tp + row.fp) + row.fn
 
 
-def test_monthly_auc_counts_won_pairs(spark):
+def test_grouped_auc_counts_won_pairs(spark):
     # Made-up scores for the test; a tie counts half.
     rows = [(1, 1, 0.9), (1, 0, 0.9), (1, 0, 0.1), (2, 0, 0.5), (3, 1, None), (3, 0, None)]
-    found = {r.month: r.auc for r in backtest.monthly_auc(spark.createDataFrame(rows, "month int, failure int, score double")).collect()}
+    found = {r.month: r.auc for r in backtest.grouped_auc(spark.createDataFrame(rows, "month int, failure int, score double"), "month").collect()}
     assert found == {1: 0.75, 2: None, 3: None}
 
 
