@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import offers as ops
-from marketlens.operators import forecast, overlap
+from marketlens.operators import drivers, forecast, overlap, survival
 from marketlens.session import table_path, work_dir
 from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.offers import ingest_offers, offers_from_dir, read_raw_offers, valid_condition
@@ -303,3 +303,13 @@ def ticket_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict for each recent offer, from what is known before it starts, the chance that it sells anything."""
     return forecast.sale_forecast(offers_from_dir(spark, data_dir))
+
+
+def stock_plan(spark: SparkSession, data_dir: str, level: float = 0.9) -> DataFrame:
+    """Stock to commit to an offer in each category, with the hidden demand of sold-out offers allowed for."""
+    return survival.stock_plan(offers_from_dir(spark, data_dir), level)
+
+
+def sale_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each setting of an offer raises or lowers its odds of selling."""
+    return drivers.sale_drivers(offers_from_dir(spark, data_dir))

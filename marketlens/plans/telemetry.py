@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import drift, visits
+from marketlens.operators import confidence, drift, survival, visits
 from marketlens.operators import evaluation as ev
 from marketlens.operators import features as feat
 from marketlens.operators import labels as lab
@@ -278,3 +278,13 @@ def counter_drift(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> Dat
 
 def causal_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.causal_device_features(_readings(spark, data_dir))
+
+
+def device_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long devices of each hardware family run before they fail."""
+    return survival.device_survival(_readings(spark, data_dir))
+
+
+def savings_confidence(spark: SparkSession, data_dir: str, h: float = 0.85, n: int = 30) -> DataFrame:
+    """How certain savings, recall and precision of the alerts are, given that few devices fail."""
+    return confidence.savings_confidence(_readings_scores(spark, data_dir), h, n)
