@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import safe_corr
-from marketlens.operators import sampling
+from marketlens.operators import retrieval, sampling
 from marketlens.operators.components import connected_components
 from marketlens.operators import similarity as sim
 from marketlens.operators import vector_models as vm
@@ -186,3 +186,8 @@ def duplicate_item_groups(spark: SparkSession, data_dir: str, model: str = BASE_
     own = links.select(F.explode(F.array("a", "b")).alias("item_id")).groupBy("item_id").agg(F.count(F.lit(1)).alias("links"))
     return (groups.join(sizes, "group_id").join(own, "item_id").join(titles, "item_id")
             .select("item_id", "group_id", "group_size", "links", "title"))
+
+
+def encoder_retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which encoder is better at finding a product that was listed again under a differently written title."""
+    return retrieval.encoder_retrieval_quality(titles_from_dir(spark, data_dir), vectors_from_dir(spark, data_dir))
