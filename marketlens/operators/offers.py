@@ -318,12 +318,25 @@ def _sold_ticket() -> Column:
     return F.when(F.col("has_sales") & F.col("avg_ticket").isNotNull(), F.col("avg_ticket"))
 
 
-def ticket_by_vertical(offers: DataFrame) -> DataFrame:
+def _ticket_statistics(offers: DataFrame, totals: bool) -> DataFrame:
+    """Sold-offer ticket statistics and zombie counts per vertical; ``totals`` adds a row of all verticals (null key).
+
+    The medians come from ``exact_quantiles``, so that no task holds all tickets of a vertical.
+    """
     t = _sold_ticket()
-    return (offers.filter(F.col("vertical").isNotNull()).groupBy("vertical")
-            .agg(F.avg(t).alias("ticket_mean"), F.median(t).alias("ticket_median"),
-                 F.stddev_samp(t).alias("ticket_std"), F.count(t).alias("ticket_count"),
-                 F.count_if(~F.col("has_sales")).alias("zombies")))
+    known = offers.filter(F.col("vertical").isNotNull())
+    stats = ((known.rollup("vertical") if totals else known.groupBy("vertical"))
+             .agg(F.avg(t).alias("ticket_mean"), F.stddev_samp(t).alias("ticket_std"), F.count(t).alias("ticket_count"),
+                  F.count_if(~F.col("has_sales")).alias("zombies")))
+    counted_in = F.array(F.col("vertical"), F.lit(None).cast("string")) if totals else F.array("vertical")
+    tickets = known.select(F.explode(counted_in).alias("of"), t.alias("ticket"))
+    medians = exact_quantiles(tickets, "ticket", [0.5], ["of"]).select("of", F.col("q")[0].alias("ticket_median"))
+    return (stats.join(medians, F.col("vertical").eqNullSafe(F.col("of")), "left")
+            .select("vertical", "ticket_mean", "ticket_median", "ticket_std", "ticket_count", "zombies"))
+
+
+def ticket_by_vertical(offers: DataFrame) -> DataFrame:
+    return _ticket_statistics(offers, totals=False)
 
 
 def ticket_performance(offers: DataFrame) -> DataFrame:
@@ -753,11 +766,7 @@ def sellout_vs_gmv(offers: DataFrame) -> DataFrame:
 
 def ticket_split(offers: DataFrame) -> DataFrame:
     """Sold-offer ticket statistics and zombie counts per vertical, plus an all-verticals row (null key)."""
-    t = _sold_ticket()
-    return (offers.filter(F.col("vertical").isNotNull()).rollup("vertical")
-            .agg(F.avg(t).alias("ticket_mean"), F.median(t).alias("ticket_median"),
-                 F.stddev_samp(t).alias("ticket_std"), F.count(t).alias("ticket_count"),
-                 F.count_if(~F.col("has_sales")).alias("zombies")))
+    return _ticket_statistics(offers, totals=True)
 
 
 def time_to_sellout(offers: DataFrame) -> DataFrame:

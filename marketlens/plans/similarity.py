@@ -1,7 +1,7 @@
 """Title similarity jobs: each reads a data folder and returns a lazy result.
 
-Inputs are ``titles.parquet`` and ``title_vectors.parquet`` (vectors from
-upstream encoders, one or more models). The two encoders compared by default
+Inputs are ``titles.parquet``, ``title_vectors.parquet`` (vectors from upstream
+encoders, one or more models) and ``title_pairs.parquet`` (pairs to compare). The two encoders compared by default
 are ``enc_base_v2`` and ``enc_small_v1``.
 """
 
@@ -18,7 +18,7 @@ from marketlens.operators import vector_models as vm
 from marketlens.session import table_path, work_dir, written
 from marketlens.sources.offers import KEEP_BLANKS
 from marketlens.sources.titles import (
-    clean_title, ingest_titles, read_raw_titles, titles_from_dir, vectors_from_dir,
+    clean_title, ingest_titles, read_raw_titles, read_title_pairs, titles_from_dir, vectors_from_dir,
 )
 
 BASE_MODEL = "enc_base_v2"
@@ -84,6 +84,18 @@ def embedding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.embedding_stats(vectors_from_dir(spark, data_dir))
 
 
+def pair_scores_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the requested item pairs under every encoder side by side; null where an item lacks a vector."""
+    pairs = read_title_pairs(spark, table_path(data_dir, "title_pairs"))
+    return sim.pair_scores_by_model(vectors_from_dir(spark, data_dir), pairs, MODELS)
+
+
+def model_disagreements(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The requested item pairs on which the encoders disagree most, each pair once."""
+    pairs = read_title_pairs(spark, table_path(data_dir, "title_pairs")).distinct()
+    return sim.model_disagreements(vectors_from_dir(spark, data_dir), pairs, MODELS, k)
+
+
 def _both_models(vectors: DataFrame) -> DataFrame:
     a = vectors.filter(F.col("model") == BASE_MODEL).select("item_id")
     b = vectors.filter(F.col("model") == SMALL_MODEL).select("item_id")

@@ -96,3 +96,24 @@ o AS (SELECT a.item_id, count(*) AS overlap FROM a JOIN b ON a.item_id = b.item_
 SELECT i.item_id, coalesce(o.overlap, 0)::INT AS overlap, 100.0 * coalesce(o.overlap, 0) / 10 AS overlap_pct
 FROM both_items i LEFT JOIN o USING (item_id)
 """
+
+_PAIR_SCORES = f"""
+WITH base AS (WITH {vectors_cte("enc_base_v2")} SELECT * FROM vn),
+small AS (WITH {vectors_cte("enc_small_v1")} SELECT * FROM vn),
+sc AS (SELECT p.id_a, p.id_b,
+              CASE WHEN a.n > 0 AND b.n > 0 THEN list_dot_product(a.e, b.e) / (a.n * b.n)
+                   WHEN a.n IS NOT NULL AND b.n IS NOT NULL THEN 0.0 END AS enc_base_v2,
+              CASE WHEN c.n > 0 AND d.n > 0 THEN list_dot_product(c.e, d.e) / (c.n * d.n)
+                   WHEN c.n IS NOT NULL AND d.n IS NOT NULL THEN 0.0 END AS enc_small_v1
+       FROM title_pairs p
+       LEFT JOIN base a ON a.item_id = p.id_a LEFT JOIN base b ON b.item_id = p.id_b
+       LEFT JOIN small c ON c.item_id = p.id_a LEFT JOIN small d ON d.item_id = p.id_b)
+"""
+
+PAIR_SCORES_BY_MODEL_SQL = _PAIR_SCORES + "SELECT * FROM sc"
+
+MODEL_DISAGREEMENTS_SQL = _PAIR_SCORES + """
+SELECT DISTINCT id_a, id_b, enc_base_v2, enc_small_v1, abs(enc_base_v2 - enc_small_v1) AS gap
+FROM sc WHERE enc_base_v2 IS NOT NULL AND enc_small_v1 IS NOT NULL
+ORDER BY gap DESC, id_a, id_b LIMIT 20
+"""

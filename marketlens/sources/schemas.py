@@ -34,6 +34,11 @@ TITLE_VECTORS = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 
+TITLE_PAIRS = T.StructType([
+    T.StructField("id_a", T.LongType()),
+    T.StructField("id_b", T.LongType()),
+])
+
 ATTRIBUTES = [f"attribute{i}" for i in range(1, 10)]
 
 TELEMETRY = T.StructType(

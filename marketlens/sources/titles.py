@@ -79,6 +79,11 @@ def read_title_vectors(spark: SparkSession, path: str) -> DataFrame:
     return schemas.validate(spark.read.parquet(path), schemas.TITLE_VECTORS, "title_vectors")
 
 
+def read_title_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The item pairs that a reviewer wants compared, as given: repeats and either order included."""
+    return schemas.validate(spark.read.parquet(path), schemas.TITLE_PAIRS, "title_pairs")
+
+
 def unique_vectors(vectors: DataFrame) -> DataFrame:
     """One vector per (model, item_id); repeated rows are equal copies."""
     return vectors.dropDuplicates(["model", "item_id"])

@@ -13,7 +13,7 @@ import pytest
 
 from marketlens.session import build_session
 
-TABLES = ["offers", "titles", "title_vectors", "telemetry", "risk_scores", "cohort_domains"]
+TABLES = ["offers", "titles", "title_vectors", "title_pairs", "telemetry", "risk_scores", "cohort_domains"]
 
 
 def data_root() -> str:

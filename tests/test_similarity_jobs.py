@@ -20,6 +20,8 @@ CASES = [
     ("similarity_stats", sql.SIMILARITY_STATS_SQL, ["model"]),
     ("embedding_stats", sql.EMBEDDING_STATS_SQL, ["model"]),
     ("neighbor_overlap", sql.NEIGHBOR_OVERLAP_SQL, ["item_id"]),
+    ("pair_scores_by_model", sql.PAIR_SCORES_BY_MODEL_SQL, ["id_a", "id_b"]),
+    ("model_disagreements", sql.MODEL_DISAGREEMENTS_SQL, ["id_a", "id_b"]),
 ]
 
 
