@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import pickle
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution for
@@ -88,6 +92,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send ``value`` once to each executor; tasks get it by calling the result.
+
+    A plain broadcast names the classes of its objects, which a worker would have
+    to import. Here the classes of this library travel with the value, so workers
+    need no installed copy.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
