@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm.tables import read_table
 from marketlens.llm.words import TextBlock, text_blocks
+from marketlens.session import shared
 
 GRAM = 12
 EDIT_RATE = 0.07
@@ -207,19 +208,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                            T.StructField("edits", T.LongType())])
     texts, found = docs.select("doc_id", "text"), None
     for index in passage_indexes(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared_index = shared(docs.sparkSession, index)
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared_index=shared_index) -> Iterator[pa.RecordBatch]:
+            index = shared_index()
             for batch in batches:
                 for block in text_blocks(batch.column(1)):
-                    matches = shared.value.find(block)
+                    matches = index.find(block)
                     if not matches:
                         continue
                     text, number, start, end, edits = (np.array(x) for x in zip(*matches))
                     chars = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(text + block.first)),
-                         pa.array([shared.value.ids[n] for n in number], pa.int64()),
+                         pa.array([index.ids[n] for n in number], pa.int64()),
                          pa.array(chars[start] - chars[block.offsets[text]]), pa.array(chars[end] - chars[start]),
                          pa.array(edits)], names=schema.names)
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from marketlens.llm.hashed_linear import FeatureGroup, LinearModel, hashed, train_on_sample
 from marketlens.llm.tables import read_table
 from marketlens.llm.words import TextBlock, Words, repeated_window_words, sliding_pairs, split_words, text_blocks
+from marketlens.session import shared
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -86,16 +87,17 @@ def judge_documents(docs: DataFrame, model: LinearModel, keep_probability: float
     the measures, base_failed, kept and the calibrated probability of good quality.
     """
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared_model = shared(docs.sparkSession, model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = shared_model()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 words = split_words(block)
                 found = text_measures(block, words)
                 n, repeats = found["n_words"], found["n_repeat_words"]
                 failed = (n < min_words) | (100 * repeats > max_repeat_percent * n)
-                good = shared.value.probabilities(ngram_features(block, words))
+                good = classifier.probabilities(ngram_features(block, words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.n_texts), *(pa.array(found[m], pa.int64()) for m in measures),
                      pa.array(failed), pa.array(~failed & (good >= keep_probability)), pa.array(good)],

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from marketlens.llm.hashed_linear import FeatureGroup, LinearModel, hashed, train_on_sample
 from marketlens.llm.tables import read_table
 from marketlens.llm.words import TextBlock, Words, mix, repeated_window_words, split_words, text_blocks
+from marketlens.session import shared
 
 KEEP_PROBABILITY = 0.5
 SAMPLE_ROWS = 2000
@@ -161,13 +162,14 @@ def score_documents(docs: DataFrame, model: LinearModel, keep_probability: float
     A text without a word (null, empty or blank) has a null probability and is
     not kept. Columns of ``docs`` other than doc_id and text are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared_model = shared(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = shared_model()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 words = split_words(block)
-                good = shared.value.probabilities(word_form_features(block, words))
+                good = scorer.probabilities(word_form_features(block, words))
                 empty = words.counts == 0
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.n_texts), pa.array(good, mask=empty),
@@ -180,13 +182,14 @@ def score_documents(docs: DataFrame, model: LinearModel, keep_probability: float
 
 def good_documents(docs: DataFrame, model: LinearModel, keep_probability: float = KEEP_PROBABILITY) -> DataFrame:
     """The rows of ``docs`` that ``score_documents`` keeps, with all their columns."""
-    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+    shared_model, at = shared(docs.sparkSession, model), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = shared_model()
         for batch in batches:
             for block in text_blocks(batch.column(at)):
                 words = split_words(block)
-                good = shared.value.probabilities(word_form_features(block, words)) >= keep_probability
+                good = scorer.probabilities(word_form_features(block, words)) >= keep_probability
                 yield batch.slice(block.first, block.n_texts).filter(pa.array(good & (words.counts > 0)))
 
     return docs.mapInArrow(keep, docs.schema)
