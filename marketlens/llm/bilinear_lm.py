@@ -1,15 +1,17 @@
 """Text scores from a log-bilinear neural language model.
 
-The model predicts each token from the two before it. Frequent words have
-vectors of their own; all others share one class, within which a word's
-probability follows its count in the training texts. Every token probability is
-normalised, so a text's score is the log probability of the whole text.
+The model predicts each token from the two before it. Words have vectors of
+their own, the more of them the more text there is to learn from. The rarest
+words share one class, within which a word's probability follows its count in
+the training texts. Words of like frequency form groups, and a word's
+probability is that of its group times its own within the group. Both are
+normalised over a few hundred entries at most, so a text's score is the log
+probability of the whole text however many words the model knows.
 
 Training is noise-contrastive: the model learns to tell real successors from
 words drawn at random, which avoids summing over the vocabulary. Each task
-trains on all of its texts from common starting values, and the tasks' values
-are averaged, weighted by tokens. Equal contexts are trained and normalised
-together with matrix products.
+trains on its texts from common starting values, and the tasks' values are
+averaged, weighted by tokens.
 
 Exact counts of rare words, too many to hand to every task, reach the texts by a
 join on the word's hash.
@@ -29,12 +31,16 @@ from pyspark.sql import types as T
 
 from marketlens.llm.tables import read_table
 from marketlens.llm.words import TextBlock, lower_ascii, split_words, text_blocks
-from marketlens.session import written
+from marketlens.session import shared, written
 
-CLASSES = 1024
+#: Words with vectors of their own: this many times the square root of the training tokens, up to what a task can hold
+#: (and 16 bits can number).
+OWN_WORDS_RATE, MOST_OWN_WORDS = 2, 65_000
 COMMON_WORDS = 1 << 18
 DIMENSIONS = 24
-NOISE_WORDS = 256
+NOISE_WORDS, NOISE_GROUPS = 64, 32
+BATCH_TOKENS = 2048
+RATE, FIRST_SQUARE = 0.05, 1.0
 ROUNDS = 2
 CHUNK_TOKENS = 2_000_000
 SMOOTHING = 0.1
@@ -96,8 +102,11 @@ class Vocabulary:
         return np.where(held, self.counts[at], 0), np.where(held, self.classes[at], self.n_classes)
 
 
-def common_vocabulary(counts: DataFrame, classes: int = CLASSES, common: int = COMMON_WORDS) -> Vocabulary:
-    """At most ``common`` words with the highest counts, the first ``classes`` of them with a class of their own."""
+def common_vocabulary(counts: DataFrame, classes: int | None = None, common: int = COMMON_WORDS) -> Vocabulary:
+    """At most ``common`` words with the highest counts, the first ``classes`` of them with a class of their own.
+
+    By default, their number grows with the square root of the tokens.
+    """
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     sizes = counts.groupBy("n").count().filter("n > 1 or count > 0").orderBy(F.desc("n")).toPandas()
     fits = sizes[sizes["count"].cumsum() <= common]
@@ -105,33 +114,44 @@ def common_vocabulary(counts: DataFrame, classes: int = CLASSES, common: int = C
     words, n = held["word"].to_numpy(np.int64).view(np.uint64), held["n"].to_numpy(np.int64)
     order = np.argsort(words)
     words, n = words[order], n[order]
+    n_tokens = int(total.n or 0)
+    if classes is None:
+        classes = min(MOST_OWN_WORDS, OWN_WORDS_RATE * math.isqrt(n_tokens))
     first = np.lexsort((words, -n))[:classes]
     number = np.full(len(words), len(first))
     number[first] = np.arange(len(first))
-    n_tokens = int(total.n or 0)
     noise = np.append(n[first], n_tokens - n[first].sum()) + SMOOTHING
     return Vocabulary(words, n, number, len(first), n_tokens, int(total.v), noise / noise.sum())
 
 
 @dataclass
 class BilinearModel:
-    """Vectors of context words, a scale for each context position, and vectors and biases of the predicted classes."""
+    """Vectors of context words, a scale for each context position, and vectors of predicted classes and groups.
+
+    The last entry of a predicted vector is its bias. Classes are numbered by
+    falling frequency. Each run of ``group_size`` of them is a group.
+    """
 
     context: np.ndarray
     position: np.ndarray
     target: np.ndarray
-    bias: np.ndarray
+    group: np.ndarray
 
     @classmethod
     def start(cls, noise: np.ndarray, dimensions: int = DIMENSIONS) -> BilinearModel:
         """Random context vectors, and predictions equal to the word frequencies."""
         rng, n = np.random.default_rng(5), len(noise)
-        return cls(rng.normal(0, 0.3, (n + 1, dimensions)).astype(np.float32),
-                   np.ones((2, dimensions), np.float32), np.zeros((n, dimensions), np.float32),
-                   np.log(noise).astype(np.float32))
+        groups = np.add.reduceat(noise, np.arange(0, n, _group_size(n)))
+        biased = lambda shares: np.column_stack((np.zeros((len(shares), dimensions)), np.log(shares))).astype(np.float32)
+        return cls(rng.normal(0, 0.3, (n + 1, dimensions)).astype(np.float32), np.ones((2, dimensions), np.float32),
+                   biased(noise), biased(groups))
+
+    @property
+    def group_size(self) -> int:
+        return _group_size(len(self.target))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.context, self.position, self.target, self.bias]
+        return [self.context, self.position, self.target, self.group]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts()])
@@ -141,22 +161,36 @@ class BilinearModel:
         return BilinearModel(*(v.reshape(p.shape).astype(np.float32) for v, p in zip(np.split(flat, cuts), self.parts())))
 
     def hidden(self, last: np.ndarray, older: np.ndarray) -> np.ndarray:
-        return self.context[last] * self.position[0] + self.context[older] * self.position[1]
+        out = np.ones((len(last), self.target.shape[1]), np.float32)
+        np.add(self.context.take(last, 0) * self.position[0], self.context.take(older, 0) * self.position[1], out=out[:, :-1])
+        return out
 
     def log_probabilities(self, last: np.ndarray, older: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log of each target's probability after its context, normalised over all classes."""
-        contexts, number = np.unique(last * len(self.context) + older, return_inverse=True)
-        hidden = self.hidden(contexts // len(self.context), contexts % len(self.context))
-        norm = np.empty(len(contexts), dtype=np.float64)
-        for at in range(0, len(contexts), 2048):
-            scores = hidden[at:at + 2048] @ self.target.T + self.bias
-            top = scores.max(axis=1, keepdims=True)
-            norm[at:at + 2048] = top[:, 0] + np.log(np.exp(scores - top).sum(axis=1, dtype=np.float64))
-        out = np.empty(len(target), dtype=np.float64)
-        for at in range(0, len(target), 65536):
-            own = slice(at, at + 65536)
-            out[own] = np.einsum("ij,ij->i", hidden[number[own]], self.target[target[own]]) + self.bias[target[own]]
-        return out - norm[number]
+        """Natural log of each target's probability after its context: that of its group times its own within the group."""
+        size, out = self.group_size, np.empty(len(target), dtype=np.float64)
+        group = (target // size).astype(np.uint16)
+        order = np.argsort(group, kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(len(self.group) + 1))
+        for g in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(g * size, (g + 1) * size)
+            for at in range(bounds[g], bounds[g + 1], 4096):
+                rows = order[at:min(at + 4096, bounds[g + 1])]
+                hidden = self.hidden(last[rows], older[rows])
+                out[rows] = (_log_share(hidden @ self.group.T, np.full(len(rows), g))
+                             + _log_share(hidden @ self.target[own].T, target[rows] - g * size))
+        return out
+
+
+def _group_size(n: int) -> int:
+    """As many words in a group as there are groups, which keeps both levels short."""
+    return math.isqrt(max(n - 1, 0)) + 1
+
+
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the chosen column's share of the exponentials of each row; ``scores`` is overwritten."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def contexts_of(classes: np.ndarray, bounds: np.ndarray, outside: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,73 +204,77 @@ def contexts_of(classes: np.ndarray, bounds: np.ndarray, outside: int) -> tuple[
     return last, older
 
 
-def _sum_rows(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    order = np.argsort(index, kind="stable")
-    rows, starts = np.unique(index[order], return_index=True)
-    out = np.zeros((size, values.shape[1]), dtype=np.float32)
-    out[rows] = np.add.reduceat(values[order], starts, axis=0)
-    return out
-
-
 class ContrastiveTrainer:
     """Noise-contrastive training with a step size for each value (Adagrad)."""
 
     def __init__(self, model: BilinearModel, noise: np.ndarray, rate: float) -> None:
-        self.model, self.noise, self.rate = replace(model, **{k: v.copy() for k, v in vars(model).items()}), noise, rate
-        self.squares = [np.full(p.shape, 1e-6, np.float32) for p in self.model.parts()]
+        self.model, self.rate = replace(model, **{k: v.copy() for k, v in vars(model).items()}), rate
+        self.squares = [np.full(p.shape, FIRST_SQUARE, np.float32) for p in self.model.parts()]
         self.rng = np.random.default_rng(9)
-        self.offset = np.log(NOISE_WORDS * noise).astype(np.float32)
+        self.word_noise = _Noise(noise, NOISE_WORDS)
+        self.group_noise = _Noise(np.add.reduceat(noise, np.arange(0, len(noise), model.group_size)), NOISE_GROUPS)
+
+    def learn(self, last: np.ndarray, older: np.ndarray, target: np.ndarray) -> None:
+        """Train once on every token with its context, in random order."""
+        order = self.rng.permutation(len(target))
+        for at in range(0, len(order), BATCH_TOKENS):
+            own = order[at:at + BATCH_TOKENS]
+            self._step(last[own], older[own], target[own])
 
-    def learn(self, last: np.ndarray, older: np.ndarray, target: np.ndarray, passes: int = 4) -> None:
-        """Train on tokens with their contexts; equal ones count once with their frequency as weight."""
+    def _step(self, last: np.ndarray, older: np.ndarray, target: np.ndarray) -> None:
         m = self.model
-        n_in, n_out = len(m.context), len(m.bias)
-        events, weight = np.unique((last * n_in + older) * n_out + target, return_counts=True)
-        context, target = events // n_out, events % n_out
-        contexts, starts = np.unique(context, return_index=True)
-        ends = np.append(starts[1:], len(events))
-        for _ in range(passes):
-            order = self.rng.permutation(len(contexts))
-            for at in range(0, len(order), 2048):
-                own = np.sort(order[at:at + 2048])
-                sizes = ends[own] - starts[own]
-                row = np.repeat(np.arange(len(own)), sizes)
-                event = np.repeat(starts[own] - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(len(row))
-                self._step(contexts[own] // n_in, contexts[own] % n_in, row, target[event], weight[event].astype(np.float32))
-
-    def _step(self, last: np.ndarray, older: np.ndarray, row: np.ndarray, target: np.ndarray, weight: np.ndarray) -> None:
-        m, h = self.model, self.model.hidden(last, older)
-        drawn = self.rng.choice(len(self.noise), NOISE_WORDS, p=self.noise)
-        firsts = np.concatenate(([0], np.flatnonzero(np.diff(row)) + 1))
-        seen = np.add.reduceat(weight, firsts)
-        real = np.einsum("ij,ij->i", h[row], m.target[target]) + m.bias[target] - self.offset[target]
-        false = h @ m.target[drawn].T + m.bias[drawn] - self.offset[drawn]
-        up = weight / (1 + np.exp(np.clip(real, -30, 30)))
-        down = -seen[:, None] / (1 + np.exp(np.clip(-false, -30, 30)))
-        to_h = down @ m.target[drawn] + np.add.reduceat(up[:, None] * m.target[target], firsts, axis=0)
-        words = np.concatenate((target, drawn))
-        to_target = _sum_rows(words, np.concatenate((up[:, None] * h[row], down.T @ h)), len(m.bias))
-        to_bias = np.bincount(words, np.concatenate((up, down.sum(axis=0))), len(m.bias))
-        to_context = _sum_rows(np.concatenate((last, older)),
-                               np.concatenate((to_h * m.position[0], to_h * m.position[1])), len(m.context))
-        to_position = np.stack([(to_h * m.context[last]).sum(axis=0), (to_h * m.context[older]).sum(axis=0)])
-        total = weight.sum()
-        for part, square, gradient in zip(m.parts(), self.squares, (to_context, to_position, to_target, to_bias)):
-            gradient = (gradient / total).astype(np.float32)
-            square += gradient * gradient
-            part += self.rate * gradient / np.sqrt(square)
+        hidden = m.hidden(last, older)
+        to_hidden = self._tell_apart(hidden, target, self.word_noise, 2) + self._tell_apart(hidden, target // m.group_size, self.group_noise, 3)
+        to_hidden = to_hidden[:, :-1]
+        to_position = np.stack([np.einsum("ij,ij->j", to_hidden, m.context.take(x, 0)) for x in (last, older)])
+        self._move(0, np.concatenate((last, older)), np.concatenate((to_hidden * m.position[0], to_hidden * m.position[1])))
+        self._move(1, np.arange(2), to_position)
+
+    def _tell_apart(self, hidden: np.ndarray, target: np.ndarray, noise: _Noise, part: int) -> np.ndarray:
+        """Move a part's vectors towards telling targets from noise; returns the gradient of ``hidden``."""
+        vectors, drawn = self.model.parts()[part], noise.draw(self.rng)
+        own, others = vectors.take(target, 0), vectors.take(drawn, 0)
+        real = np.einsum("ij,ij->i", hidden, own) - noise.offset[target]
+        false = noise.offset[drawn] - hidden @ others.T
+        up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
+        np.exp(np.clip(false, -30, 30, out=false), out=false)
+        down = np.divide(-1, np.add(false, 1, out=false), out=false)
+        own *= up[:, None]
+        self._move(part, np.concatenate((target, drawn)), np.concatenate((up[:, None] * hidden, down.T @ hidden)))
+        return down @ others + own
+
+    def _move(self, part: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """One Adagrad step for the given rows of a part; gradients of equal rows are added up."""
+        order = np.argsort(rows.astype(np.uint16), kind="stable")  # 16-bit numbers are sorted by radix
+        ordered = rows[order]
+        firsts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        rows, total = ordered[firsts], np.add.reduceat(gradient.take(order, 0), firsts, axis=0)
+        squares = self.squares[part].take(rows, 0) + total * total
+        self.squares[part][rows] = squares
+        self.model.parts()[part][rows] += np.float32(self.rate) * total / np.sqrt(squares)
+
+
+class _Noise:
+    """Draws classes by their frequency; ``offset`` is the log of how often each is expected in a draw."""
+
+    def __init__(self, shares: np.ndarray, size: int) -> None:
+        self.upto, self.size = np.cumsum(shares) / shares.sum(), size
+        self.offset = np.log(size * shares).astype(np.float32)
+
+    def draw(self, rng: np.random.Generator) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.upto, rng.random(self.size), "right"), len(self.upto) - 1)
 
 
 def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> BilinearModel:
-    """Train on every text; each round starts all tasks from the last round's average."""
-    context = texts.sparkSession.sparkContext
-    model, shared_words = BilinearModel.start(vocabulary.noise), context.broadcast(vocabulary)
+    """Train once on every text, a share of them in each round; a round starts all tasks from the last round's average."""
+    spark = texts.sparkSession
+    model, shared_words = BilinearModel.start(vocabulary.noise), shared(spark, vocabulary)
     for number in range(rounds):
-        shared, rate = context.broadcast(model), 0.15 / (1 + number)
+        shared_model, rate = shared(spark, model), RATE / (1 + number)
 
-        def train(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
-            known = shared_words.value
-            trainer, held, total = ContrastiveTrainer(shared.value, known.noise, rate), [], 0
+        def train(batches: Iterator[pa.RecordBatch], shared_model=shared_model, rate=rate) -> Iterator[pa.RecordBatch]:
+            known = shared_words()
+            trainer, held, total = ContrastiveTrainer(shared_model(), known.noise, rate), [], 0
             for batch in batches:
                 for block in text_blocks(batch.column(0)):
                     tokens, bounds = text_tokens(block)
@@ -249,37 +287,38 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS)
             if held:
                 trainer.learn(*map(np.concatenate, zip(*held)))
             if total:
-                yield as_row(trainer.model.flat().astype(np.float64) * total, total)
+                yield as_row(trainer.model.flat(), total)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, total = 0.0, 0
             for batch in batches:
                 for row in batch.to_pylist():
-                    values, total = values + np.frombuffer(row["weighted"]), total + row["n"]
+                    values, total = values + np.frombuffer(row["mean"], np.float32) * float(row["n"]), total + row["n"]
             if total:
-                yield as_row(values, total)
+                yield as_row((values / total).astype(np.float32), total)
 
         def as_row(values: np.ndarray, total: int) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"weighted": [values.tobytes()], "n": [total]})
-
-        schema = "weighted binary, n long"
-        sums = texts.select("text").mapInArrow(train, schema).repartition(AVERAGING_TASKS).mapInArrow(add, schema).collect()
-        if sums:
-            model = model.with_values(sum(np.frombuffer(r.weighted) for r in sums) / sum(r.n for r in sums))
+            return pa.RecordBatch.from_pydict({"mean": [values.tobytes()], "n": [total]})
+
+        schema = "mean binary, n long"
+        own = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+        means = own.select("text").mapInArrow(train, schema).repartition(AVERAGING_TASKS).mapInArrow(add, schema).collect()
+        if means:
+            total = sum(r.n for r in means)
+            model = model.with_values(sum(np.frombuffer(r["mean"], np.float32) * (r.n / total) for r in means))
     return model
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: BilinearModel) -> DataFrame:
     """Token counts, frequency score and model score (both log10) of every row of ``docs`` (doc_id, text, held_out)."""
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary, model))
+    shared_model = shared(docs.sparkSession, (vocabulary, model))
     v = vocabulary
     every = v.n_tokens + SMOOTHING * (v.n_words + 1)
     frequent = v.counts[v.classes < v.n_classes]
     rare = every - frequent.sum() - SMOOTHING * len(frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, lm = shared.value
+        words, lm = shared_model()
         for batch in batches:
             for block in text_blocks(batch.column(3), 4 << 20):
                 tokens, bounds = text_tokens(block)

@@ -213,6 +213,23 @@ def test_scores_are_normalised_and_frequency_scores_exact(spark):
     assert math.isclose(sum(map(math.exp, each)), 1, rel_tol=1e-6)
 
 
+def test_probabilities_add_up_over_all_groups_of_words():
+    noise = 1 / np.arange(1, 1001)
+    model = bilinear_lm.BilinearModel.start(noise / noise.sum())
+    every, context = np.arange(1000), np.full(1000, 7)
+    assert np.allclose(np.exp(model.log_probabilities(context, context, every)), noise / noise.sum(), rtol=1e-4)
+    for part in (model.target, model.group):
+        part[:] = np.random.default_rng(1).normal(size=part.shape)
+    assert math.isclose(np.exp(model.log_probabilities(context, context + 1, every)).sum(), 1, rel_tol=1e-5)
+
+
+def test_held_out_texts_are_likelier_under_the_model_than_by_word_frequency(spark):
+    # Made-up texts in which every word names the one that follows it, from several hundred words.
+    texts = [" ".join(f"w{(i * 37 + k) % 400}" for k in range(200)) for i in range(1500)]
+    held = [r for r in bilinear_lm.score_documents(documents(spark, texts)).collect() if r.held_out]
+    assert len(held) > 100 and sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
+
+
 def test_model_learns_what_follows_what():
     last = np.tile([0, 1, 2, 3], 3000)
     trainer = bilinear_lm.ContrastiveTrainer(bilinear_lm.BilinearModel.start(np.full(4, 0.25)), np.full(4, 0.25), 0.15)
