@@ -302,10 +302,12 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS)
 
         schema = "mean binary, n long"
         own = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        means = own.select("text").mapInArrow(train, schema).repartition(AVERAGING_TASKS).mapInArrow(add, schema).collect()
-        if means:
-            total = sum(r.n for r in means)
-            model = model.with_values(sum(np.frombuffer(r["mean"], np.float32) * (r.n / total) for r in means))
+        means = own.select("text").mapInArrow(train, schema)
+        for tasks in (AVERAGING_TASKS, 1):
+            means = means.repartition(tasks).mapInArrow(add, schema)
+        mean = means.first()
+        if mean:
+            model = model.with_values(np.frombuffer(mean["mean"], np.float32))
     return model
 
 
