@@ -154,3 +154,13 @@ def test_approx_pairs_leave_out_a_pair_just_below_the_threshold(spark):
     vectors = spark.createDataFrame(rows, "model string, item_id long, embedding array<double>")
     found = sim.approx_similar_pairs(vectors, "m", 0.9, bits=1, bands=40).collect()
     assert [(r.id_a, r.id_b) for r in found] == [(1, 3)] and found[0].score >= 0.9
+
+
+@pytest.mark.parametrize("search", [lambda v: sim.nearest_neighbors(v, "m", 2), lambda v: sim.top_pairs(v, "m", 2)], ids=["neighbors", "top"])
+def test_vectors_are_not_copied_for_each_pair_of_blocks(spark, search):
+    # Made-up vectors for the test: a shuffle of them would write each one once for every block.
+    vectors = spark.createDataFrame([("m", i, [1.0, float(i)]) for i in range(9)], "model string, item_id long, embedding array<float>")
+    found = search(vectors)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan and "MapInArrow" in plan
+    assert found.count() in (2, 18)
