@@ -164,3 +164,12 @@ def test_vectors_are_not_copied_for_each_pair_of_blocks(spark, search):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInPandas" not in plan and "MapInArrow" in plan
     assert found.count() in (2, 18)
+
+
+def test_linked_items_sum_up_the_links_of_all_pairs(spark, data_dir):
+    vectors = vectors_from_dir(spark, data_dir)
+    pairs = sim.similar_pairs(vectors, "enc_base_v2", 0.8).select(F.explode(F.array("id_a", "id_b")).alias("item_id"))
+    found = sim.linked_items(vectors, "enc_base_v2", 0.8, block_size=300)
+    assert {r.item_id: r.links for r in found.groupBy("item_id").agg(F.sum("links").alias("links")).collect()} == \
+        {r.item_id: r["count"] for r in pairs.groupBy("item_id").count().collect()}
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
