@@ -173,3 +173,9 @@ def test_linked_items_sum_up_the_links_of_all_pairs(spark, data_dir):
     assert {r.item_id: r.links for r in found.groupBy("item_id").agg(F.sum("links").alias("links")).collect()} == \
         {r.item_id: r["count"] for r in pairs.groupBy("item_id").count().collect()}
     assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_approx_pairs_need_no_shuffle(spark):
+    # Made-up vectors for the test: a shuffle would write each one once for every band.
+    vectors = spark.createDataFrame([("m", i, [1.0, float(i)]) for i in range(9)], "model string, item_id long, embedding array<float>")
+    assert "FlatMapGroupsInPandas" not in sim.approx_similar_pairs(vectors, "m")._jdf.queryExecution().executedPlan().toString()
