@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +180,15 @@ def test_approx_pairs_need_no_shuffle(spark):
     # Made-up vectors for the test: a shuffle would write each one once for every band.
     vectors = spark.createDataFrame([("m", i, [1.0, float(i)]) for i in range(9)], "model string, item_id long, embedding array<float>")
     assert "FlatMapGroupsInPandas" not in sim.approx_similar_pairs(vectors, "m")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similarity_stats_hold_at_any_block_size(spark):
+    # Made-up vectors for the test: random ones, copies and vectors of zeros.
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(0.3, 1, (60, 5)), np.ones((4, 5)), np.zeros((3, 5))])
+    vectors = spark.createDataFrame([("m", i, v.tolist()) for i, v in enumerate(x)], "model string, item_id long, embedding array<double>")
+    units = x / np.maximum(np.sqrt((x * x).sum(1)), 1e-300)[:, None]
+    cosines = (units @ units.T)[np.triu_indices(len(x), 1)]
+    expected = [len(cosines), cosines.mean(), cosines.std(), cosines.min(), cosines.max(), *np.quantile(cosines, [0.25, 0.5, 0.75])]
+    for size in (7, 5000):
+        assert list(sim.similarity_stats(vectors, ["m"], size).first())[1:] == pytest.approx(expected, abs=1e-11)
