@@ -167,9 +167,10 @@ def class_balance(df: DataFrame, label: str, by: str | None = None) -> DataFrame
 def density_curve(df: DataFrame, column: str, points: int = 200, by: str | None = None) -> DataFrame:
     """Gaussian kernel density on an even grid between the column's min and max.
 
-    Bandwidth is std * n^(-1/5) per group. Each row adds its kernel values at
-    all grid points as one vector, summed by MLlib's ``Summarizer`` in a single
-    aggregation, so the work is one pass with a fixed-size accumulator.
+    Bandwidth is std * n^(-1/5) per group. Each distinct value adds its kernel
+    values at all grid points, times its count, as one vector, summed by MLlib's
+    ``Summarizer``. Values are spread over all tasks, also those of one large group,
+    and each task keeps a fixed-size accumulator per group.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
@@ -182,8 +183,10 @@ def density_curve(df: DataFrame, column: str, points: int = 200, by: str | None
     stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
                        lambda i: F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    rows = vals.join(stats, "_g").crossJoin(F.broadcast(bounds)).filter(F.col("h") > 0)
-    kern = F.transform(grid, lambda p: F.exp(-0.5 * F.pow((p - F.col("_x")) / F.col("h"), 2)))
+    # One row per group: joined by broadcast, so that a group isn't gathered in one task.
+    rows = (vals.groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_c"))
+            .join(F.broadcast(stats), "_g").crossJoin(F.broadcast(bounds)).filter(F.col("h") > 0))
+    kern = F.transform(grid, lambda p: F.col("_c") * F.exp(-0.5 * F.pow((p - F.col("_x")) / F.col("h"), 2)))
     summed = rows.select("_g", "n", "h", "lo", "hi", array_to_vector(kern).alias("k")).groupBy("_g", "n", "h", "lo", "hi") \
         .agg(Summarizer.sum(F.col("k")).alias("s"))
     out = summed.select("_g", "n", "h", "lo", "hi", F.posexplode(vector_to_array("s")).alias("i", "s"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from marketlens.operators.profile import density_curve
 from marketlens.plans import telemetry as jobs
 from marketlens.plans import telemetry_sql as sql
 from tests.conftest import spark_vs_sql
@@ -109,3 +111,21 @@ def test_stratified_split_keeps_every_row_and_each_class_share(spark):
     assert held[0] == 8 and held[1] == 2 and held.get(None, 0) == 0
     again = stratified_split(df, "failure", ["device", "day"], 0.2, seed=7)
     assert sorted(out.collect()) == sorted(again.collect())
+
+
+def test_density_of_one_large_group_is_spread_over_tasks(spark):
+    # Made-up values for the test: one group, and a size at which Spark no longer broadcasts by itself.
+    df = spark.range(0, 400, 1, 4).selectExpr("0 AS failure", "id % 50 AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        curve = density_curve(df, "v", by="failure")
+        plan = curve._jdf.queryExecution().executedPlan().toString()
+        rows = curve.orderBy("point").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    values = np.arange(400) % 50
+    h = values.std(ddof=1) * 400 ** -0.2
+    want = np.exp(-0.5 * ((rows[80].x - values) / h) ** 2).sum() / (400 * h * np.sqrt(2 * np.pi))
+    assert len(rows) == 200 and np.isclose(rows[80].density, want)
