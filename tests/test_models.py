@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import ml
-from marketlens.operators.bagged_trees import train_bagged_trees
+from marketlens.operators.bagged_trees import _vote, _votes_with_shuffled_input, train_bagged_trees
 from marketlens.operators.similarity import euclidean_neighbors, euclidean_query_neighbors
 from marketlens.plans import models as jobs
 
@@ -75,6 +75,26 @@ def test_every_member_has_a_draw_of_its_own_however_small(spark):
         assert np.isclose(model.feature_importances().sum(), 1.0)
 
 
+def test_shuffled_inputs_are_judged_without_copies_of_the_rows(spark):
+    # Made-up readings for the test: the first input tells failures apart, the third is noise.
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, (300, 3))
+    rows = [(f"d{i}", dt.date(2024, 1, 1), int(v[0] + 0.3 * v[1] > 0.8), v.tolist()) for i, v in enumerate(x)]
+    train = spark.createDataFrame(rows, "device string, date date, label int, x array<double>").withColumn("features", ml.array_to_vector("x"))
+    model = ml.train_balanced_bagging(train, 15)
+    source = np.array([[rng.permutation(300) for _ in range(2)] for _ in range(3)])
+    plain, shuffled = _votes_with_shuffled_input(x, model.models[0], source)
+    assert np.allclose(plain, _vote(x, model.models[0]))
+    for i, repeat in np.ndindex(3, 2):
+        other = x.copy()
+        other[:, i] = x[source[i, repeat], i]
+        assert np.allclose(shuffled[i, repeat], _vote(other, model.models[0]))
+    parts = model.right_with_shuffled_inputs(train.coalesce(1), 0.5, 4, 1).collect()
+    assert len(parts) == 3 * 4 + 1 and {r.rows for r in parts} == {300}
+    drops = {r.feature: r.perm_mean for r in ml.permutation_importance(model, train, ["a", "b", "c"], 0.5, 4).collect()}
+    assert drops["a"] > 0.1 > abs(drops["c"])
+
+
 def test_models_of_one_class_vote_for_it(spark):
     rows = [(f"d{i}", dt.date(2024, 1, 1), 0, [float(i)]) for i in range(5)]  # made up: nothing failed
     train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>")
