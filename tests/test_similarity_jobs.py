@@ -167,6 +167,15 @@ def test_vectors_are_not_copied_for_each_pair_of_blocks(spark, search):
     assert found.count() in (2, 18)
 
 
+def test_overlap_of_neighbours_needs_no_copies_of_the_vectors(spark):
+    # Made-up vectors for the test: both encoders see the same directions, so their lists agree.
+    rows = [(m, i, [size, size * i]) for m, size in (("a", 1.0), ("b", 2.0)) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "model string, item_id long, embedding array<float>")
+    found = sim.neighbor_overlap(vectors, "a", "b", 3)
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.item_id, r.overlap) for r in found.collect()) == [(i, 3) for i in range(9)]
+
+
 def test_linked_items_sum_up_the_links_of_all_pairs(spark, data_dir):
     vectors = vectors_from_dir(spark, data_dir)
     pairs = sim.similar_pairs(vectors, "enc_base_v2", 0.8).select(F.explode(F.array("id_a", "id_b")).alias("item_id"))
