@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import sampling
 from marketlens.operators import similarity as sim
+from marketlens.operators.vector_blocks import block_pairs, vector_blocks
 from marketlens.plans import similarity as jobs
 from marketlens.plans import similarity_sql as sql
 from marketlens.sources.titles import vectors_from_dir
@@ -201,3 +203,15 @@ def test_similarity_stats_hold_at_any_block_size(spark):
     expected = [len(cosines), cosines.mean(), cosines.std(), cosines.min(), cosines.max(), *np.quantile(cosines, [0.25, 0.5, 0.75])]
     for size in (7, 5000):
         assert list(sim.similarity_stats(vectors, ["m"], size).first())[1:] == pytest.approx(expected, abs=1e-11)
+
+
+def test_pairs_of_blocks_are_shared_out_evenly(spark):
+    # Made-up vectors for the test, in 20 blocks of five.
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(100)], "item_id long, embedding array<double>")
+    blocks = vector_blocks(vectors, 5)
+    names = sorted(r.name for r in blocks.select("name").collect())
+    met = block_pairs(blocks, blocks, lambda pairs: (pd.DataFrame({"a": [a.name], "b": [b.name]}) for a, b in pairs), "a long, b long", once=True)
+    met = [(r.a, r.b) for r in met.collect()]
+    assert sorted(tuple(sorted(pair)) for pair in met) == [(a, b) for a in names for b in names if a <= b]
+    assert max(sum(a == name for a, _ in met) for name in names) < 0.9 * len(names)
