@@ -129,3 +129,8 @@ def test_density_of_one_large_group_is_spread_over_tasks(spark):
     h = values.std(ddof=1) * 400 ** -0.2
     want = np.exp(-0.5 * ((rows[80].x - values) / h) ** 2).sum() / (400 * h * np.sqrt(2 * np.pi))
     assert len(rows) == 200 and np.isclose(rows[80].density, want)
+
+
+def test_v5_features_are_joined_with_nothing(spark, data_dir):
+    # Each join would read, clean and shuffle the readings once more.
+    assert "Join" not in jobs.features_v5(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
