@@ -95,6 +95,17 @@ def test_shuffled_inputs_are_judged_without_copies_of_the_rows(spark):
     assert drops["a"] > 0.1 > abs(drops["c"])
 
 
+def test_a_row_is_scored_by_all_of_its_models_at_once(spark):
+    # Made-up readings for the test; the second model sees another input than the first, and there is no third.
+    rows = [(f"d{i}", dt.date(2024, 1, 1), int(i < 9), [float(i), float(i * 7 % 40)], [[1, 0], [], [0, 2]][i % 3]) for i in range(40)]
+    train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>, models array<int>")
+    model = train_bagged_trees(train, [[0], [1]], 7)
+    alone = [{r.device: r.score for r in model.score(train, model=number).collect()} for number in range(3)]
+    together = train.select("device", "models", model.scores(train, F.col("models")).alias("scores")).collect()
+    assert len(together) == 40 and alone[0] != alone[1]
+    assert all(r.scores == [alone[number][r.device] for number in r.models] for r in together)
+
+
 def test_models_of_one_class_vote_for_it(spark):
     rows = [(f"d{i}", dt.date(2024, 1, 1), 0, [float(i)]) for i in range(5)]  # made up: nothing failed
     train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>")
