@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import ml
 from marketlens.operators.bagged_trees import _vote, _votes_with_shuffled_input, train_bagged_trees
+from marketlens.operators.evaluation import judge_models
 from marketlens.operators.similarity import euclidean_neighbors, euclidean_query_neighbors
 from marketlens.plans import models as jobs
 
@@ -106,6 +107,23 @@ def test_a_row_is_scored_by_all_of_its_models_at_once(spark):
     assert all(r.scores == [alone[number][r.device] for number in r.models] for r in together)
 
 
+def test_models_are_judged_together_as_each_alone(spark):
+    # Made-up scores for the test: two models of different skill, and one that scored nothing.
+    rng = np.random.default_rng(5)
+    failed = rng.random(400) < 0.1
+    rows = [(model, "d", dt.date(2024, 1, 1), int(f), float(s)) for model, skill in (("good", 0.5), ("poor", 0.1))
+            for f, s in zip(failed, np.round(0.5 * rng.random(400) + skill * failed, 3))]
+    scored = spark.createDataFrame(rows, "model string, device string, date date, label int, score double")
+    judged = {r.model: r.asDict() for r in judge_models(scored.withColumnRenamed("label", "failure"), dict.fromkeys(["good", "poor", "none"])).collect()}
+    assert len(judged) == 3 and judged["good"]["cost"] < judged["poor"]["cost"]
+    for model, found in judged.items():
+        own = scored.filter(F.col("model") == model).drop("model")
+        alone = ml.evaluate(own, ml.choose_threshold(own), model).first().asDict()
+        assert list(found) == list(alone) and found == pytest.approx(alone)
+    fixed = judge_models(scored.withColumnRenamed("label", "failure"), {"good": 0.5}).collect()
+    assert [(r.model, r.threshold) for r in fixed] == [("good", 0.5)] and fixed[0].tp + fixed[0].fn == failed.sum()
+
+
 def test_models_of_one_class_vote_for_it(spark):
     rows = [(f"d{i}", dt.date(2024, 1, 1), 0, [float(i)]) for i in range(5)]  # made up: nothing failed
     train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>")
