@@ -124,6 +124,14 @@ def test_models_are_judged_together_as_each_alone(spark):
     assert [(r.model, r.threshold) for r in fixed] == [("good", 0.5)] and fixed[0].tp + fixed[0].fn == failed.sum()
 
 
+def test_class_weights_are_counted_once(spark):
+    rows = spark.createDataFrame([(0,), (0,), (0,), (1,), (None,)], "label int")  # made up for the test
+    weighted = ml.class_weights(rows)
+    assert sorted((r.label, r.weight) for r in weighted.collect()) == [(0, 4 / 6)] * 3 + [(1, 2.0)]
+    # A fit reads the rows many times; none of these passes may count the classes again.
+    assert "Aggregate" not in weighted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_models_of_one_class_vote_for_it(spark):
     rows = [(f"d{i}", dt.date(2024, 1, 1), 0, [float(i)]) for i in range(5)]  # made up: nothing failed
     train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>")
