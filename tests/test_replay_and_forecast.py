@@ -36,6 +36,18 @@ def test_neighbours_equal_a_search_of_all_rows(spark, block_rows):
     assert alone.keep and not alone.tomek
 
 
+def test_cells_stay_small_when_regions_hold_many_rows(spark, monkeypatch):
+    # Made-up points for the test: three regions for 4,000 rows, some of which are equal.
+    monkeypatch.setattr(neighbors, "MOST_REGIONS", 3)
+    x = np.round(np.random.default_rng(8).normal(0, 1, (4000, 2)), 2)
+    rows = spark.createDataFrame([(f"r{i}", i % 2, v.tolist()) for i, v in enumerate(x)], "row_id string, label int, x array<double>")
+    found = {int(r.row_id[1:]): [n.distance for n in r.neighbors] for r in neighbors.nearest_neighbors(rows, 3, 80).collect()}
+    assert len(found) == 4000
+    for i in range(0, 4000, 40):
+        assert np.allclose(found[i], np.sort(np.sqrt(((x - x[i]) ** 2).sum(1)))[1:4])
+
+
+
 def test_backtest_of_a_month_knows_nothing_later(spark):
     readings = readings_from_dir(spark, sf_dir("0.01"))
     early = readings.filter("date < '2026-06-01'")
