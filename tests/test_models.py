@@ -132,6 +132,10 @@ def test_class_weights_are_counted_once(spark):
     assert "Aggregate" not in weighted._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_the_deep_forest_does_not_walk_its_trees_again_in_every_pass(spark):
+    assert ml.baseline_classifiers()["random_forest"].getCacheNodeIds()
+
+
 def test_models_of_one_class_vote_for_it(spark):
     rows = [(f"d{i}", dt.date(2024, 1, 1), 0, [float(i)]) for i in range(5)]  # made up: nothing failed
     train = spark.createDataFrame(rows, "device string, date date, label int, features array<double>")
